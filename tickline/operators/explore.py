@@ -148,38 +148,56 @@ def windowed_return_histogram(prices: DataFrame, bins: int = HISTOGRAM_BINS) ->
 
 
 def _number_partition(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number rows 1.. per group within this (sorted) partition, continuing across batches."""
     from pyspark import TaskContext
 
     part = TaskContext.get().partitionId()
-    seen = 0
+    seen: dict = {}
     for pdf in it:
         n = len(pdf)
-        yield pd.DataFrame({"_part": np.full(n, part, dtype="int32"),
-                            "_local": np.arange(seen + 1, seen + n + 1, dtype="int64"),
-                            "value": pdf["value"].to_numpy()})
-        seen += n
-
-
-def global_positions(values: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
-    """1-based ascending position of every row by ``value`` (ties ordered by ``order`` columns).
-
-    Range partitioning on (value, *order) spreads even a heavily repeated value over many tasks;
-    each task numbers its sorted rows, and a table of per-partition offsets (one row per
-    partition, so its size is fixed by the partition count) turns local numbers into positions.
+        groups = pdf["_group"].to_numpy()
+        within = pdf.groupby("_group", sort=False).cumcount().to_numpy() + 1
+        base = np.array([seen.get(g, 0) for g in groups], dtype="int64")
+        local = base + within
+        for g, c in pdf["_group"].value_counts().items():
+            seen[g] = seen.get(g, 0) + int(c)
+        yield pd.DataFrame({"_part": np.full(n, part, dtype="int32"), "_group": groups,
+                            "_local": local.astype("int64"), "value": pdf["value"].to_numpy()})
+
+
+def global_positions(values: DataFrame, order: list[str], group: str | None = None,
+                     partitions: int | None = None) -> DataFrame:
+    """1-based ascending position of every row by ``value`` within ``group`` (ties by ``order``).
+
+    Range partitioning on (group, value, *order) spreads even a heavily repeated value over many
+    tasks; each task numbers its sorted rows, and a table of per-partition offsets (one row per
+    partition and group, so its size is fixed by the partition count and the few groups) turns
+    local numbers into positions. Output columns: group, position, value, _n (group size).
     """
     spark = values.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = values.repartitionByRange(p, "value", *order).sortWithinPartitions("value", *order)
-    numbered = ranged.select("value").mapInPandas(
-        _number_partition, "_part int, _local long, value double")
-    counts = ranged.select(F.spark_partition_id().alias("_part")).groupBy("_part").count()
+    g = F.col(group).cast("string") if group else F.lit("")
+    vals = values.withColumn("_group", g)
+    keys = ["_group", "value", *order]
+    ranged = vals.repartitionByRange(p, *keys).sortWithinPartitions(*keys)
+    numbered = ranged.select("_group", "value").mapInPandas(
+        _number_partition, "_part int, _group string, _local long, value double")
+    counts = ranged.select(F.spark_partition_id().alias("_part"), "_group").groupBy("_part", "_group").count()
+    by_part = Window.partitionBy("_group").orderBy("_part")
     offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+        "_part", "_group",
+        F.coalesce(F.sum("count").over(by_part.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
-        F.sum("count").over(Window.partitionBy(F.lit(1))).alias("_n"))
-    out = numbered.join(F.broadcast(offsets), "_part")
-    return out.select((F.col("_offset") + F.col("_local")).alias("position"), "value", "_n")
+        F.sum("count").over(Window.partitionBy("_group")).alias("_n"))
+    out = numbered.join(F.broadcast(offsets), ["_part", "_group"])
+    return out.select(F.col("_group").alias("group"), (F.col("_offset") + F.col("_local")).alias("position"),
+                      "value", "_n")
+
+
+def _qq(pos: DataFrame) -> list:
+    return [F.col("position").cast("long"),
+            normal_quantile((F.col("position") - 0.5) / F.col("_n")).alias("theoretical"),
+            F.col("value").alias("sample")]
 
 
 def return_qq(prices: DataFrame) -> DataFrame:
@@ -187,9 +205,14 @@ def return_qq(prices: DataFrame) -> DataFrame:
     vals = (enriched_prices(prices).where(F.col("return_1d").isNotNull())
             .select(F.col("return_1d").alias("value"), "ticker", "date"))
     pos = global_positions(vals, ["ticker", "date"])
-    return pos.select(F.col("position").cast("long"),
-                      normal_quantile((F.col("position") - 0.5) / F.col("_n")).alias("theoretical"),
-                      F.col("value").alias("sample"))
+    return pos.select(*_qq(pos))
+
+
+def windowed_return_qq(prices: DataFrame) -> DataFrame:
+    labeled = with_window_labels(enriched_prices(prices), prices).where(F.col("return_1d").isNotNull())
+    vals = labeled.select("label", F.col("return_1d").alias("value"), "ticker", "date")
+    pos = global_positions(vals, ["ticker", "date"], group="label")
+    return pos.select(F.col("group").alias("label"), *_qq(pos))
 
 
 def approx_return_quantiles(prices: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -210,12 +233,12 @@ def trend_panels(prices: DataFrame) -> DataFrame:
     return enriched_prices(prices).select("date", "ticker", "close", "return_1d", "volume_zscore")
 
 
-CORR_SCHEMA = "ticker_a string, ticker_b string, shared_dates long, correlation double"
+CORR_SCHEMA = "label string, ticker_a string, ticker_b string, shared_dates long, correlation double"
 
 
 def _corr_block(key, pdf: pd.DataFrame) -> pd.DataFrame:
     """Pearson correlations for every ticker pair of two blocks via masked matrix products."""
-    ba, bb = int(key[0]), int(key[1])
+    label, ba, bb = key[0], int(key[1]), int(key[2])
     wide = pdf.pivot_table(index="date", columns="ticker", values="r", aggfunc="first")
     left = sorted(pdf.loc[pdf["block"] == ba, "ticker"].unique())
     right = sorted(pdf.loc[pdf["block"] == bb, "ticker"].unique())
@@ -248,26 +271,39 @@ def _corr_block(key, pdf: pd.DataFrame) -> pd.DataFrame:
                         "shared_dates": n[ia, ib][keep].astype("int64"),
                         "correlation": corr[ia, ib][keep]})
     out["correlation"] = out["correlation"].astype("float64")
+    out.insert(0, "label", label)
     return out
 
 
-def return_correlation(prices: DataFrame, block_size: int = 256) -> DataFrame:
-    """Pearson correlation of one-day returns for each ticker pair over shared dates.
+def _correlations(returns: DataFrame, n_tickers: int, block_size: int) -> DataFrame:
+    """Pairwise correlations per label from (label, ticker, date, r) rows.
 
     Tickers are hashed into blocks; each unordered block pair is one task that turns the two
     blocks' returns into date-by-ticker matrices and gets all pair sums from matrix products, so
     no per-date pair rows are ever materialised. Each row is replicated once per block, and a
     task holds two blocks (dates are bounded by the stored span).
     """
-    r = (enriched_prices(prices).where(F.col("return_1d").isNotNull())
-         .select("ticker", "date", F.col("return_1d").alias("r")))
     # Centre each ticker on its own mean to keep the one-pass sums well conditioned.
-    r = r.withColumn("r", F.col("r") - F.avg("r").over(Window.partitionBy("ticker")))
-    n_tickers = prices.select("ticker").distinct().count()
+    r = returns.withColumn("r", F.col("r") - F.avg("r").over(Window.partitionBy("label", "ticker")))
     blocks = max(1, math.ceil(n_tickers / block_size))
     r = r.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     rep = r.select("*", other.alias("_o"))
-    rep = rep.select("ticker", "date", "r", "block",
+    rep = rep.select("label", "ticker", "date", "r", "block",
                      F.least("block", "_o").alias("ba"), F.greatest("block", "_o").alias("bb"))
-    return rep.groupBy("ba", "bb").applyInPandas(_corr_block, CORR_SCHEMA)
+    return rep.groupBy("label", "ba", "bb").applyInPandas(_corr_block, CORR_SCHEMA)
+
+
+def return_correlation(prices: DataFrame, block_size: int = 256) -> DataFrame:
+    """Pearson correlation of one-day returns for each ticker pair over their shared dates."""
+    r = (enriched_prices(prices).where(F.col("return_1d").isNotNull())
+         .select(F.lit("full").alias("label"), "ticker", "date", F.col("return_1d").alias("r")))
+    n_tickers = prices.select("ticker").distinct().count()
+    return _correlations(r, n_tickers, block_size).drop("label")
+
+
+def windowed_return_correlation(prices: DataFrame, block_size: int = 256) -> DataFrame:
+    labeled = with_window_labels(enriched_prices(prices), prices).where(F.col("return_1d").isNotNull())
+    r = labeled.select("label", "ticker", "date", F.col("return_1d").alias("r"))
+    n_tickers = prices.select("ticker").distinct().count()
+    return _correlations(r, n_tickers, block_size)

@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickline.operators.datasets import class_counts, describe, latest_features, trainable_rows
 from tickline.operators.mlp import MLP
@@ -34,6 +35,11 @@ TRAINED_SCHEMA = (
     .replace(" double", ":double").replace(" binary", ":binary").replace(" long", ":long") + ">")
 
 
+def model_struct() -> T.StructType:
+    """The model table schema as a StructType."""
+    return T._parse_datatype_string(MODEL_SCHEMA)
+
+
 def _scaler(X: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     m = X.mean(axis=0)
     s = X.std(axis=0)

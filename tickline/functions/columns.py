@@ -52,16 +52,20 @@ def rolling(agg: Callable[[Column], Column], c: str | Column, n: int, w: WindowS
     return F.when(F.count(c).over(frame) == n, agg(c).over(frame))
 
 
-def winsorize(c: str | Column, key: str | list[str] = "ticker",
-              lower: float = 0.01, upper: float = 0.99) -> Column:
-    """Clip to the whole-series lower/upper quantiles (linear interpolation, exact).
+def quantile_bounds(c: str | Column, key: str | list[str] = "ticker",
+                    lower: float = 0.01, upper: float = 0.99) -> Column:
+    """[lower, upper] quantiles of ``c`` over each whole series (exact, linear interpolation).
 
-    Infinite values take part in the quantiles; a bound that is not finite is not applied.
-    NULL stays NULL. The result may still hold infinities; callers apply finite_or_null.
+    Infinite values take part. Materialise this as its own column once and pass it to ``clip``,
+    so the window aggregate is evaluated a single time per series.
     """
-    c = col(c)
-    q = F.percentile(c, F.array(F.lit(lower), F.lit(upper))).over(whole(key))
-    lo, hi = q[0], q[1]
+    return F.percentile(col(c), F.array(F.lit(lower), F.lit(upper))).over(whole(key))
+
+
+def clip(c: str | Column, bounds: str | Column) -> Column:
+    """Clip to ``bounds`` = [lo, hi]; a bound that is not finite is not applied; NULL stays NULL."""
+    c, b = col(c), col(bounds)
+    lo, hi = b[0], b[1]
     return (F.when(c.isNull(), c)
             .when(is_finite(lo) & (c < lo), lo)
             .when(is_finite(hi) & (c > hi), hi)

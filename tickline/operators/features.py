@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickline.functions.columns import (
-    INF, finite_or_null, rolling, running, safe_div, series_window, winsorize,
+    INF, clip, finite_or_null, quantile_bounds, rolling, running, safe_div, series_window,
 )
 from tickline.sources.schemas import FEATURE_NAMES, FEATURES, INTEGER_FEATURES
 
@@ -82,7 +82,9 @@ def _raw_volume_change(df: DataFrame) -> DataFrame:
 def window_features(prices: DataFrame) -> DataFrame:
     """All features except the exponential ones, one row per prices row (NaN/inf not yet nulled)."""
     df = _raw_volume_change(_raw_layer(prices))
-    df = df.withColumns({name: finite_or_null(winsorize(f"_raw_{name}")) for name in CLIPPED})
+    df = df.withColumns({f"_q_{name}": quantile_bounds(f"_raw_{name}") for name in CLIPPED})
+    df = df.withColumns({f"_c_{name}": clip(f"_raw_{name}", f"_q_{name}") for name in CLIPPED})
+    df = df.withColumns({name: finite_or_null(f"_c_{name}") for name in CLIPPED})
     r = F.col("return_1d")
     gain = F.when(F.col("_diff") > 0, F.col("_diff")).when(F.col("_diff").isNotNull(), F.lit(0.0))
     loss = F.when(F.col("_diff") < 0, -F.col("_diff")).when(F.col("_diff").isNotNull(), F.lit(0.0))

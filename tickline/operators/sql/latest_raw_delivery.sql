@@ -7,6 +7,7 @@ WITH bars AS (
 SELECT ticker, ts, feed, run_id, fetched_at, open, high, low, close, adj_close, volume, deliveries FROM (
   SELECT *, count(*) OVER (PARTITION BY ticker, ts) AS deliveries,
     row_number() OVER (PARTITION BY ticker, ts ORDER BY fetched_at DESC NULLS LAST, run_id DESC NULLS LAST,
-                       close DESC NULLS LAST, volume DESC NULLS LAST) AS rk
+                       close DESC NULLS LAST, volume DESC NULLS LAST, feed DESC NULLS LAST, open DESC NULLS LAST,
+                       high DESC NULLS LAST, low DESC NULLS LAST, adj_close DESC NULLS LAST) AS rk
   FROM bars) t
 WHERE rk = 1

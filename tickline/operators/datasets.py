@@ -55,9 +55,12 @@ def _split(df: DataFrame) -> DataFrame:
 
 def training_set(prices: DataFrame, task: str) -> DataFrame:
     """Rows with all inputs and the task's target non-NULL, split chronologically 80/20."""
+    return training_from_frame(model_frame(prices), task)
+
+
+def training_from_frame(frame: DataFrame, task: str) -> DataFrame:
     target = "target_close_next_day" if task == "regression" else "target_direction_next_day"
-    frame = model_frame(prices).select("ticker", "date", *MODEL_INPUTS, target)
-    kept = frame.dropna(subset=MODEL_INPUTS + [target])
+    kept = frame.select("ticker", "date", *MODEL_INPUTS, target).dropna(subset=MODEL_INPUTS + [target])
     return _split(kept)
 
 
@@ -87,7 +90,11 @@ def _with_trainability(rows: DataFrame, task: str) -> DataFrame:
 
 def trainable_rows(prices: DataFrame, task: str) -> DataFrame:
     """Training rows of tickers that can be trained for ``task``."""
-    rows = _with_trainability(training_set(prices, task), task)
+    return trainable_from_frame(model_frame(prices), task)
+
+
+def trainable_from_frame(frame: DataFrame, task: str) -> DataFrame:
+    rows = _with_trainability(training_from_frame(frame, task), task)
     return rows.where(F.col("_reason").isNull()).drop("_train_rows", "_test_rows", "_reason")
 
 
@@ -157,9 +164,13 @@ def class_distribution(prices: DataFrame) -> DataFrame:
 
 def latest_features(prices: DataFrame, rows: int = 5) -> DataFrame:
     """Each ticker's latest ``rows`` rows of the six model inputs, numbered oldest first."""
+    return latest_from_frame(model_frame(prices), rows)
+
+
+def latest_from_frame(frame: DataFrame, rows: int = 5) -> DataFrame:
     if rows < 1:
         raise ValueError("rows must be positive")
-    frame = model_frame(prices).select("ticker", "date", *MODEL_INPUTS)
+    frame = frame.select("ticker", "date", *MODEL_INPUTS)
     desc = F.row_number().over(Window.partitionBy("ticker").orderBy(F.col("date").desc()))
     last = frame.withColumn("_rd", desc).where(F.col("_rd") <= rows)
     cnt = F.count("*").over(Window.partitionBy("ticker"))

@@ -31,18 +31,17 @@ CLIPPED = [f"return_{k}d" for k in RETURN_HORIZONS] + [f"log_return_{k}d" for k
 
 
 def _raw_layer(prices: DataFrame) -> DataFrame:
-    """Lags, raw (unclipped) returns and everything computed straight from prices."""
+    """Lags, raw (unclipped) returns and everything computed straight from prices.
+
+    Lags are materialised once as columns and reused; Spark does not merge repeated window
+    expressions, so referencing a lag twice would evaluate it twice.
+    """
     c, v = F.col("close"), F.col("_v")
     df = prices.select("ticker", "date", "open", "high", "low", "close", "volume")
     df = df.withColumn("_v", F.when(F.col("volume") < 0, F.lit(0).cast("long")).otherwise(F.col("volume")))
-    cols = {
-        "close_lag_1": F.lag(c, 1).over(_w()),
-        "close_lag_3": F.lag(c, 3).over(_w()),
-        "close_lag_5": F.lag(c, 5).over(_w()),
-        "volume_lag_1": F.lag(v, 1).over(_w()),
-        "volume_lag_3": F.lag(v, 3).over(_w()),
-        "_prev_v": F.lag(v, 1).over(_w()),
-        "_diff": c - F.lag(c, 1).over(_w()),
+    df = df.withColumns({
+        "_c1": F.lag(c, 1).over(_w()), "_c3": F.lag(c, 3).over(_w()), "_c5": F.lag(c, 5).over(_w()),
+        "_c10": F.lag(c, 10).over(_w()), "_v1": F.lag(v, 1).over(_w()), "_v3": F.lag(v, 3).over(_w()),
         "_peak": F.max(c).over(running(_w())),
         "_rn": F.row_number().over(_w()),
         "sma_5": rolling(F.avg, c, 5, _w()),
@@ -55,20 +54,30 @@ def _raw_layer(prices: DataFrame) -> DataFrame:
         "avg_true_range_5d": rolling(F.avg, F.col("high") - F.col("low"), 5, _w()),
         "volume_sma_5": rolling(F.avg, v, 5, _w()),
         "volume_sma_10": rolling(F.avg, v, 10, _w()),
-        "_vmean5": rolling(F.avg, v, 5, _w()),
         "_vstd5": rolling(F.stddev_samp, v, 5, _w()),
         "rolling_high_20d": rolling(F.max, F.col("high"), 20, _w()),
         "rolling_low_20d": rolling(F.min, F.col("low"), 20, _w()),
         "price_change": c - F.col("open"),
         "high_low_spread": safe_div(F.col("high") - F.col("low"), c),
         "close_position_in_range": safe_div(c - F.col("low"), F.col("high") - F.col("low")),
+    })
+    cols = {
+        "close_lag_1": F.col("_c1"), "close_lag_3": F.col("_c3"), "close_lag_5": F.col("_c5"),
+        "volume_lag_1": F.col("_v1"), "volume_lag_3": F.col("_v3"), "_prev_v": F.col("_v1"),
+        "_vmean5": F.col("volume_sma_5"),
+        "_diff": c - F.col("_c1"),
+        "momentum_5d": safe_div(c, "_c5"),
     }
     for k in RETURN_HORIZONS:
-        ratio = safe_div(c, F.lag(c, k).over(_w()))
-        cols[f"_raw_return_{k}d"] = ratio - 1
-        cols[f"_raw_log_return_{k}d"] = F.when(ratio == 0, F.lit(-INF)).otherwise(F.log(ratio))
-    cols["momentum_5d"] = safe_div(c, F.lag(c, 5).over(_w()))
-    return df.withColumns(cols)
+        cols[f"_ratio_{k}"] = safe_div(c, f"_c{k}")
+    df = df.withColumns(cols)
+    for k in RETURN_HORIZONS:
+        ratio = F.col(f"_ratio_{k}")
+        df = df.withColumns({
+            f"_raw_return_{k}d": ratio - 1,
+            f"_raw_log_return_{k}d": F.when(ratio == 0, F.lit(-INF)).otherwise(F.log(ratio)),
+        })
+    return df
 
 
 def _raw_volume_change(df: DataFrame) -> DataFrame:

@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickline.operators.datasets import class_counts, describe, latest_features, trainable_rows
+from tickline.operators.datasets import (
+    class_counts, describe, latest_from_frame, model_frame, trainable_from_frame, trainable_rows,
+)
 from tickline.operators.mlp import MLP
 from tickline.operators.trees import BoostedTrees
+from tickline.session import checkpointed
 from tickline.sources.schemas import MODEL_INPUTS
 
 REG_TARGET, CLS_TARGET = "target_close_next_day", "target_direction_next_day"
@@ -119,15 +122,26 @@ def _fit_logistic(pdf: pd.DataFrame) -> pd.DataFrame:
                                     theta[-1], theta[:-1])])
 
 
+def by_ticker(rows: DataFrame) -> DataFrame:
+    """Hash-partition training rows by ticker into the configured number of partitions.
+
+    Fitting is compute-bound, not size-bound: an explicit partition count keeps adaptive
+    execution from coalescing many small tickers into one Python task, and the grouped fit
+    reuses this partitioning without another shuffle.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, "ticker")
+
+
 def fit_linear_models(rows: DataFrame) -> DataFrame:
     """One least-squares model per ticker (scaler fitted on its train rows)."""
-    return (rows.select("ticker", "date", "split", *MODEL_INPUTS, REG_TARGET)
+    return (by_ticker(rows.select("ticker", "date", "split", *MODEL_INPUTS, REG_TARGET))
             .groupBy("ticker").applyInPandas(_fit_linear, MODEL_SCHEMA))
 
 
 def fit_logistic_models(rows: DataFrame) -> DataFrame:
     """One class-balanced L2 logistic model per ticker (scaler fitted on its train rows)."""
-    return (rows.select("ticker", "date", "split", *MODEL_INPUTS, CLS_TARGET)
+    return (by_ticker(rows.select("ticker", "date", "split", *MODEL_INPUTS, CLS_TARGET))
             .groupBy("ticker").applyInPandas(_fit_logistic, MODEL_SCHEMA))
 
 
@@ -152,7 +166,7 @@ def score_rows(rows: DataFrame, models: DataFrame, kind: str) -> DataFrame:
 
 
 def train_linear_regression(prices: DataFrame) -> DataFrame:
-    rows = trainable_rows(prices, "regression")
+    rows = checkpointed(trainable_rows(prices, "regression"))
     scored = score_rows(rows, fit_linear_models(rows), "linear")
     return scored.select("ticker", "date", "split", F.col(REG_TARGET).alias("actual"),
                          F.col("score").alias("predicted"))
@@ -166,7 +180,7 @@ def _classified(scored: DataFrame, threshold_inclusive: bool) -> DataFrame:
 
 
 def train_logistic_regression(prices: DataFrame) -> DataFrame:
-    rows = trainable_rows(prices, "classification")
+    rows = checkpointed(trainable_rows(prices, "classification"))
     return _classified(score_rows(rows, fit_logistic_models(rows), "logistic"), False)
 
 
@@ -303,7 +317,7 @@ def _fit_network(pdf: pd.DataFrame, task: str) -> pd.DataFrame:
 
 
 def _train_grouped(rows: DataFrame, target: str, fn) -> DataFrame:
-    return (rows.select("ticker", "date", "split", *MODEL_INPUTS, target)
+    return (by_ticker(rows.select("ticker", "date", "split", *MODEL_INPUTS, target))
             .groupBy("ticker").applyInPandas(fn, TRAINED_SCHEMA))
 
 
@@ -428,10 +442,15 @@ def predict_next_day(latest: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def score_latest(prices: DataFrame, rows: int = 5) -> DataFrame:
-    """Train linear and logistic models on ``prices`` and score each ticker's latest rows."""
-    lin = fit_linear_models(trainable_rows(prices, "regression"))
-    log = fit_logistic_models(trainable_rows(prices, "classification"))
-    models = lin.unionByName(log)
+    """Train linear and logistic models on ``prices`` and score each ticker's latest rows.
+
+    The model inputs are derived once and checkpointed; both trainers and the latest-row
+    selection read that narrow table instead of recomputing the windows three times.
+    """
+    frame = checkpointed(model_frame(prices))
+    lin = fit_linear_models(trainable_from_frame(frame, "regression"))
+    log = fit_logistic_models(trainable_from_frame(frame, "classification"))
+    models = checkpointed(lin.unionByName(log))
     tickers = models.select("ticker").distinct()
-    latest = latest_features(prices, rows).join(tickers, "ticker", "left_semi")
+    latest = latest_from_frame(frame, rows).join(tickers, "ticker", "left_semi")
     return predict_next_day(latest, models)

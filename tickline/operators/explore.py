@@ -71,11 +71,12 @@ def with_window_labels(df: DataFrame, latest_date_source: DataFrame,
     row is replicated at most once per window label.
     """
     latest = latest_date_source.agg(F.max("date")).scalar()
+    df = df.withColumn("_latest", latest)
     labels = F.array(*[
-        F.lit(label) if days is None else F.when(F.col("date") >= F.date_sub(latest, days), F.lit(label))
+        F.lit(label) if days is None else F.when(F.col("date") >= F.date_sub("_latest", days), F.lit(label))
         for label, days in windows
     ])
-    return df.select(F.explode(F.array_compact(labels)).alias("label"), "*")
+    return df.select(F.explode(F.array_compact(labels)).alias("label"), "*").drop("_latest")
 
 
 def trailing_windows(prices: DataFrame) -> DataFrame:

@@ -148,6 +148,22 @@ def unaligned_raw_bars(runs: DataFrame, bars: DataFrame) -> DataFrame:
             .select("run_id", "ticker", "ts", "reason", "rows"))
 
 
+def run_coverage(runs: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per valid run: listed tickers, tickers with landed bars, landed bar rows and clean days.
+
+    Shows which requested symbols never delivered anything, the common case for long lists.
+    """
+    rt = run_tickers(runs)
+    listed = rt.groupBy("run_id").agg(F.count("*").alias("listed_tickers"))
+    landed = _run_bars(runs, bars).groupBy("run_id").agg(
+        F.count_distinct("ticker").alias("tickers_with_bars"), F.count("*").alias("bar_rows"))
+    days = _clean_rows(runs, bars).groupBy("run_id").agg(F.count("*").alias("clean_rows"))
+    out = listed.join(landed, "run_id", "left").join(days, "run_id", "left")
+    return out.select("run_id", F.col("listed_tickers").cast("long"),
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
+                        ["tickers_with_bars", "bar_rows", "clean_rows"]])
+
+
 def latest_raw_delivery(bars: DataFrame) -> DataFrame:
     """Most recent delivery per (ticker, ts) across runs and feeds, with the delivery count.
 

@@ -306,3 +306,21 @@ def windowed_reports(spark, root):
 def explore_prices(spark, root):
     from tickline.plans import jobs
     return jobs.explore_prices(jobs.scratch_store(spark, "explore"), _prices(spark, root))
+
+
+# ---- further reports of the same pipeline ----
+def legacy_price_quarantine(spark, root):
+    return migrations.quarantined_legacy_prices(read_table(spark, root, "legacy_prices"))
+
+
+def windowed_return_qq(spark, root):
+    return explore.windowed_return_qq(_prices(spark, root))
+
+
+def windowed_return_correlation(spark, root):
+    return explore.windowed_return_correlation(_prices(spark, root))
+
+
+def ingest_run_coverage(spark, root):
+    runs, bars = _runs_and_bars(spark, root)
+    return ingest.run_coverage(runs, bars)

@@ -98,3 +98,24 @@ def test_missing_business_days_ignores_weekend_rows(spark):
     kept = [r for i, r in enumerate(rows) if i not in (3, 5)]  # drop 4 July (a holiday) and 8 July
     got = quality.missing_business_days(prices_df(spark, kept)).first()
     assert got["missing_business_days"] == 1
+
+
+def test_windowed_qq_numbers_each_label_separately(spark):
+    p = _random_prices(spark)
+    got = ex.windowed_return_qq(p).toPandas()
+    labeled = ex.labeled_enriched(p).where(F.col("return_1d").isNotNull()).toPandas()
+    for label, g in got.groupby("label"):
+        vals = np.sort(labeled.loc[labeled["label"] == label, "return_1d"].to_numpy())
+        g = g.sort_values("position")
+        assert g["position"].tolist() == list(range(1, len(vals) + 1))
+        assert np.allclose(g["sample"], vals)
+
+
+def test_windowed_correlation_full_label_equals_the_plain_report(spark):
+    p = _random_prices(spark)
+    full = ex.windowed_return_correlation(p, block_size=3).where(F.col("label") == "full").drop("label")
+    plain = ex.return_correlation(p)
+    a = full.orderBy("ticker_a", "ticker_b").toPandas()
+    b = plain.orderBy("ticker_a", "ticker_b").toPandas()
+    assert a[["ticker_a", "ticker_b", "shared_dates"]].equals(b[["ticker_a", "ticker_b", "shared_dates"]])
+    assert np.allclose(a["correlation"], b["correlation"], rtol=1e-12, equal_nan=True)

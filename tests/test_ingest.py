@@ -142,3 +142,13 @@ def test_basic_feed_defaults(spark):
     assert out["ts"] == dt.datetime(2020, 1, 2)
     assert ingest.union_bar_feeds(spark.createDataFrame([], RAW_BARS), basic).select(
         F.unix_micros("ts")).first()[0] == 1577923200000000
+
+
+def test_run_coverage_counts_silent_symbols(spark):
+    runs = spark.createDataFrame([run(1, ["AAA", "NOPE", "AAA"], "2020-01-02", "2020-01-08", "2020-01-09")],
+                                 INGEST_RUNS)
+    bars = spark.createDataFrame([bar("AAA", "2020-01-02", 10.0, 10.0, 1, 1, "2020-01-09"),
+                                  bar("AAA", "2020-01-02", 10.0, 10.0, 1, 1, "2020-01-09")], RAW_BARS)
+    basic = spark.createDataFrame([], RAW_BARS_BASIC)
+    got = ingest.run_coverage(runs, ingest.union_bar_feeds(bars, basic)).first().asDict()
+    assert got == {"run_id": 1, "listed_tickers": 2, "tickers_with_bars": 1, "bar_rows": 2, "clean_rows": 5}

@@ -99,9 +99,14 @@ def top_drawdowns(prices: DataFrame, n: int = 5) -> DataFrame:
     return _top_drawdowns(enriched_prices(prices), n, by_label=False)
 
 
-def windowed_top_drawdowns(prices: DataFrame, n: int = 5) -> DataFrame:
-    enriched = with_window_labels(enriched_prices(prices), prices)
-    return _top_drawdowns(enriched, n, by_label=True)
+def labeled_enriched(prices: DataFrame) -> DataFrame:
+    """Enriched prices (computed over all rows first) with one row per window label kept."""
+    return with_window_labels(enriched_prices(prices), prices)
+
+
+def windowed_top_drawdowns(prices: DataFrame, n: int = 5, labeled: DataFrame | None = None) -> DataFrame:
+    labeled = labeled if labeled is not None else labeled_enriched(prices)
+    return _top_drawdowns(labeled, n, by_label=True)
 
 
 def _histogram(values: DataFrame, group: list[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -142,8 +147,9 @@ def return_histogram(prices: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame
     return _histogram(vals, ["label"], bins).drop("label")
 
 
-def windowed_return_histogram(prices: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    labeled = with_window_labels(enriched_prices(prices), prices)
+def windowed_return_histogram(prices: DataFrame, bins: int = HISTOGRAM_BINS,
+                              labeled: DataFrame | None = None) -> DataFrame:
+    labeled = labeled if labeled is not None else labeled_enriched(prices)
     vals = labeled.select("label", F.col("return_1d").alias("value")).where(F.col("value").isNotNull())
     return _histogram(vals, ["label"], bins)
 
@@ -209,9 +215,9 @@ def return_qq(prices: DataFrame) -> DataFrame:
     return pos.select(*_qq(pos))
 
 
-def windowed_return_qq(prices: DataFrame) -> DataFrame:
-    labeled = with_window_labels(enriched_prices(prices), prices).where(F.col("return_1d").isNotNull())
-    vals = labeled.select("label", F.col("return_1d").alias("value"), "ticker", "date")
+def windowed_return_qq(prices: DataFrame, labeled: DataFrame | None = None) -> DataFrame:
+    labeled = labeled if labeled is not None else labeled_enriched(prices)
+    vals = labeled.where(F.col("return_1d").isNotNull()).select("label", F.col("return_1d").alias("value"), "ticker", "date")
     pos = global_positions(vals, ["ticker", "date"], group="label")
     return pos.select(F.col("group").alias("label"), *_qq(pos))
 
@@ -303,8 +309,9 @@ def return_correlation(prices: DataFrame, block_size: int = 256) -> DataFrame:
     return _correlations(r, n_tickers, block_size).drop("label")
 
 
-def windowed_return_correlation(prices: DataFrame, block_size: int = 256) -> DataFrame:
-    labeled = with_window_labels(enriched_prices(prices), prices).where(F.col("return_1d").isNotNull())
-    r = labeled.select("label", "ticker", "date", F.col("return_1d").alias("r"))
+def windowed_return_correlation(prices: DataFrame, block_size: int = 256,
+                                labeled: DataFrame | None = None) -> DataFrame:
+    labeled = labeled if labeled is not None else labeled_enriched(prices)
+    r = labeled.where(F.col("return_1d").isNotNull()).select("label", "ticker", "date", F.col("return_1d").alias("r"))
     n_tickers = prices.select("ticker").distinct().count()
     return _correlations(r, n_tickers, block_size)

@@ -144,18 +144,22 @@ def write_reports(store: TableStore, prices: DataFrame) -> dict[str, DataFrame]:
 
 
 def windowed_report_tables(prices: DataFrame) -> dict[str, DataFrame]:
-    """Every exploration report for the full history and each trailing window (enrich first)."""
-    labeled = explore.with_window_labels(explore.enriched_prices(prices), prices)
+    """Every exploration report for the full history and each trailing window.
+
+    Enrichment runs over all rows before slicing, once: the labelled frame is checkpointed in
+    the shared folder and every report reads it.
+    """
+    labeled = checkpointed(explore.labeled_enriched(prices))
     return {
         "coverage_audit": quality.coverage_audit(prices),
         "missing_business_days": quality.missing_business_days(prices),
-        "return_histogram": explore.windowed_return_histogram(prices),
-        "top_drawdowns": explore.windowed_top_drawdowns(prices),
+        "return_histogram": explore.windowed_return_histogram(prices, labeled=labeled),
+        "top_drawdowns": explore.windowed_top_drawdowns(prices, labeled=labeled),
         "volatility_matrix": labeled.where(F.col("rolling_vol_20d").isNotNull())
         .select("label", "date", "ticker", "rolling_vol_20d"),
         "trend_panels": labeled.select("label", "date", "ticker", "close", "return_1d", "volume_zscore"),
-        "return_qq": explore.windowed_return_qq(prices),
-        "return_correlation": explore.windowed_return_correlation(prices),
+        "return_qq": explore.windowed_return_qq(prices, labeled=labeled),
+        "return_correlation": explore.windowed_return_correlation(prices, labeled=labeled),
     }
 
 

@@ -1,9 +1,9 @@
 """Gradient-boosted regression trees for one ticker's small training set (a per-group helper).
 
 Squared-error boosting with second-order leaf weights -G / (H + lambda), exact greedy splits,
-depth-wise growth, Bernoulli row sampling and per-tree input sampling. Each level of a tree is
-found for all of its nodes at once with sorted cumulative sums, so a tree costs a few dozen
-vectorised NumPy calls. Runs inside a grouped pandas function, one ticker per call.
+depth-wise growth, Bernoulli row sampling and per-tree input sampling. Trees use a heap layout,
+and each level is found for all of its nodes at once with sorted cumulative sums and segment
+reductions, so a tree costs a few dozen vectorised NumPy calls and no per-node Python loop. Runs inside a grouped pandas function, one ticker per call.
 """
 
 from __future__ import annotations
@@ -25,77 +25,71 @@ class BoostedTrees:
 
     def _tree(self, X: np.ndarray, g: np.ndarray, h: np.ndarray, feats: np.ndarray,
               order: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-        lam, mcw = self.lam, self.mcw
-        feat, thr, left, right, value = [-1], [0.0], [-1], [-1], [0.0]
-        frontier = np.array([0])
-        node = np.zeros(len(g), dtype=np.int64)  # position in frontier, -1 once in a leaf
-        for depth in range(self.max_depth + 1):
-            k = len(frontier)
-            if k == 0:
-                break
+        """Grow one tree level by level in heap layout (children of node i are 2i+1 and 2i+2)."""
+        lam, mcw, depth_max = self.lam, self.mcw, self.max_depth
+        size = 2 ** (depth_max + 1) - 1
+        feat = np.full(size, -1, dtype=np.int16)
+        thr = np.zeros(size)
+        value = np.zeros(size)
+        node = np.zeros(len(g), dtype=np.int64)  # heap index of each row's node, -1 once in a leaf
+        for depth in range(depth_max + 1):
+            first = 2 ** depth - 1
+            k = 2 ** depth
             act = node >= 0
-            G = np.bincount(node[act], g[act], minlength=k)
-            H = np.bincount(node[act], h[act], minlength=k)
+            if not act.any():
+                break
+            local = np.where(act, node - first, 0)
+            G = np.bincount(local[act], g[act], minlength=k)
+            H = np.bincount(local[act], h[act], minlength=k)
             best_gain = np.zeros(k)
             best_f = np.full(k, -1)
             best_t = np.zeros(k)
-            if depth < self.max_depth:
+            if depth < depth_max:
                 parent = G * G / (H + lam)
                 for f in feats:
                     o = order[f]
                     o = o[act[o]]
-                    o = o[np.argsort(node[o], kind="stable")]
-                    nd, xs = node[o], X[o, f]
+                    o = o[np.argsort(local[o], kind="stable")]
+                    nd, xs = local[o], X[o, f]
                     cg, ch = np.cumsum(g[o]), np.cumsum(h[o])
                     starts = np.searchsorted(nd, np.arange(k))
                     bg = np.where(starts > 0, cg[np.maximum(starts - 1, 0)], 0.0)
                     bh = np.where(starts > 0, ch[np.maximum(starts - 1, 0)], 0.0)
                     GL, HL = cg - bg[nd], ch - bh[nd]
                     GR, HR = G[nd] - GL, H[nd] - HL
-                    nxt_same = np.zeros(len(o), dtype=bool)
-                    nxt_same[:-1] = (nd[1:] == nd[:-1]) & (xs[1:] > xs[:-1])
-                    ok = nxt_same & (HL >= mcw) & (HR >= mcw)
-                    gain = np.where(ok, GL * GL / (HL + lam) + GR * GR / (HR + lam) - parent[nd], -np.inf)
+                    ok = np.zeros(len(o), dtype=bool)
+                    ok[:-1] = (nd[1:] == nd[:-1]) & (xs[1:] > xs[:-1])
+                    ok &= (HL >= mcw) & (HR >= mcw)
                     if not ok.any():
                         continue
-                    by = np.lexsort((-gain, nd))
-                    nd_sorted = nd[by]
-                    first = np.r_[True, nd_sorted[1:] != nd_sorted[:-1]]
-                    pick = by[first]
-                    cand_nodes, cand_gain = nd[pick], gain[pick]
-                    nxt = np.minimum(pick + 1, len(o) - 1)
-                    cand_thr = (xs[pick] + xs[nxt]) / 2.0
-                    better = cand_gain > np.maximum(best_gain[cand_nodes], 1e-12)
-                    cn = cand_nodes[better]
-                    best_gain[cn] = cand_gain[better]
-                    best_f[cn] = f
-                    best_t[cn] = cand_thr[better]
-            new_frontier = []
-            remap = np.full(k, -1)
-            child_of = np.full((k, 2), -1)
-            for j, tid in enumerate(frontier):
-                if best_f[j] >= 0:
-                    feat[tid], thr[tid] = int(best_f[j]), float(best_t[j])
-                    for side in (0, 1):
-                        feat.append(-1), thr.append(0.0), left.append(-1), right.append(-1), value.append(0.0)
-                        child_of[j, side] = len(feat) - 1
-                    left[tid], right[tid] = int(child_of[j, 0]), int(child_of[j, 1])
-                    remap[j] = len(new_frontier)
-                    new_frontier.extend([child_of[j, 0], child_of[j, 1]])
-                else:
-                    value[tid] = float(-G[j] / (H[j] + lam) * self.eta)
-            if not new_frontier:
-                break
-            act_rows = np.nonzero(node >= 0)[0]
-            j = node[act_rows]
-            split = best_f[j] >= 0
-            rows, j = act_rows[split], j[split]
-            go_right = X[rows, best_f[j]] >= best_t[j]
-            node[act_rows[~split]] = -1
-            node[rows] = remap[j] + go_right.astype(np.int64)
-            frontier = np.array(new_frontier)
-        return (np.array(feat, dtype=np.int16), np.array(thr), np.array(left, dtype=np.int32),
-                np.array(right, dtype=np.int32), np.array(value))
+                    gain = np.where(ok, GL * GL / (HL + lam) + GR * GR / (HR + lam) - parent[nd], -np.inf)
+                    present = np.unique(nd)
+                    seg = np.searchsorted(nd, present)
+                    seg_max = np.maximum.reduceat(gain, seg)
+                    pos = np.arange(len(o))
+                    row_max = np.full(k, -np.inf)
+                    row_max[present] = seg_max
+                    hit = np.where(gain == row_max[nd], pos, len(o))
+                    pick = np.minimum.reduceat(hit, seg)
+                    valid = (pick < len(o)) & (seg_max > np.maximum(best_gain[present], 1e-12))
+                    nodes, pick = present[valid], pick[valid]
+                    best_gain[nodes] = gain[pick]
+                    best_f[nodes] = f
+                    best_t[nodes] = (xs[pick] + xs[pick + 1]) / 2.0
+            heap = first + np.arange(k)
+            split = best_f >= 0
+            feat[heap[split]] = best_f[split]
+            thr[heap[split]] = best_t[split]
+            leaf = ~split & (H > 0)
+            value[heap[leaf]] = -G[leaf] / (H[leaf] + lam) * self.eta
+            rows = np.nonzero(act)[0]
+            j = local[rows]
+            goes = split[j]
+            node[rows[~goes]] = -1
+            r, jj = rows[goes], j[goes]
+            right = X[r, best_f[jj]] >= best_t[jj]
+            node[r] = 2 * (first + jj) + 1 + right.astype(np.int64)
+        return feat, thr, value
 
     def fit(self, X: np.ndarray, y: np.ndarray) -> "BoostedTrees":
         rng = np.random.default_rng(self.seed)
@@ -119,7 +113,7 @@ class BoostedTrees:
 
     @staticmethod
     def _predict_tree(tree: tuple[np.ndarray, ...], X: np.ndarray) -> np.ndarray:
-        feat, thr, left, right, value = tree
+        feat, thr, value = tree
         node = np.zeros(len(X), dtype=np.int64)
         while True:
             f = feat[node]
@@ -128,7 +122,7 @@ class BoostedTrees:
                 return value[node]
             idx = np.nonzero(internal)[0]
             go_right = X[idx, f[idx]] >= thr[node[idx]]
-            node[idx] = np.where(go_right, right[node[idx]], left[node[idx]])
+            node[idx] = 2 * node[idx] + 1 + go_right.astype(np.int64)
 
     def predict(self, X: np.ndarray) -> np.ndarray:
         out = np.full(len(X), self.base)
@@ -139,9 +133,8 @@ class BoostedTrees:
     def to_bytes(self) -> bytes:
         buf = io.BytesIO()
         arrays = {"base": np.array([self.base])}
-        for i, (f, t, lft, rgt, v) in enumerate(self.trees):
-            arrays[f"t{i}"] = np.vstack([f.astype(np.float64), t, lft.astype(np.float64),
-                                         rgt.astype(np.float64), v])
+        for i, (f, t, v) in enumerate(self.trees):
+            arrays[f"t{i}"] = np.vstack([f.astype(np.float64), t, v])
         np.savez_compressed(buf, **arrays)
         return buf.getvalue()
 
@@ -153,6 +146,5 @@ class BoostedTrees:
         n = len([k for k in z.files if k.startswith("t")])
         for i in range(n):
             a = z[f"t{i}"]
-            model.trees.append((a[0].astype(np.int16), a[1], a[2].astype(np.int32),
-                                a[3].astype(np.int32), a[4]))
+            model.trees.append((a[0].astype(np.int16), a[1], a[2]))
         return model

@@ -69,8 +69,9 @@ def ingest_runs(store: TableStore, runs: DataFrame, bars: DataFrame, chunks: int
         bound = F.struct(F.lit(done[0]).cast("timestamp"), F.lit(done[1]).cast("long"))
         clean = clean.where(_run_order(clean) > bound)
     clean = checkpointed(clean)
-    if not ingest.batch_is_valid(clean):
-        raise ValueError("ingest batch breaks the price constraints; nothing was written")
+    if not ingest.batch_is_valid(ingest.latest_run_rows(clean)):
+        # The merged batch breaks the price constraints: nothing is written, prices stay as stored.
+        return clean.select("ticker").where(F.lit(False))
     touched = clean.select("ticker").distinct()
     # Chunk boundaries from an approximate quantile sketch of run request times (bounded size).
     times = clean.select(F.unix_micros("requested_at").alias("t"))

@@ -77,11 +77,14 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.latest(table) is not None
 
-    def read(self, table: str, schema: T.StructType) -> DataFrame:
+    def read(self, table: str, schema: T.StructType, partitions: list[str] | None = None) -> DataFrame:
+        """The latest committed version; ``partitions`` restricts the read to those partitions."""
         m = self.latest(table)
         if m is None:
             raise FileNotFoundError(f"table {table} has no committed version under {self.root}")
-        paths = [posixpath.join(self.root, table, v, f"{PART}={p}") for p, v in sorted(m["partitions"].items())]
+        wanted = None if partitions is None else set(partitions)
+        paths = [posixpath.join(self.root, table, v, f"{PART}={p}") for p, v in sorted(m["partitions"].items())
+                 if wanted is None or p in wanted]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -115,6 +118,10 @@ class TableStore:
         names = [s.getPath().getName() for s in statuses if s.isDirectory()]
         return [n.split("=", 1)[1] for n in names if n.startswith(f"{PART}=")]
 
+    def partitions_of(self, df: DataFrame, part: Callable[[DataFrame], Column]) -> list[str]:
+        """Distinct partition values of ``df`` (bounded by the partition count)."""
+        return [r[0] for r in df.select(part(df).alias("p")).distinct().collect()]
+
     def overwrite(self, table: str, df: DataFrame, part: Callable[[DataFrame], Column],
                   properties: dict | None = None) -> dict:
         """Replace the whole table with ``df`` in one commit."""
@@ -126,8 +133,7 @@ class TableStore:
         if not self.exists(table):
             return self.overwrite(table, new_rows.select(*schema.names), part, properties)
         touched = [r[0] for r in new_rows.select(part(new_rows).alias("p")).distinct().collect()]
-        old = self.read(table, schema)
-        old = old.where(part(old).isin(touched))
+        old = self.read(table, schema, touched)
         kept = old.join(new_rows.select(*keys), keys, "left_anti")
         merged = kept.select(*schema.names).unionByName(new_rows.select(*schema.names))
         return self._write(table, merged, part, touched, properties)
@@ -139,8 +145,7 @@ class TableStore:
         if not self.exists(table):
             return self.overwrite(table, rows.select(*schema.names), part, properties)
         touched = [r[0] for r in scope.select(part(scope).alias("p")).distinct().collect()]
-        old = self.read(table, schema)
-        old = old.where(part(old).isin(touched))
+        old = self.read(table, schema, touched)
         kept = old.join(scope.select(*scope_keys).distinct(), scope_keys, "left_anti")
         merged = kept.select(*schema.names).unionByName(rows.select(*schema.names))
         return self._write(table, merged, part, touched, properties)

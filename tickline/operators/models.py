@@ -198,6 +198,15 @@ def regression_report(preds: DataFrame) -> DataFrame:
                       "max", "median")
 
 
+def nested_report(report: DataFrame, model: str) -> DataFrame:
+    """One record per ticker: {model, ticker, splits: {split: {size, metrics..., statistics...}}}."""
+    metrics = [c for c in report.columns if c not in ("ticker", "split")]
+    per_split = F.struct(*[F.col(c) for c in metrics])
+    return (report.groupBy("ticker")
+            .agg(F.map_from_entries(F.collect_list(F.struct("split", per_split))).alias("splits"))
+            .select(F.lit(model).alias("model"), "ticker", "splits"))
+
+
 def _ratio(a: F.Column, b: F.Column) -> F.Column:
     return F.when(b != 0, a / b).otherwise(F.lit(0.0))
 

@@ -122,12 +122,28 @@ def refresh_features(store: TableStore, tickers: DataFrame | None = None) -> Dat
     return feats
 
 
+def write_metrics_reports(store: TableStore, prices: DataFrame, lin: DataFrame, log: DataFrame) -> None:
+    """Per-ticker nested metrics reports of the linear and logistic models, as JSON records."""
+    reg_rows = checkpointed(trainable_rows(prices, "regression"))
+    cls_rows = checkpointed(trainable_rows(prices, "classification"))
+    lin_preds = models.score_rows(reg_rows, lin, "linear").select(
+        "ticker", "date", "split", F.col(models.REG_TARGET).alias("actual"), F.col("score").alias("predicted"))
+    log_preds = models._classified(models.score_rows(cls_rows, log, "logistic"), False)
+    run = uuid.uuid4().hex
+    for name, report in (("linear_regression", models.regression_report(lin_preds)),
+                         ("logistic_regression", models.classification_report(log_preds))):
+        folder = posixpath.join(store.root, "metrics_reports", name, run)
+        models.nested_report(report, name).write.mode("errorifexists").json(folder)
+
+
 def train_and_score(store: TableStore, rows: int = 5) -> DataFrame:
-    """Retrain linear and logistic models on stored prices, save them, and score the latest rows."""
+    """Retrain linear and logistic models on stored prices, save them with their metrics reports,
+    and score the latest rows with the models read back from the store."""
     prices = store.read("prices", PRICES)
-    lin = models.fit_linear_models(trainable_rows(prices, "regression"))
-    log = models.fit_logistic_models(trainable_rows(prices, "classification"))
+    lin = checkpointed(models.fit_linear_models(trainable_rows(prices, "regression")))
+    log = checkpointed(models.fit_logistic_models(trainable_rows(prices, "classification")))
     store.overwrite("models", lin.unionByName(log), lambda df: F.col("model"))
+    write_metrics_reports(store, prices, lin, log)
     saved = models.validate_models(store.read("models", models.model_struct()))
     tickers = saved.select("ticker").distinct()
     latest = latest_features(prices, rows).join(tickers, "ticker", "left_semi")

@@ -62,8 +62,25 @@ def union_bar_feeds(full: DataFrame, basic: DataFrame) -> DataFrame:
     return normalize_full_feed(full).unionByName(normalize_basic_feed(basic))
 
 
-def read_landed_bars(spark: SparkSession, root: str) -> DataFrame:
-    return union_bar_feeds(read_table(spark, root, "raw_bars"), read_table(spark, root, "raw_bars_basic"))
+def read_landed_bars(spark: SparkSession, root: str, tickers: list[str] | None = None,
+                     start=None, end=None) -> DataFrame:
+    """Both landed feeds, normalised; optional tickers and a [start, end) date range.
+
+    The filters are applied to each feed before normalisation so that they reach the Parquet
+    scans (the basic feed's naive timestamps are compared as UTC wall-clock values).
+    """
+    full = read_table(spark, root, "raw_bars")
+    basic = read_table(spark, root, "raw_bars_basic")
+    if tickers:
+        full = full.where(F.col("ticker").isin(list(tickers)))
+        basic = basic.where(F.col("ticker").isin(list(tickers)))
+    if start is not None:
+        full = full.where(F.col("ts") >= utc_midnight(F.lit(start).cast("date")))
+        basic = basic.where(F.col("ts") >= F.lit(start).cast("date").cast("timestamp_ntz"))
+    if end is not None:
+        full = full.where(F.col("ts") < utc_midnight(F.lit(end).cast("date")))
+        basic = basic.where(F.col("ts") < F.lit(end).cast("date").cast("timestamp_ntz"))
+    return union_bar_feeds(full, basic)
 
 
 def run_tickers(runs: DataFrame) -> DataFrame:

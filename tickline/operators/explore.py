@@ -112,29 +112,40 @@ def windowed_top_drawdowns(prices: DataFrame, n: int = 5, labeled: DataFrame | N
 def _histogram(values: DataFrame, group: list[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histogram of ``value`` per group; the maximum falls in the last bin.
 
-    Bin edges come from one min/max row per group (groups are few: window labels), joined back as
-    a broadcast whose size is bounded by the number of groups.
+    Bin edges come from one min/max row per group. Grouped (per window label), that row is
+    joined back as a broadcast bounded by the number of labels; ungrouped, it is a scalar
+    subquery, so no join is planned at all.
     """
-    stats = values.groupBy(*group).agg(F.min("value").alias("_lo0"), F.max("value").alias("_hi0"))
-    same = F.col("_lo0") == F.col("_hi0")
-    stats = stats.select(*group,
-                         F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
-                         F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))
-    stats = stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    edges = stats.select(*group, F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"),
-                         "_lo", "_w")
+    def widened(lo0: F.Column, hi0: F.Column) -> tuple[F.Column, F.Column]:
+        same = lo0 == hi0
+        return F.when(same, lo0 - 0.5).otherwise(lo0), F.when(same, hi0 + 0.5).otherwise(hi0)
+
+    if group:
+        stats = values.groupBy(*group).agg(F.min("value").alias("_lo0"), F.max("value").alias("_hi0"))
+        lo, hi = widened(F.col("_lo0"), F.col("_hi0"))
+        stats = stats.select(*group, lo.alias("_lo"), hi.alias("_hi"))
+        stats = stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
+        edges_src = stats
+        joined = values.join(F.broadcast(stats), group)
+    else:
+        mm = values.agg(F.struct(F.min("value").alias("lo"), F.max("value").alias("hi"))).scalar()
+        lo, hi = widened(mm["lo"], mm["hi"])
+        cols = {"_lo": lo, "_hi": hi}
+        edges_src = (values.sparkSession.range(1).withColumns(cols).where(F.col("_lo").isNotNull())
+                     .withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins))
+        joined = values.withColumns(cols).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
+    edges = edges_src.select(*group, F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "_lo", "_w")
     edges = edges.select(*group, "bin",
                          (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("lower"),
                          (F.col("_lo") + F.col("bin") * F.col("_w")).alias("upper"))
-    v, lo, w = F.col("value"), F.col("_lo"), F.col("_w")
-    guess = F.floor((v - lo) / w).cast("int") + 1
-    joined = values.join(F.broadcast(stats), group)
+    v, lo_c, w = F.col("value"), F.col("_lo"), F.col("_w")
+    guess = F.floor((v - lo_c) / w).cast("int") + 1
     joined = joined.withColumn("_g", F.least(F.greatest(guess, F.lit(1)), F.lit(bins)))
     # Correct floating error so that lower <= value < upper with lower/upper as reported.
     g = F.col("_g")
     fixed = (F.when(v == F.col("_hi"), F.lit(bins))
-             .when((g > 1) & (v < lo + (g - 1) * w), g - 1)
-             .when((g < bins) & (v >= lo + g * w), g + 1)
+             .when((g > 1) & (v < lo_c + (g - 1) * w), g - 1)
+             .when((g < bins) & (v >= lo_c + g * w), g + 1)
              .otherwise(g))
     counts = joined.select(*group, fixed.alias("bin")).groupBy(*group, "bin").agg(F.count("*").alias("count"))
     out = edges.join(counts, group + ["bin"], "left").fillna(0, subset=["count"])
@@ -142,9 +153,8 @@ def _histogram(values: DataFrame, group: list[str], bins: int = HISTOGRAM_BINS)
 
 
 def return_histogram(prices: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    vals = (enriched_prices(prices).where(F.col("return_1d").isNotNull())
-            .select(F.lit("full").alias("label"), F.col("return_1d").alias("value")))
-    return _histogram(vals, ["label"], bins).drop("label")
+    vals = enriched_prices(prices).where(F.col("return_1d").isNotNull()).select(F.col("return_1d").alias("value"))
+    return _histogram(vals, [], bins)
 
 
 def windowed_return_histogram(prices: DataFrame, bins: int = HISTOGRAM_BINS,

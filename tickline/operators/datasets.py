@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.columns import finite_or_null, series_window
+from tickline.functions.columns import finite_or_null, running, series_window
 from tickline.operators.features import window_features
 from tickline.sources.schemas import MODEL_INPUTS
 
@@ -99,23 +99,41 @@ def trainable_from_frame(frame: DataFrame, task: str) -> DataFrame:
 
 
 def trainable_tickers(prices: DataFrame) -> DataFrame:
-    """Per (task, ticker in prices): split sizes, trainable flag and the reason when not."""
-    tickers = prices.select("ticker").distinct()
-    parts = []
-    for task in ("regression", "classification"):
-        rows = _with_trainability(training_set(prices, task), task)
-        per = rows.groupBy("ticker").agg(F.first("_train_rows").alias("train_rows"),
-                                         F.first("_test_rows").alias("test_rows"),
-                                         F.first("_reason").alias("reason"))
-        full = tickers.join(per, "ticker", "left").select(
-            F.lit(task).alias("task"), "ticker",
-            F.coalesce("train_rows", F.lit(0)).cast("long").alias("train_rows"),
-            F.coalesce("test_rows", F.lit(0)).cast("long").alias("test_rows"),
-            F.when(F.col("train_rows").isNull(), F.lit("too_few_rows")).otherwise(F.col("reason")).alias("reason"))
-        parts.append(full)
-    out = parts[0].unionByName(parts[1])
-    return out.select("task", "ticker", "train_rows", "test_rows",
-                      F.col("reason").isNull().alias("trainable"), "reason")
+    """Per (task, ticker in prices): split sizes, trainable flag and the reason when not.
+
+    Both tasks are judged in one pass over the model inputs: a running count of kept rows gives
+    each row's position in its task's training set, so no training set is materialised.
+    """
+    frame = model_frame(prices)
+    whole = Window.partitionBy("ticker")
+    cum = running(_w())
+    inputs_ok = F.lit(True)
+    for c in MODEL_INPUTS:
+        inputs_ok = inputs_ok & F.col(c).isNotNull()
+    flags = {}
+    for task, target in (("regression", "target_close_next_day"), ("classification", "target_direction_next_day")):
+        kept = inputs_ok & F.col(target).isNotNull()
+        n = F.count_if(kept).over(whole)
+        pos = F.sum(kept.cast("int")).over(cum)
+        n_train = F.greatest(F.lit(1), F.least(F.floor(n * TEST_SHARE_NUM / TEST_SHARE_DEN).cast("long"), n - 1))
+        flags[f"_{task}_kept"] = kept
+        flags[f"_{task}_train"] = kept & (pos <= n_train)
+    per_row = frame.withColumns(flags)
+    label = F.when(F.col("_classification_train"), F.col("target_direction_next_day"))
+    per_ticker = per_row.groupBy("ticker").agg(
+        *[F.count_if(F.col(f"_{t}_train")).alias(f"{t}_train") for t in ("regression", "classification")],
+        *[F.count_if(F.col(f"_{t}_kept") & ~F.col(f"_{t}_train")).alias(f"{t}_test")
+          for t in ("regression", "classification")],
+        (F.min(label) == F.max(label)).alias("_one_class"))
+    tasks = F.array(*[F.struct(F.lit(t).alias("task"), F.col(f"{t}_train").alias("train_rows"),
+                               F.col(f"{t}_test").alias("test_rows")) for t in ("regression", "classification")])
+    out = per_ticker.select("ticker", "_one_class", F.explode(tasks).alias("t"))
+    tr, te = F.col("t.train_rows").cast("long"), F.col("t.test_rows").cast("long")
+    reason = (F.when(tr + te < 2, F.lit("too_few_rows"))
+              .when((tr == 0) | (te == 0), F.lit("empty_split"))
+              .when((F.col("t.task") == "classification") & F.col("_one_class"), F.lit("one_class")))
+    return out.select(F.col("t.task").alias("task"), "ticker", tr.alias("train_rows"), te.alias("test_rows"),
+                      reason.isNull().alias("trainable"), reason.alias("reason"))
 
 
 def standardize(rows: DataFrame, inputs: list[str] = MODEL_INPUTS) -> DataFrame:

@@ -122,27 +122,29 @@ def _fit_logistic(pdf: pd.DataFrame) -> pd.DataFrame:
                                     theta[-1], theta[:-1])])
 
 
-def by_ticker(rows: DataFrame) -> DataFrame:
-    """Hash-partition training rows by ticker into the configured number of partitions.
+def by_ticker(rows: DataFrame):
+    """Spread training rows over the configured number of tasks, grouped per ticker.
 
-    Fitting is compute-bound, not size-bound: an explicit partition count keeps adaptive
-    execution from coalescing many small tickers into one Python task, and the grouped fit
-    reuses this partitioning without another shuffle.
+    Fitting is compute-bound, not size-bound, so adaptive execution must not coalesce many
+    small tickers into one Python task. Rows get a hash bucket of their ticker and an explicit
+    repartition on it (a shuffle adaptive execution keeps at the requested count); grouping by
+    (ticker, bucket) reuses that partitioning, and each group is still exactly one ticker.
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n, "ticker")
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64("ticker"), F.lit(n)))
+    return bucketed.repartition(n, "_bucket").groupBy("ticker", "_bucket")
 
 
 def fit_linear_models(rows: DataFrame) -> DataFrame:
     """One least-squares model per ticker (scaler fitted on its train rows)."""
-    return (by_ticker(rows.select("ticker", "date", "split", *MODEL_INPUTS, REG_TARGET))
-            .groupBy("ticker").applyInPandas(_fit_linear, MODEL_SCHEMA))
+    return by_ticker(rows.select("ticker", "date", "split", *MODEL_INPUTS, REG_TARGET)).applyInPandas(
+        _fit_linear, MODEL_SCHEMA)
 
 
 def fit_logistic_models(rows: DataFrame) -> DataFrame:
     """One class-balanced L2 logistic model per ticker (scaler fitted on its train rows)."""
-    return (by_ticker(rows.select("ticker", "date", "split", *MODEL_INPUTS, CLS_TARGET))
-            .groupBy("ticker").applyInPandas(_fit_logistic, MODEL_SCHEMA))
+    return by_ticker(rows.select("ticker", "date", "split", *MODEL_INPUTS, CLS_TARGET)).applyInPandas(
+        _fit_logistic, MODEL_SCHEMA)
 
 
 def linear_score(models: DataFrame) -> F.Column:
@@ -326,8 +328,8 @@ def _fit_network(pdf: pd.DataFrame, task: str) -> pd.DataFrame:
 
 
 def _train_grouped(rows: DataFrame, target: str, fn) -> DataFrame:
-    return (by_ticker(rows.select("ticker", "date", "split", *MODEL_INPUTS, target))
-            .groupBy("ticker").applyInPandas(fn, TRAINED_SCHEMA))
+    return by_ticker(rows.select("ticker", "date", "split", *MODEL_INPUTS, target)).applyInPandas(
+        fn, TRAINED_SCHEMA)
 
 
 def boosted_trees_trained(prices: DataFrame, n_trees: int = 500, tickers: list[str] | None = None) -> DataFrame:

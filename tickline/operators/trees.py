@@ -92,21 +92,22 @@ class BoostedTrees:
         return feat, thr, value
 
     def fit(self, X: np.ndarray, y: np.ndarray) -> "BoostedTrees":
+        """Fit on (X, y). Rows left out of a tree's sample get zero gradient and hessian, so each
+        input is sorted once per ticker instead of once per tree."""
         rng = np.random.default_rng(self.seed)
         n, p = X.shape
         self.base = float(y.mean())
         pred = np.full(n, self.base)
         n_cols = max(1, int(self.colsample * p))
+        order = [np.argsort(X[:, f], kind="stable") for f in range(p)]
         for _ in range(self.n_trees):
-            rows = np.nonzero(rng.random(n) < self.subsample)[0]
-            if len(rows) == 0:
-                rows = np.arange(n)
+            sampled = rng.random(n) < self.subsample
+            if not sampled.any():
+                sampled[:] = True
             feats = np.sort(rng.choice(p, size=n_cols, replace=False))
-            Xs = X[rows]
-            g = pred[rows] - y[rows]
-            h = np.ones(len(rows))
-            order = [np.argsort(Xs[:, f], kind="stable") for f in range(p)]
-            tree = self._tree(Xs, g, h, feats, order)
+            h = sampled.astype(np.float64)
+            g = (pred - y) * h
+            tree = self._tree(X, g, h, feats, order)
             self.trees.append(tree)
             pred += self._predict_tree(tree, X)
         return self

@@ -10,7 +10,7 @@ from tickline.plans import entrypoints
 def _norm(df):
     cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType)
             else F.col(f.name) for f in df.schema.fields]
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 @pytest.mark.parametrize("name", ["validate_ingest_runs", "union_bar_feeds", "clean_run_bars", "ingest_prices",

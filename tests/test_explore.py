@@ -26,6 +26,9 @@ def test_qq_positions_are_a_sorted_permutation(spark):
     assert got["position"].tolist() == list(range(1, n + 1))
     assert np.allclose(got["sample"], np.sort(vals))
     assert got["theoretical"].is_monotonic_increasing
+    from statistics import NormalDist
+    want = [NormalDist().inv_cdf((i - 0.5) / n) for i in range(1, n + 1)]
+    assert np.allclose(got["theoretical"], want, rtol=1e-12, atol=1e-13)
     assert abs(got["theoretical"].iloc[n // 2] + got["theoretical"].iloc[n - 1 - n // 2]) < 1e-12
 
 

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickline.llm.frames import identity
 from tickline.session import checkpointed
 
 WINDOW_WORDS = 10
@@ -78,10 +79,10 @@ def prefix_index(windows: DataFrame, docs: DataFrame, text: str = "text", index_
 
 def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
                  width: int = WINDOW_WORDS, index_rows: int = INDEX_ROWS) -> DataFrame:
-    """What each document shares with the items: ``key n_words spans items``, one row per row of ``docs``.
+    """What each document shares with the items: ``key name content n_words spans items``, one row per row of ``docs``.
 
-    ``spans`` are the disjoint runs [start, end) of words inside any occurrence of a window, in order;
-    ``items`` the sorted ids (as text) of the items whose windows occur. Words compare with A-Z in
+    ``name`` and ``content`` identify the text. ``spans`` are the disjoint runs [start, end)
+    of words inside any occurrence of a window, in order; ``items`` the sorted ids (as text) of the items whose windows occur. Words compare with A-Z in
     lower case. Both lists are empty for clean, null and empty texts and for an empty item table.
     Repeated rows and keys stay rows of their own; items that share an id count once, and an item
     without an id marks words but is not listed. The items' index is broadcast in parts of at most
@@ -92,7 +93,7 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     # The empty word matches the end of every document, which gives each one a row with its word count.
     ends = docs.sparkSession.range(1).select(F.lit("").alias("word"), F.lit(0).alias("place"), F.lit(0).alias("width"),
                                              F.lit("").alias("passage"), F.array().cast("array<string>").alias("items"))
-    read = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), words_of(F.col(text)).alias("words"))
+    read = docs.select(F.col(key).alias("key"), *identity(key, text), words_of(F.col(text)).alias("words"))
     at = F.posexplode(F.concat("words", F.array(F.lit("")))).alias("at", "raw")
     hits = None
     for n, part in enumerate(_in_parts(index, "word", index.count(), index_rows)):
@@ -100,16 +101,16 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
         start = F.col("at") - F.col("place")
         fits = (start >= 0) & (start + F.col("width") <= F.size("words"))
         same = (F.col("width") == 0) | (folded(F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("width"))) == F.col("passage"))
-        found = (read.select("key", "content", "words", at).withColumn("word", F.lower("raw")).join(table, "word")
-                 .where(fits & same).select("key", "content", start.alias("start"), (start + F.col("width")).alias("end"), "items"))
+        found = (read.select("key", "name", "content", "words", at).withColumn("word", F.lower("raw")).join(table, "word")
+                 .where(fits & same).select("key", "name", "content", start.alias("start"), (start + F.col("width")).alias("end"), "items"))
         hits = found if hits is None else hits.unionByName(found)
     end = F.when(F.col("start") == F.col("end"), F.col("start"))
-    gathered = hits.groupBy("key", "content").agg(
+    gathered = hits.groupBy("key", "name", "content").agg(
         F.max(end).alias("n_words"), F.count(end).alias("rows"),
         F.sort_array(F.collect_set(F.when(F.col("start") < F.col("end"), F.struct("start", "end")))).alias("found"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
-    return gathered.select(F.col("key").alias(key), "n_words", merged(F.col("found")).alias("spans"), "items",
-                           F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("nth")).drop("nth")  # repeated rows were one group
+    each = gathered.withColumn("nth", F.explode(F.sequence(F.lit(1), F.col("rows"))))  # repeated rows were one group
+    return each.select(F.col("key").alias(key), "name", "content", "n_words", merged(F.col("found")).alias("spans"), "items")
 
 
 def merged(spans: Column) -> Column:
@@ -126,6 +127,14 @@ def merged(spans: Column) -> Column:
     return F.aggregate(spans, empty, add)
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without the rows that contain a passage of an item; all columns stay."""
+    found = contaminated(docs, items, key, text).where("size(spans) > 0").select(F.col("name").alias("_name"), F.col("content").alias("_content"))
+    name, content = identity(key, text)
+    kept = docs.withColumns({"_name": name, "_content": content}).join(found, ["_name", "_content"], "left_anti")
+    return kept.select(*[f"`{c}`" for c in docs.columns])
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages found in every document: word counts and a digest of the items concerned."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")

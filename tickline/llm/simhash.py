@@ -16,11 +16,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickline.llm.components import connected_components
-from tickline.llm.frames import extended, without
+from tickline.llm.frames import extended, identity, meeting_parts, without
 from tickline.session import checkpointed
 
 SHINGLE_WORDS = 4
@@ -139,29 +139,29 @@ def sorted_bucket_links(batches: Iterator[pa.RecordBatch], distance: int) -> Ite
 def near_links(prints: DataFrame, distance: int = DISTANCE, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints within ``distance`` bits of each other.
 
-    ``prints`` has one row per distinct ``simhash``. A bucket larger than ``bucket_rows`` is cut into
-    parts and every two parts meet in a bucket of their own, so no task holds more than two parts and
-    no pair is lost.
+    ``prints`` has one row per distinct ``simhash``. Buckets larger than ``bucket_rows`` are cut into parts
+    that meet two by two, so no task holds a large one and no pair is lost.
     """
     pieces = block_count(prints.count(), distance)
     keys = F.explode(F.array(*block_keys("simhash", pieces, distance)))
     keyed = prints.select("simhash", keys.alias("key")).select("simhash", "key.nth", "key.bits")
-    large = checkpointed(keyed.groupBy("nth", "bits").agg(F.count("*").alias("rows")).where(F.col("rows") > bucket_rows))
-    alone = {"own": F.lit(0), "low": F.lit(0), "high": F.lit(0)}
-    buckets = keyed.withColumns(alone)
-    if not large.isEmpty():
-        parts = F.ceil(F.col("rows") / bucket_rows).cast("int")
-        meets = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.struct(
-            F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))
-        split = (keyed.join(large, ["nth", "bits"]).withColumn("own", F.pmod(F.xxhash64("simhash"), parts).cast("int"))
-                 .select("simhash", "nth", "bits", "own", F.explode(meets).alias("meet"))
-                 .select("simhash", "nth", "bits", "own", "meet.low", "meet.high"))
-        buckets = keyed.join(large, ["nth", "bits"], "left_anti").withColumns(alone).unionByName(split)
+    buckets = meeting_parts(keyed, ["nth", "bits"], "simhash", bucket_rows)
     order = ["nth", "bits", "low", "high"]
     return (buckets.repartition(*order).sortWithinPartitions(*order)
             .mapInArrow(lambda batches: sorted_bucket_links(batches, distance), "a bigint, b bigint"))
 
 
+def fingerprint_groups(docs: DataFrame, key: str, text: str, words: int, distance: int) -> DataFrame:
+    """``key name content simhash root component_id`` per row; rows with one ``root`` are one group."""
+    printed = checkpointed(fingerprints(docs.select(F.col(key).alias("key"), *identity(key, text), F.col(text).alias("text")), words=words))
+    distinct = checkpointed(printed.groupBy("simhash").agg(F.min("key").alias("least")))
+    roots = connected_components(near_links(distinct.select("simhash"), distance))
+    rooted = (distinct.join(roots, distinct.simhash == roots.node, "left")
+              .select("simhash", "least", F.coalesce("root", "simhash").alias("root")))
+    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    return printed.join(rooted.join(named, "root").select("simhash", "root", "component_id"), "simhash")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                     distance: int = DISTANCE) -> DataFrame:
     """Near-duplicate groups: ``key simhash component_id``, one row per row of ``docs``.
@@ -170,16 +170,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     bits apart, the row's own included. Texts without words (null, empty, blank) have fingerprint 0
     and are linked like any other. Rows without a key keep their row and count for no smallest key; a
     group of only such rows has a null id. Repeated rows and keys are rows of their own. Texts are
-    read once, whole, and never shuffled.
+    read once, whole, and never shuffled. An empty table gives an empty result.
     """
-    printed = checkpointed(fingerprints(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))))
-    distinct = checkpointed(printed.groupBy("simhash").agg(F.min("key").alias("least")))
-    roots = connected_components(near_links(distinct.select("simhash"), distance))
-    rooted = (distinct.join(roots, distinct.simhash == roots.node, "left")
-              .select("simhash", "least", F.coalesce("root", "simhash").alias("root")))
-    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = rooted.join(named, "root").select("simhash", "component_id")
-    return printed.join(groups, "simhash").select(F.col("key").alias(key), "simhash", "component_id")
+    return fingerprint_groups(docs, key, text, words, distance).select(F.col("key").alias(key), "simhash", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
+                         distance: int = DISTANCE) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, the one with the smallest key; all columns stay."""
+    groups = fingerprint_groups(docs, key, text, words, distance)
+    first = F.min(F.struct(F.col("key").isNull().alias("last"), "name", "content"))
+    kept = groups.groupBy("root").agg(first.alias("first")).select(F.col("first.name").alias("_name"), F.col("first.content").alias("_content"))
+    name, content = identity(key, text)
+    again = Window.partitionBy("_name", "_content").orderBy(F.lit(1))  # exactly repeated rows
+    return (docs.withColumns({"_name": name, "_content": content}).join(kept, ["_name", "_content"], "left_semi")
+            .withColumn("_nth", F.row_number().over(again)).where("_nth = 1").select(*[f"`{c}`" for c in docs.columns]))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,8 +112,8 @@ def copy_counts(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     """How often each document enters the mix: ``key draw size source_size target copies``, a row per row.
 
     ``size`` counts the words of a document (null text: 0) and ``copies`` is 0 to 3. A source's taken
-    words differ from its target by half a document at most, a short one as a rule. Documents without words cost
-    nothing and are kept once; a null source is a source of its own. ``draw`` identifies a document's
+    words differ from its target by half a document at most, a short one as a rule. Documents without
+    words cost nothing and are kept once; a null source is a source of its own. ``draw`` identifies a document's
     content, and all random choices follow from it, so a rerun gives the same mix. Texts are read
     once and not shuffled. An empty table gives an empty result.
     """

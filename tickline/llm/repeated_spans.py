@@ -63,7 +63,9 @@ def anchored_runs(data: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> t
 
 
 def text_runs(texts: list[bytes | None], length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]]:
-    """For all texts, arrays of: number of the text, anchor hash, excerpt hash, first window, windows.
+    """For all texts, arrays of: number of the text, anchor hash, excerpt hash, first window, windows, times.
+
+    In periodic text one excerpt follows itself again and again; that is one row, with its ``times``.
 
     Short texts are measured together and long ones in pieces. A window depends on nothing outside
     it, so cutting between windows changes no anchor.
@@ -95,7 +97,11 @@ def text_runs(texts: list[bytes | None], length: int = LENGTH) -> Iterator[tuple
             real = ends > starts
             anchors, text, starts, ends = anchors[real], text[real], starts[real], ends[real]
             excerpts = np.array([digest(whole[a:b]) for a, b in zip(starts.tolist(), (ends + length - 1).tolist())], np.uint64)
-            yield own + text, anchors, excerpts.view(np.int64), starts - edges[text], ends - starts
+            again = (excerpts[1:] == excerpts[:-1]) & (anchors[1:] == anchors[:-1]) & (starts[1:] == ends[:-1]) & (text[1:] == text[:-1])
+            heads = np.flatnonzero(np.concatenate((np.ones(min(len(text), 1), bool), ~again)))
+            times = np.diff(np.concatenate((heads, [len(text)])))
+            text, starts, ends = text[heads], starts[heads], ends[heads]
+            yield own + text, anchors[heads], excerpts.view(np.int64)[heads], starts - edges[text], ends - starts, times
 
 
 def repeated_windows(excerpts: list[bytes], firsts: np.ndarray, counts: np.ndarray, length: int = LENGTH) -> list[list[tuple[int, int]]]:
@@ -164,13 +170,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, contents = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("name", "content"))
-            for text, anchor, excerpt, first, windows in text_runs(batch.column("bytes").to_pylist(), length):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (names[text], contents[text], anchor, excerpt, first, windows)],
-                                                 ["name", "content", "anchor", "excerpt", "first", "windows"])
+            for text, *columns in text_runs(batch.column("bytes").to_pylist(), length):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (names[text], contents[text], *columns)], names_of_runs)
 
-    runs = docs.mapInArrow(measure, "name bigint, content bigint, anchor bigint, excerpt bigint, first bigint, windows bigint")
-    shared = checkpointed(runs.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1").drop("n"))
-    kinds = shared.groupBy("anchor", "excerpt").agg(F.count("*").alias("places"), F.min(F.struct("name", "content", "first", "windows")).alias("at"))
+    names_of_runs = ["name", "content", "anchor", "excerpt", "first", "windows", "times"]
+    runs = docs.mapInArrow(measure, ", ".join(f"{c} bigint" for c in names_of_runs))
+    shared = checkpointed(runs.withColumn("n", F.sum("times").over(Window.partitionBy("anchor"))).where("n > 1").drop("n"))
+    kinds = shared.groupBy("anchor", "excerpt").agg(F.sum("times").alias("places"), F.min(F.struct("name", "content", "first", "windows")).alias("at"))
     wanted = (meeting_parts(kinds, ["anchor"], "excerpt", GROUP_ROWS)
               .groupBy("at.name", "at.content").agg(F.collect_list(F.struct("anchor", "excerpt", "places", "low", "high", "at.first", "at.windows")).alias("runs")))
     text = F.substring("bytes", F.col("run.first").cast("int") + 1, (F.col("run.windows") + length - 1).cast("int"))
@@ -179,9 +185,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     order = ["anchor", "low", "high"]
     found = (excerpts.repartition(*order).sortWithinPartitions(*order)
              .mapInArrow(lambda batches: _judge_excerpts(batches, length), "anchor bigint, excerpt bigint, start bigint, end bigint"))
-    return (shared.join(found, ["anchor", "excerpt"])
-            .groupBy("name", "content").agg(F.sort_array(F.collect_set(F.struct(
-                (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end")))).alias("spans")))
+    # An excerpt that follows itself is repeated as a whole, so its span runs on to the end of the last one.
+    end = F.col("first") + F.col("end") + (F.col("times") - 1) * F.col("windows")
+    span = F.struct((F.col("first") + F.col("start")).alias("start"), end.alias("end"))
+    return shared.join(found, ["anchor", "excerpt"]).groupBy("name", "content").agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
 def _cut(text: Column, spans: Column) -> Column:

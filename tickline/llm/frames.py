@@ -25,15 +25,16 @@ def identity(key: str, text: str) -> tuple[Column, Column]:
     return F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("name"), F.xxhash64(key, text).alias("content")
 
 
-def meeting_parts(rows: DataFrame, group: list[str], member: str, most: int) -> DataFrame:
+def meeting_parts(rows: DataFrame, group: list[str], member: str, most: int, crowded: DataFrame | None = None) -> DataFrame:
     """Spread large groups so that every two members still meet: adds ``own low high``.
 
     A group of up to ``most`` rows stays as it is, with ``low = high = 0``. A larger one is cut into
     parts by a hash of ``member``; each part gets a bucket (``low``, ``high``) with every part, so a bucket
-    holds two parts at most. ``own`` is the part of a row.
+    holds two parts at most. ``own`` is the part of a row. ``crowded``, if given, has all rows of the groups
+    that may be large, which saves counting the others.
     """
     alone = {name: F.lit(0) for name in ("own", "low", "high")}
-    large = checkpointed(rows.groupBy(*group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > most))
+    large = checkpointed((rows if crowded is None else crowded).groupBy(*group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > most))
     if large.isEmpty():
         return rows.withColumns(alone)
     parts = F.ceil(F.col("_rows") / most).cast("int")

@@ -162,10 +162,22 @@ def _judge_excerpts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         yield judge(pd.concat(held, ignore_index=True))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Spans of repeated passages in ``docs`` (``name``, ``content``, ``bytes``): ``name content spans``, for texts that have any.
+def _cut_excerpts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The excerpts that ``runs`` asks of each packed text."""
+    names = ["anchor", "excerpt", "places", "low", "high"]
+    for batch in batches:
+        for data, runs in zip(batch.column("packed"), batch.column("runs")):
+            text, rows = unpack(data.as_py()), runs.values
+            starts, windows = (rows.field(c).to_pylist() for c in ("first", "windows"))
+            cut = pa.array([text[a:a + n + length - 1] for a, n in zip(starts, windows)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(rows.field(c) for c in names), cut], [*names, "bytes"])
+
 
-    ``name`` and ``content`` identify a text; rows that share both are copies of each other.
+def repeated_spans(docs: DataFrame, packed: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Spans of repeated passages in ``docs`` (``name content bytes``): ``name content spans``, for texts that have any.
+
+    ``name`` and ``content`` identify a text; rows that share both are copies of each other. ``packed`` has the
+    same texts compressed, as ``name content packed``.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,13 +187,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     names_of_runs = ["name", "content", "anchor", "excerpt", "first", "windows", "times"]
     runs = docs.mapInArrow(measure, ", ".join(f"{c} bigint" for c in names_of_runs))
-    shared = checkpointed(runs.withColumn("n", F.sum("times").over(Window.partitionBy("anchor"))).where("n > 1").drop("n"))
+    shared = checkpointed(runs.withColumn("n", F.sum("times").over(Window.partitionBy("anchor"))).where("n > 1"))
     kinds = shared.groupBy("anchor", "excerpt").agg(F.sum("times").alias("places"), F.min(F.struct("name", "content", "first", "windows")).alias("at"))
-    wanted = (meeting_parts(kinds, ["anchor"], "excerpt", GROUP_ROWS)
+    crowded = shared.where(F.col("n") > GROUP_ROWS).select("anchor", "excerpt").distinct()
+    wanted = (meeting_parts(kinds, ["anchor"], "excerpt", GROUP_ROWS, crowded)
               .groupBy("at.name", "at.content").agg(F.collect_list(F.struct("anchor", "excerpt", "places", "low", "high", "at.first", "at.windows")).alias("runs")))
-    text = F.substring("bytes", F.col("run.first").cast("int") + 1, (F.col("run.windows") + length - 1).cast("int"))
-    excerpts = (docs.join(wanted, ["name", "content"]).select("bytes", F.explode("runs").alias("run"))
-                .select("run.anchor", "run.excerpt", "run.places", "run.low", "run.high", text.alias("bytes")))
+    excerpts = packed.join(wanted, ["name", "content"]).select("packed", "runs").mapInArrow(
+        lambda batches: _cut_excerpts(batches, length), "anchor bigint, excerpt bigint, places bigint, low int, high int, bytes binary")
     order = ["anchor", "low", "high"]
     found = (excerpts.repartition(*order).sortWithinPartitions(*order)
              .mapInArrow(lambda batches: _judge_excerpts(batches, length), "anchor bigint, excerpt bigint, start bigint, end bigint"))
@@ -191,23 +203,37 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return shared.join(found, ["anchor", "excerpt"]).groupBy("name", "content").agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
-def _cut(text: Column, spans: Column) -> Column:
+def pack(text: Column) -> Column:
+    """Texts compressed one by one, as they are shuffled twice."""
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        return pa.array([len(t).to_bytes(8, "big") + pa.compress(t, "zstd", asbytes=True) for t in texts.to_pylist()], pa.binary())
+
+    return packed(text)
+
+
+def unpack(data: bytes) -> bytes:
+    size = int.from_bytes(data[:8], "big")
+    return pa.decompress(data[8:], size, "zstd", asbytes=True) if size else b""
+
+
+def _cut(packed: Column, spans: Column) -> Column:
     """The bytes outside ``spans`` (sorted, may overlap) and the number of separate runs removed."""
     @F.arrow_udf("struct<kept:binary,n_spans:bigint>")
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
         kept, counts = [], []
         for data, own in zip(texts, removed):
-            data, at, parts, runs = data.as_py() or b"", 0, [], 0
+            text, at, parts, runs = unpack(data.as_py()), 0, [], 0
             for span in own.as_py() or ():
                 if span["start"] > at or not runs:
-                    parts.append(data[at:span["start"]])
+                    parts.append(text[at:span["start"]])
                     runs += 1
                 at = max(at, span["end"])
-            kept.append(b"".join([*parts, data[at:]]))
+            kept.append(b"".join([*parts, text[at:]]))
             counts.append(runs)
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(counts, pa.int64())], ["kept", "n_spans"])
 
-    return cut(text, spans)
+    return cut(packed, spans)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -220,9 +246,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     and may be null or repeated.
     """
     given = docs.select(F.col(key).alias("key"), *identity(key, text), F.coalesce(F.encode(text, "UTF-8"), F.lit(b"")).alias("bytes"))
-    spans = repeated_spans(given.select("name", "content", "bytes"), length)
-    cut = given.join(spans, ["name", "content"], "left").select("key", F.octet_length("bytes").cast("long").alias("n_bytes"),
-                                                                _cut(F.col("bytes"), F.col("spans")).alias("cut"))
+    packed = given.select("key", "name", "content", F.octet_length("bytes").cast("long").alias("n_bytes"), pack(F.col("bytes")).alias("packed"))
+    spans = repeated_spans(given.select("name", "content", "bytes"), packed.select("name", "content", "packed"), length)
+    cut = packed.join(spans, ["name", "content"], "left").select("key", "n_bytes", _cut(F.col("packed"), F.col("spans")).alias("cut"))
     return cut.select(F.col("key").alias(key), "n_bytes", "cut.kept", "cut.n_spans")
 
 

@@ -27,7 +27,7 @@ from tickline.session import checkpointed
 LENGTH = 200
 GRAM = 32
 PIECE_BYTES = 1_000_000
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 GROUP_ROWS = 4_096
 
 PLACE_BITS = np.uint64(28)

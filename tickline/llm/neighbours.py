@@ -178,7 +178,8 @@ def nearest(rows: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
                     out["vector"].append(sought["vector"].iloc[n])
                     out["ids"].append(held["ids"].iloc[best[j]])
                     out["score"].append(float(exact[j]))
-        return pd.DataFrame(out)
+        lists = {name: pd.Series(out[name], dtype=object) for name in ("vector", "ids")}  # also when there are none
+        return pd.DataFrame({**lists, "score": pd.Series(out["score"], dtype=float)})
 
     found = (asked.groupBy("leaf", "block").cogroup(filed.groupBy("leaf", "block"))
              .applyInPandas(lambda sought, held: compare(held, sought), "vector array<double>, ids array<bigint>, score double"))

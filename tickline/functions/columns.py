@@ -88,5 +88,5 @@ def is_utc_midnight(ts: str | Column) -> Column:
 
 def parse_iso_date(text: str | Column) -> Column:
     """Strict YYYY-MM-DD parse (surrounding white space ignored); NULL when it does not parse."""
-    t = F.trim(col(text))
+    t = F.regexp_replace(col(text), r"^\s+|\s+$", "")
     return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from tickline.functions.columns import rolling, running, safe_div, series_window
 from tickline.functions.normal import normal_quantile
+from tickline.session import checkpointed
 
 
 
@@ -197,9 +198,10 @@ def global_positions(values: DataFrame, order: list[str], group: str | None = No
     vals = values.withColumn("_group", g)
     keys = ["_group", "value", *order]
     ranged = vals.repartitionByRange(p, *keys).sortWithinPartitions(*keys)
-    numbered = ranged.select("_group", "value").mapInPandas(
-        _number_partition, "_part int, _group string, _local long, value double")
-    counts = ranged.select(F.spark_partition_id().alias("_part"), "_group").groupBy("_part", "_group").count()
+    # Range boundaries are sampled, so positions and offsets must come from one evaluation.
+    numbered = checkpointed(ranged.select("_group", "value").mapInPandas(
+        _number_partition, "_part int, _group string, _local long, value double"))
+    counts = numbered.groupBy("_part", "_group").agg(F.max("_local").alias("count"))
     by_part = Window.partitionBy("_group").orderBy("_part")
     offsets = counts.select(
         "_part", "_group",

@@ -44,10 +44,9 @@ def model_struct() -> T.StructType:
 
 
 def _scaler(X: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    m = X.mean(axis=0)
-    s = X.std(axis=0)
-    s[s == 0] = 1.0
-    return m, s
+    """Mean and population deviation per column; a constant column has its value and 1, free of rounding."""
+    constant = X.min(axis=0) == X.max(axis=0)
+    return np.where(constant, X[0], X.mean(axis=0)), np.where(constant, 1.0, X.std(axis=0))
 
 
 def _train_arrays(pdf: pd.DataFrame, target: str):

@@ -274,7 +274,11 @@ def model_table(spark, root):
 
 
 def predict_next_day(spark, root):
-    return models.score_latest(_prices(spark, root))
+    from tickline.plans import jobs
+    store = jobs.scratch_store(spark, "predict-next-day")
+    frame = jobs.checkpointed(models.model_frame(_prices(spark, root)))
+    jobs.save_models(store, frame)
+    return jobs.predict_from_saved(store, frame)
 
 
 # ---- whole jobs, each writing into a fresh store in the shared checkpoint folder ----

@@ -1,9 +1,9 @@
 """Whole jobs that read inputs, write the stored tables and can be stopped and rerun safely.
 
 Every job writes through :class:`TableStore`, so each table version appears atomically and a
-failed step leaves the tables of earlier steps intact. Ingest applies runs in request order in
-chunks; the manifest records the last applied (requested_at, run_id), so a restart skips applied
-runs and rerunning a finished ingest changes nothing.
+failed step leaves the tables of earlier steps intact. Ingest records for each run which bars were
+applied, so a restart skips applied runs, late runs are not lost, and rerunning a finished ingest
+changes nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickline.operators import corrections, explore, features, ingest, migrations, models, quality
 from tickline.operators.datasets import latest_features, trainable_rows
@@ -24,6 +25,15 @@ from tickline.sources.tables import read_table
 KEY = ["ticker", "date"]
 BY_TICKER = ticker_bucket(64)
 
+# Clean rows of every applied run, from which the last requested one per day is chosen.
+CLEAN_RUNS = ("run_id long, ticker string, date date, timestamp_utc timestamp, open double, high double, low double, "
+              "close double, adj_close double, volume long, requested_at timestamp")
+APPLIED_RUNS = "run_id long, rows long, digest long, requested_at timestamp"
+
+
+def spark_schema(ddl: str) -> T.StructType:
+    return T.StructType.fromDDL(ddl)
+
 
 class IngestStopped(RuntimeError):
     """Raised when an ingest is told to stop early (used to exercise resumption)."""
@@ -35,69 +45,100 @@ def scratch_store(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, posixpath.join(base, f"{name}-{uuid.uuid4().hex}"))
 
 
+def start_prices(store: TableStore, prices: DataFrame) -> None:
+    """Make ``prices`` the base that runs are merged into, and forget what was ingested before."""
+    spark, base = prices.sparkSession, prices.select(*PRICES.names)
+    store.overwrite("base_prices", base, year_partition)
+    store.overwrite("clean_runs", spark.createDataFrame([], CLEAN_RUNS), BY_TICKER)
+    store.overwrite("applied_runs", spark.createDataFrame([], APPLIED_RUNS), lambda df: F.lit("all"))
+    store.overwrite("prices", base, year_partition)
+
+
 def seed_prices(store: TableStore, prices: DataFrame) -> None:
     if not store.exists("prices"):
-        store.overwrite("prices", prices.select(*PRICES.names), year_partition)
+        start_prices(store, prices)
 
 
 def migrate_legacy(store: TableStore, prices: DataFrame, legacy: DataFrame, old_features: DataFrame) -> None:
-    """Apply schema migrations: legacy price rows join the base table, old feature rows are widened."""
+    """Apply schema migrations: legacy price rows join the base table, old feature rows are widened.
+
+    The base table is new, so runs ingested into an earlier one count as pending again.
+    """
     migrated = migrations.backfill_legacy_prices(legacy)
     store.overwrite("legacy_quarantine", migrations.quarantined_legacy_prices(legacy),
                     lambda df: F.lit("all"))
-    store.overwrite("prices", migrations.base_prices(prices, migrated), year_partition)
+    start_prices(store, migrations.base_prices(prices, migrated))
     store.overwrite("features", migrations.evolve_feature_schema(old_features), BY_TICKER)
 
 
-def _run_order(rows: DataFrame) -> F.Column:
-    return F.struct(F.col("requested_at"), F.col("run_id"))
+def pending_runs(store: TableStore, runs: DataFrame, bars: DataFrame) -> DataFrame:
+    """Runs whose landed bars differ from what was applied of them: ``run_id rows digest requested_at``.
+
+    Every run is compared on its own, so it does not matter in which order runs land, and bars that
+    arrive later for an applied run make it pending again.
+    """
+    digest = F.bit_xor(F.xxhash64(*bars.columns)).alias("digest")
+    landed = bars.groupBy("run_id").agg(F.count("*").alias("rows"), digest)
+    applied = store.read("applied_runs", spark_schema(APPLIED_RUNS)).select("run_id", "rows", "digest")
+    return (landed.join(applied, ["run_id", "rows", "digest"], "left_anti")
+            .join(runs.select("run_id", "requested_at"), "run_id"))
+
+
+def keep_clean_runs(store: TableStore, clean: DataFrame, groups: DataFrame) -> DataFrame:
+    """Replace the stored clean rows of ``groups`` (``run_id ticker``); returns all (ticker, date) that this may change."""
+    before = store.read("clean_runs", spark_schema(CLEAN_RUNS), store.partitions_of(groups, BY_TICKER))
+    keys = checkpointed(before.join(groups, ["run_id", "ticker"], "left_semi").select(*KEY)
+                        .unionByName(clean.select(*KEY)).distinct())
+    store.replace_where("clean_runs", clean, spark_schema(CLEAN_RUNS), groups, ["run_id", "ticker"], BY_TICKER)
+    return keys
+
+
+def publish_prices(store: TableStore, keys: DataFrame) -> None:
+    """Set the prices of ``keys`` anew: the last requested run's row, else the base row, else none."""
+    if keys.isEmpty():
+        return
+    held = store.read("clean_runs", spark_schema(CLEAN_RUNS), store.partitions_of(keys, BY_TICKER))
+    winners = ingest.latest_run_rows(held.join(keys, KEY, "left_semi"))
+    base = store.read("base_prices", PRICES, store.partitions_of(keys, year_partition)).join(keys, KEY, "left_semi")
+    store.replace_where("prices", checkpointed(ingest.replace_by_key(base, winners)), PRICES, keys, KEY, year_partition)
 
 
 def ingest_runs(store: TableStore, runs: DataFrame, bars: DataFrame, chunks: int = 4,
                 stop_after: int | None = None) -> DataFrame:
-    """Clean every valid run not applied yet and merge it into the stored prices, in run order.
+    """Clean every pending run and merge it into the stored prices; returns the touched tickers.
 
-    The whole pending batch is validated before anything is written. Runs are then applied in
-    ``chunks`` contiguous groups of the (requested_at, run_id) order, each in its own commit that
-    also records the last applied run, so a stop between commits loses nothing and doubles nothing.
-    Returns the touched (ticker) rows.
+    The clean rows of all runs are kept, so a run that lands late still loses to one requested after
+    it. If the merged rows break the price constraints, nothing is written and the runs stay pending.
+    Runs are applied in up to ``chunks`` groups by request time. A group is recorded as applied after
+    its prices are written, so a stop at any point loses nothing and a repeated group changes nothing.
     """
-    props = store.properties("prices")
-    clean = ingest._clean_rows(runs, bars)
-    done = props.get("ingest_applied_through")
-    if done is not None:
-        bound = F.struct(F.lit(done[0]).cast("timestamp"), F.lit(done[1]).cast("long"))
-        clean = clean.where(_run_order(clean) > bound)
-    clean = checkpointed(clean)
-    if not ingest.batch_is_valid(ingest.latest_run_rows(clean)):
-        # The merged batch breaks the price constraints: nothing is written, prices stay as stored.
-        return clean.select("ticker").where(F.lit(False))
-    touched = clean.select("ticker").distinct()
-    # Chunk boundaries from an approximate quantile sketch of run request times (bounded size).
-    times = clean.select(F.unix_micros("requested_at").alias("t"))
-    qs = times.agg(F.percentile_approx("t", [i / chunks for i in range(1, chunks)], 1000).alias("q")).first()["q"]
-    edges = sorted(set(qs or []))
+    pending = checkpointed(pending_runs(store, runs, bars))
+    nothing = pending.select(F.lit("").alias("ticker")).where(F.lit(False))
+    if pending.isEmpty():
+        return nothing
+    waiting = bars.join(pending.select("run_id"), "run_id", "left_semi")
+    clean = checkpointed(ingest._clean_rows(runs, waiting))
+    groups = checkpointed(waiting.select("run_id", "ticker").distinct())
+    others = store.read("clean_runs", spark_schema(CLEAN_RUNS)).join(groups, ["run_id", "ticker"], "left_anti")
+    merged = others.join(clean.select(*KEY).distinct(), KEY, "left_semi").unionByName(clean.select(*others.columns))
+    if not ingest.batch_is_valid(ingest.latest_run_rows(merged)):
+        return nothing
+    # Group boundaries from a sketch of run request times (bounded size).
+    asked = F.unix_micros("requested_at")
+    edges = pending.agg(F.percentile_approx(asked, [i / chunks for i in range(1, chunks)], 1000).alias("q")).first()["q"]
     lower = None
-    applied = 0
-    for edge in edges + [None]:
-        part = clean
-        t = F.unix_micros("requested_at")
-        if lower is not None:
-            part = part.where(t > lower)
-        if edge is not None:
-            part = part.where(t <= edge)
-        last = part.agg(F.max(_run_order(part)).alias("m")).first()["m"]
-        lower = edge
-        if last is None:
+    for applied, upper in enumerate([*sorted(set(edges or [])), None], 1):
+        within = (F.lit(True) if lower is None else asked > lower) & (F.lit(True) if upper is None else asked <= upper)
+        part, lower = pending.where(within), upper
+        if part.isEmpty():
             continue
-        new_rows = ingest.latest_run_rows(part)
-        marker = [last["requested_at"].isoformat(sep=" "), int(last["run_id"])]
-        store.upsert("prices", new_rows, PRICES, KEY, year_partition,
-                     {"ingest_applied_through": marker})
-        applied += 1
+        keys = keep_clean_runs(store, clean.join(part.select("run_id"), "run_id", "left_semi"),
+                               groups.join(part.select("run_id"), "run_id", "left_semi"))
+        publish_prices(store, keys)
+        store.upsert("applied_runs", part, spark_schema(APPLIED_RUNS), ["run_id"], lambda df: F.lit("all"))
         if stop_after is not None and applied >= stop_after:
-            raise IngestStopped(f"stopped after {applied} chunk(s)")
-    return touched
+            raise IngestStopped(f"stopped after {applied} group(s)")
+    return groups.select("ticker").distinct()
 
 
 def apply_corrections(store: TableStore, updates: DataFrame) -> DataFrame:
@@ -136,6 +177,20 @@ def write_metrics_reports(store: TableStore, prices: DataFrame, lin: DataFrame,
         models.nested_report(report, name).write.mode("errorifexists").json(folder)
 
 
+def save_models(store: TableStore, frame: DataFrame) -> None:
+    """Fit the linear and logistic models on ``frame`` (``models.model_frame``) and store them."""
+    lin = models.fit_linear_models(models.trainable_from_frame(frame, "regression"))
+    log = models.fit_logistic_models(models.trainable_from_frame(frame, "classification"))
+    store.overwrite("models", lin.unionByName(log), lambda df: F.col("model"))
+
+
+def predict_from_saved(store: TableStore, frame: DataFrame, rows: int = 5) -> DataFrame:
+    """Score each ticker's latest rows with the stored models; missing or malformed ones are an error."""
+    saved = models.validate_models(store.read("models", models.model_struct()))
+    latest = models.latest_from_frame(frame, rows).join(saved.select("ticker").distinct(), "ticker", "left_semi")
+    return models.predict_next_day(latest, saved)
+
+
 def train_and_score(store: TableStore, rows: int = 5) -> DataFrame:
     """Retrain linear and logistic models on stored prices, save them with their metrics reports,
     and score the latest rows with the models read back from the store."""

@@ -111,7 +111,7 @@ def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     """Distinct rows ``id vector`` whose vector is neither null, empty nor zero and has finite components only."""
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != math.inf))
-    return (rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    return (rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
             .where(F.col("id").isNotNull() & F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))).distinct())
 
 
@@ -137,6 +137,7 @@ def nearest(rows: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
     marked = usable.withColumn("hash", F.xxhash64("vector"))
     copies = Window.partitionBy("hash", "vector").orderBy("id")
     # Of equal vectors only the k + 1 smallest ids can be among anyone's nearest.
+    kind = dict(usable.dtypes)["vector"]  # single precision stays so while vectors are moved; scores are in double
     entries = checkpointed(marked.withColumn("nth", F.row_number().over(copies)).where(F.col("nth") <= k + 1)
                            .groupBy("hash", "vector").agg(F.min("id").alias("least"), F.sort_array(F.collect_list("id")).alias("ids")))
     total = entries.count()
@@ -157,10 +158,10 @@ def nearest(rows: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
             leaves = [visited_leaves(forest, q, visits) for q in unit_rows(_matrix(batch.column("vector")))] if len(batch) else []
             yield pa.RecordBatch.from_arrays([batch.column("vector"), pa.array(leaves, pa.list_(pa.int32()))], ["vector", "leaves"])
 
-    filed = (entries.select("vector", "ids").mapInArrow(index, "vector array<double>, ids array<bigint>, leaves array<int>")
+    filed = (entries.select("vector", "ids").mapInArrow(index, f"vector {kind}, ids array<bigint>, leaves array<int>")
              .select("vector", "ids", F.explode("leaves").alias("leaf")))
     asking = usable_vectors(queries, key, vector)
-    asked = (asking.select("vector").distinct().mapInArrow(walk, "vector array<double>, leaves array<int>")
+    asked = (asking.select("vector").distinct().mapInArrow(walk, f"vector {kind}, leaves array<int>")
              .select("vector", F.explode("leaves").alias("leaf")))
     blocks = filed.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))  # as many rows as the forest has leaves
     filed = filed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("vector"), F.col("blocks")).cast("int")).drop("blocks")
@@ -182,7 +183,7 @@ def nearest(rows: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
         return pd.DataFrame({**lists, "score": pd.Series(out["score"], dtype=float)})
 
     found = (asked.groupBy("leaf", "block").cogroup(filed.groupBy("leaf", "block"))
-             .applyInPandas(lambda sought, held: compare(held, sought), "vector array<double>, ids array<bigint>, score double"))
+             .applyInPandas(lambda sought, held: compare(held, sought), f"vector {kind}, ids array<bigint>, score double"))
     by_vector = Window.partitionBy("vector").orderBy(F.desc("score"), "id")
     best = (found.select("vector", "score", F.explode("ids").alias("id")).groupBy("vector", "id").agg(F.max("score").alias("score"))
             .withColumn("nth", F.row_number().over(by_vector)).where(F.col("nth") <= k + 1))

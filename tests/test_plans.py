@@ -3,9 +3,9 @@ partial top-k before the shuffle, and no cross products or row-at-a-time Python
 
 import pytest
 
-from tickline.operators import explore, features
+from tickline.operators import explore, features, ingest
 from tickline.plans import entrypoints
-from tickline.sources.tables import read_prices
+from tickline.sources.tables import read_prices, read_table
 
 PURE = ["feature_table", "lag_features", "clipped_returns", "ema_and_macd", "volume_features", "enriched_prices",
         "top_drawdowns", "windowed_top_drawdowns", "return_histogram", "windowed_return_histogram", "return_qq",
@@ -45,3 +45,9 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     p = plan(explore.windowed_top_drawdowns(read_prices(spark, sf001)))
     assert "WindowGroupLimit" in p and "Partial" in p
+
+
+def test_cleaning_reads_and_shuffles_the_bars_once(spark, sf001):
+    bars = read_table(spark, sf001, "raw_bars")
+    p = plan(ingest.clean_run_bars(read_table(spark, sf001, "ingest_runs"), ingest.normalize_full_feed(bars)))
+    assert p.count("/raw_bars.parquet") == 1

@@ -109,42 +109,35 @@ def clean_run_bars(runs: DataFrame, bars: DataFrame) -> DataFrame:
 def _clean_rows(runs: DataFrame, bars: DataFrame) -> DataFrame:
     """Clean rows of every valid run, carrying the run's requested_at for merge ordering.
 
-    Grid days and bar rows are unioned and combined per (run_id, ticker, date) after one hash
-    partitioning on (run_id, ticker); the forward fill window reuses that partitioning, so the
-    whole cleaning is a single shuffle.
+    The bars are read and shuffled once, by (run_id, ticker). Each business day keeps its best bar,
+    missing prices are filled from earlier days, and every bar then stands for the business days up to the
+    next one, or to the end of the run.
     """
-    rb = _run_bars(runs, bars)
-    midnight = rb.where(is_utc_midnight("ts")).withColumn("date", utc_date("ts"))
-    in_range = midnight.where((F.col("date") >= F.col("start_date")) & (F.col("date") <= F.col("end_date")))
+    day = utc_date("ts")
+    in_range = _run_bars(runs, bars).withColumn("date", day).where(
+        is_utc_midnight("ts") & (F.col("date") >= F.col("start_date")) & (F.col("date") <= F.col("end_date"))
+        & is_business_day("date"))
     best = F.struct("fetched_at", "close", "volume", "open", "high", "low", "adj_close")
-    bar_rows = in_range.select("run_id", "ticker", "date", best.alias("bar"), F.lit(False).alias("grid"),
-                               F.lit(None).cast("timestamp").alias("requested_at"))
-    # Calendar days of (run, ticker) pairs that have at least one bar in the run.
-    present = rb.select("run_id", "ticker", "start_date", "end_date", "requested_at").distinct()
-    days = present.select("run_id", "ticker", "requested_at",
-                          F.explode(F.sequence("start_date", "end_date")).alias("date"))
-    grid = days.where(is_business_day("date")).select(
-        "run_id", "ticker", "date", F.lit(None).cast(bar_rows.schema["bar"].dataType).alias("bar"),
-        F.lit(True).alias("grid"), "requested_at")
-    combined = (bar_rows.unionByName(grid).repartition("run_id", "ticker")
-                .groupBy("run_id", "ticker", "date")
-                .agg(F.max("bar").alias("bar"), F.max("grid").alias("grid"),
-                     F.max("requested_at").alias("requested_at"))
-                .where(F.col("grid")))
+    daily = (in_range.repartition("run_id", "ticker").groupBy("run_id", "ticker", "date")
+             .agg(F.max(best).alias("bar"), F.max("end_date").alias("end_date"), F.max("requested_at").alias("requested_at")))
     b = F.col("bar")
     close, adj = b["close"], b["adj_close"]
     f = F.when(close.isNotNull() & adj.isNotNull() & (close != 0), adj / close).otherwise(F.lit(1.0))
     vol_div = F.when(f == 0, F.lit(1.0)).otherwise(f)
     vol = F.bround(F.greatest(b["volume"] / vol_div, F.lit(0.0)), 0)
-    adjusted = combined.select(
-        "run_id", "ticker", "date", "requested_at",
+    adjusted = daily.select(
+        "run_id", "ticker", "date", "end_date", "requested_at",
         (b["open"] * f).alias("open"), (b["high"] * f).alias("high"), (b["low"] * f).alias("low"),
         adj.alias("close"), adj.alias("adj_close"),
         F.coalesce(vol, F.lit(0.0)).cast("long").alias("volume"))
-    w = running(series_window(["run_id", "ticker"], "date"))
-    filled = adjusted.select("run_id", "ticker", "date", "requested_at",
-                             *[F.last(c, ignorenulls=True).over(w).alias(c) for c in PRICE_NUMBERS],
-                             "volume")
+    series = series_window(["run_id", "ticker"], "date")
+    last_day = F.coalesce(F.date_sub(F.lead("date").over(series), 1), F.col("end_date"))
+    priced = adjusted.select("run_id", "ticker", "requested_at", F.col("date").alias("_bar_date"), last_day.alias("_last_day"),
+                             *[F.last(c, ignorenulls=True).over(running(series)).alias(c) for c in PRICE_NUMBERS],
+                             F.col("volume").alias("_volume"))
+    filled = (priced.withColumn("date", F.explode(F.sequence("_bar_date", "_last_day")))
+              .where((F.col("date") == F.col("_bar_date")) | is_business_day("date"))
+              .withColumn("volume", F.when(F.col("date") == F.col("_bar_date"), F.col("_volume")).otherwise(F.lit(0).cast("long"))))
     cond = F.lit(True)
     for c in PRICE_NUMBERS:
         cond = cond & F.col(c).isNotNull()

@@ -1,5 +1,8 @@
+import os
+
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import price_rows, prices_df
@@ -7,6 +10,8 @@ from tickline.operators import datasets as ds
 from tickline.operators import models as mo
 from tickline.operators.mlp import MLP
 from tickline.operators.trees import BoostedTrees
+from tickline.plans import jobs
+from tickline.plans.store import TableStore
 from tickline.sources.schemas import MODEL_INPUTS
 
 
@@ -128,3 +133,54 @@ def test_predictions_use_saved_models_and_null_inputs_give_null(spark):
     models = mo.fit_linear_models(ds.trainable_rows(p, "regression"))
     nulls = mo.predict_next_day(latest, models).toPandas()
     assert nulls["predicted_next_close"].isna().all() and nulls["predicted_up"].isna().all()
+
+
+def test_backtest_equals_direct_fits_and_never_looks_ahead(spark):
+    p = _prices(spark, n=260, tickers=("AAA",))
+    found = mo.walk_forward_backtest(p).toPandas().sort_values("date")
+    last = found[found["quarter_start"] == found["quarter_start"].max()]
+    rows = ds.unclipped_model_frame(p).dropna().toPandas().sort_values("date")
+    past = rows[rows["date"] < last["quarter_start"].iloc[0]]
+    X = np.column_stack([np.ones(len(past)), past[MODEL_INPUTS]])
+    beta = np.linalg.lstsq(X / X.std(axis=0).clip(1), past[mo.REG_TARGET], rcond=None)[0] / X.std(axis=0).clip(1)
+    now = rows[rows["date"].isin(last["date"])]
+    assert len(past) == last["train_rows"].iloc[0] >= 60
+    assert np.allclose(last["predicted"], np.column_stack([np.ones(len(now)), now[MODEL_INPUTS]]) @ beta)
+    day = found["date"].iloc[len(found) // 2]
+    changed = p.withColumn("close", F.when(F.col("date") > F.lit(day), F.col("close") * 3).otherwise(F.col("close")))
+    again = mo.walk_forward_backtest(changed).toPandas().sort_values("date")
+    before = found["date"] <= day
+    assert found[before]["predicted"].tolist() == again[before.to_numpy()]["predicted"].tolist()
+
+
+def test_models_from_stored_features_keep_the_stored_values(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    p = _prices(spark, n=50, tickers=("AAA", "BBB"))
+    stored = p.select("ticker", "date", (F.col("close") * 2).alias("twice"), F.col("volume").alias("traded"))
+    found = jobs.train_from_stored_features(store, stored, p, ["twice", "traded"], test_share=0.3, tickers=["AAA"])
+    assert found.groupBy("ticker", "split").count().orderBy("split").collect() == [("AAA", "test", 15), ("AAA", "train", 34)]
+    other = jobs.train_from_stored_features(store, stored, p, ["traded", "twice"], test_share=0.3, tickers=["AAA"])
+    assert sorted(found.collect()) == sorted(other.collect())
+    saved = store.read("models", mo.model_struct()).collect()
+    assert [(m.ticker, m.features) for m in saved] == [("AAA", ["traded", "twice"])]
+    assert os.listdir(tmp_path / "metrics_reports" / "linear_regression")
+    with pytest.raises(ValueError):
+        jobs.train_from_stored_features(store, stored, p, ["absent"])
+
+
+def test_every_kind_is_saved_reported_and_ranked(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(mo, "TREES", 20)
+    store = TableStore(spark, str(tmp_path))
+    p = _prices(spark, n=80, tickers=("AAA",))
+    found = jobs.compare_models(store, p).toPandas()
+    assert set(found["model"]) == set(mo.TASKS)
+    for task, column in (("regression", "rmse"), ("classification", "accuracy")):
+        own = found[found["task"] == task].sort_values("rank")
+        assert own["rank"].tolist() == list(range(1, len(own) + 1))
+        assert own[column].tolist() == sorted(own[column], reverse=column == "accuracy")
+    want = mo.linear_regression_report(p).where("split = 'test'").first()
+    got = found[found["model"] == "linear_regression"].iloc[0]
+    assert np.isclose(got["rmse"], want["rmse"]) and got["test_rows"] == want["size"]
+    assert {r.model for r in store.read("models", mo.model_struct()).collect()} == set(mo.TASKS)
+    networks = spark.read.json(str(tmp_path / "metrics_reports" / "mlp_regressor" / "*")).first()
+    assert len(networks["history"]["loss"]) > 0

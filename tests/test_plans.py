@@ -14,7 +14,8 @@ PURE = ["feature_table", "lag_features", "clipped_returns", "ema_and_macd", "vol
         "unaligned_raw_bars", "latest_raw_delivery", "price_batch_validation", "quarantined_updates",
         "upsert_prices", "backfill_legacy_prices", "evolve_feature_schema", "next_close_target",
         "regression_training_set", "trainable_tickers", "standardized_inputs", "target_stats",
-        "latest_features", "trailing_windows", "ingest_run_coverage", "approx_winsor_bounds"]
+        "latest_features", "trailing_windows", "ingest_run_coverage", "approx_winsor_bounds",
+        "ticker_scorecard", "readjust_price_history", "plan_ingest_requests", "walk_forward_backtest"]
 
 
 def plan(df) -> str:

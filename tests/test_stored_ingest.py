@@ -108,7 +108,8 @@ def test_predictions_need_sound_stored_models(spark, sf001, store):
     frame = models.model_frame(read_prices(spark, sf001))
     with pytest.raises(FileNotFoundError):
         jobs.predict_from_saved(store, frame)
-    jobs.save_models(store, frame)
+    for kind in ("linear_regression", "logistic_regression"):
+        jobs.train_and_save(store, frame, kind)
     assert _rows(jobs.predict_from_saved(store, frame)) == _rows(models.score_latest(read_prices(spark, sf001)))
     broken = store.read("models", models.model_struct()).withColumn("coef", models.F.slice("coef", 1, 2))
     store.overwrite("models", broken, lambda df: models.F.col("model"))

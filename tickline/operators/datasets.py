@@ -7,14 +7,16 @@ per-ticker partitioning as the features, so building a training set costs one sh
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.columns import finite_or_null, running, series_window
+from tickline.functions.columns import finite_or_null, rolling, running, series_window
 from tickline.operators.features import window_features
 from tickline.sources.schemas import MODEL_INPUTS
 
-TEST_SHARE_NUM, TEST_SHARE_DEN = 4, 5  # train share 0.8 as an exact fraction
+TEST_SHARE = 0.2
 
 
 def _w():
@@ -45,11 +47,25 @@ def model_frame(prices: DataFrame) -> DataFrame:
                      _direction(F.col("close"), nxt).alias("target_direction_next_day"))
 
 
-def _split(df: DataFrame) -> DataFrame:
-    """Per ticker: the first max(1, min(floor(0.8 n), n - 1)) rows train, the rest test."""
+def unclipped_model_frame(prices: DataFrame) -> DataFrame:
+    """Like ``model_frame``, with inputs that depend on no later row: returns are not clipped at whole-history bounds."""
+    wf = window_features(prices).withColumn("return_1d", F.col("_raw_return_1d"))
+    wf = wf.withColumn("rolling_mean_return_5d", rolling(F.avg, "return_1d", 5, _w()))
+    return wf.select("ticker", "date", "close", *[finite_or_null(F.col(c).cast("double")).alias(c) for c in MODEL_INPUTS],
+                     F.lead("close", 1).over(_w()).alias("target_close_next_day"))
+
+
+def train_size(n: F.Column, test_share: float = TEST_SHARE) -> F.Column:
+    """Of ``n`` rows, max(1, min(floor((1 - test_share) n), n - 1)) train; the share is taken as the exact decimal."""
+    share = 1 - Fraction(str(test_share))
+    return F.greatest(F.lit(1), F.least(F.floor(n * share.numerator / share.denominator).cast("long"), n - 1))
+
+
+def _split(df: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+    """Per ticker, the earlier rows train and the later ones test."""
     n = F.count("*").over(Window.partitionBy("ticker"))
     rn = F.row_number().over(_w())
-    train = F.greatest(F.lit(1), F.least(F.floor(n * TEST_SHARE_NUM / TEST_SHARE_DEN).cast("long"), n - 1))
+    train = train_size(n, test_share)
     return df.withColumn("split", F.when(rn <= train, F.lit("train")).otherwise(F.lit("test")))
 
 
@@ -58,10 +74,10 @@ def training_set(prices: DataFrame, task: str) -> DataFrame:
     return training_from_frame(model_frame(prices), task)
 
 
-def training_from_frame(frame: DataFrame, task: str) -> DataFrame:
+def training_from_frame(frame: DataFrame, task: str, inputs: list[str] = MODEL_INPUTS, test_share: float = TEST_SHARE) -> DataFrame:
     target = "target_close_next_day" if task == "regression" else "target_direction_next_day"
-    kept = frame.select("ticker", "date", *MODEL_INPUTS, target).dropna(subset=MODEL_INPUTS + [target])
-    return _split(kept)
+    kept = frame.select("ticker", "date", *inputs, target).dropna(subset=[*inputs, target])
+    return _split(kept, test_share)
 
 
 def regression_training_set(prices: DataFrame) -> DataFrame:
@@ -93,8 +109,8 @@ def trainable_rows(prices: DataFrame, task: str) -> DataFrame:
     return trainable_from_frame(model_frame(prices), task)
 
 
-def trainable_from_frame(frame: DataFrame, task: str) -> DataFrame:
-    rows = _with_trainability(training_from_frame(frame, task), task)
+def trainable_from_frame(frame: DataFrame, task: str, inputs: list[str] = MODEL_INPUTS, test_share: float = TEST_SHARE) -> DataFrame:
+    rows = _with_trainability(training_from_frame(frame, task, inputs, test_share), task)
     return rows.where(F.col("_reason").isNull()).drop("_train_rows", "_test_rows", "_reason")
 
 
@@ -115,7 +131,7 @@ def trainable_tickers(prices: DataFrame) -> DataFrame:
         kept = inputs_ok & F.col(target).isNotNull()
         n = F.count_if(kept).over(whole)
         pos = F.sum(kept.cast("int")).over(cum)
-        n_train = F.greatest(F.lit(1), F.least(F.floor(n * TEST_SHARE_NUM / TEST_SHARE_DEN).cast("long"), n - 1))
+        n_train = train_size(n)
         flags[f"_{task}_kept"] = kept
         flags[f"_{task}_train"] = kept & (pos <= n_train)
     per_row = frame.withColumns(flags)

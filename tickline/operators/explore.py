@@ -9,6 +9,7 @@ a grouped count against bin edges derived from one global min/max row.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,10 @@ HISTOGRAM_BINS = 50
 
 def price_query(prices: DataFrame, tickers: list[str] | None = None, start=None, end=None) -> DataFrame:
     """Stored prices filtered by optional tickers and inclusive dates, ordered by date, ticker."""
+    return filtered_prices(prices, tickers, start, end).orderBy("date", "ticker")
+
+
+def filtered_prices(prices: DataFrame, tickers: list[str] | None = None, start=None, end=None) -> DataFrame:
     df = prices
     if tickers:
         df = df.where(F.col("ticker").isin(list(tickers)))
@@ -42,7 +47,7 @@ def price_query(prices: DataFrame, tickers: list[str] | None = None, start=None,
         df = df.where(F.col("date") >= F.lit(start).cast("date"))
     if end is not None:
         df = df.where(F.col("date") <= F.lit(end).cast("date"))
-    return df.orderBy("date", "ticker")
+    return df
 
 
 def enriched_prices(prices: DataFrame) -> DataFrame:
@@ -80,6 +85,22 @@ def with_window_labels(df: DataFrame, latest_date_source: DataFrame,
     return df.select(F.explode(F.array_compact(labels)).alias("label"), "*").drop("_latest")
 
 
+def parse_windows(text: str) -> list[tuple[str, int | None]]:
+    """Report windows from comma-separated ``label:days``, after the full history.
+
+    White space around either is ignored. Parts without a colon, a label or a whole number are
+    skipped, a repeated label keeps its last days, and if nothing is left the default windows apply.
+    """
+    found: dict[str, int] = {}
+    for part in text.split(","):
+        label, _, days = part.partition(":")
+        if label.strip() and re.fullmatch(r"[+-]?[0-9]+", days.strip()):
+            found[label.strip()] = int(days)
+    if not found:
+        return REPORT_WINDOWS
+    return [("full", None), *((label, days) for label, days in found.items() if label != "full")]
+
+
 def trailing_windows(prices: DataFrame) -> DataFrame:
     out = with_window_labels(prices.select("ticker", "date", "close", "volume"), prices)
     return out.select("label", "ticker", "date", "close", "volume")
@@ -100,9 +121,24 @@ def top_drawdowns(prices: DataFrame, n: int = 5) -> DataFrame:
     return _top_drawdowns(enriched_prices(prices), n, by_label=False)
 
 
-def labeled_enriched(prices: DataFrame) -> DataFrame:
+def labeled_enriched(prices: DataFrame, windows: list[tuple[str, int | None]] = REPORT_WINDOWS) -> DataFrame:
     """Enriched prices (computed over all rows first) with one row per window label kept."""
-    return with_window_labels(enriched_prices(prices), prices)
+    return with_window_labels(enriched_prices(prices), prices, windows)
+
+
+def ticker_scorecard(prices: DataFrame, windows: str = "") -> DataFrame:
+    """Return, volatility, worst drawdown and mean volume of every ticker, per report window.
+
+    ``windows`` is read by ``parse_windows``. The values of single days are computed before slicing.
+    """
+    labeled = with_window_labels(enriched_prices(prices), prices, parse_windows(windows))
+    worst = F.min(F.when(F.col("drawdown").isNotNull(), F.struct("drawdown", "date")))
+    found = labeled.groupBy("label", "ticker").agg(
+        F.count("*").alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.min_by("close", "date").alias("_first"), F.max_by("close", "date").alias("_last"),
+        F.stddev_samp("return_1d").alias("volatility"), worst.alias("_worst"), F.avg("volume").alias("mean_volume"))
+    return found.select("label", "ticker", "rows", "first_date", "last_date", (safe_div("_last", "_first") - 1).alias("total_return"),
+                        "volatility", F.col("_worst.drawdown").alias("worst_drawdown"), F.col("_worst.date").alias("worst_date"), "mean_volume")
 
 
 def windowed_top_drawdowns(prices: DataFrame, n: int = 5, labeled: DataFrame | None = None) -> DataFrame:

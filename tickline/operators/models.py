@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickline.operators.datasets import (
-    class_counts, describe, latest_from_frame, model_frame, trainable_from_frame, trainable_rows,
+    TEST_SHARE, class_counts, describe, latest_from_frame, model_frame, trainable_from_frame, trainable_rows, unclipped_model_frame,
 )
 from tickline.operators.mlp import MLP
 from tickline.operators.trees import BoostedTrees
 from tickline.session import checkpointed
 from tickline.sources.schemas import MODEL_INPUTS
 
+TREES = 500
 REG_TARGET, CLS_TARGET = "target_close_next_day", "target_direction_next_day"
 
 MODEL_SCHEMA = (
@@ -49,18 +50,18 @@ def _scaler(X: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(constant, X[0], X.mean(axis=0)), np.where(constant, 1.0, X.std(axis=0))
 
 
-def _train_arrays(pdf: pd.DataFrame, target: str):
+def _train_arrays(pdf: pd.DataFrame, target: str, inputs: list[str] = MODEL_INPUTS):
     pdf = pdf.sort_values("date", kind="stable")
     train = (pdf["split"] == "train").to_numpy()
-    X = pdf[MODEL_INPUTS].to_numpy(dtype="float64")
+    X = pdf[inputs].to_numpy(dtype="float64")
     y = pdf[target].to_numpy(dtype="float64")
     m, s = _scaler(X[train])
     return pdf, train, (X - m) / s, y, m, s
 
 
 def _model_row(model: str, ticker: str, m, s, n_train: int, intercept=None, coef=None,
-               params: bytes | None = None, history: dict | None = None) -> dict:
-    return {"model": model, "ticker": ticker, "features": list(MODEL_INPUTS),
+               params: bytes | None = None, history: dict | None = None, inputs: list[str] = MODEL_INPUTS) -> dict:
+    return {"model": model, "ticker": ticker, "features": list(inputs),
             "mean": [float(x) for x in m], "scale": [float(x) for x in s],
             "intercept": None if intercept is None else float(intercept),
             "coef": None if coef is None else [float(x) for x in coef],
@@ -74,13 +75,16 @@ def _model_frame(rows: list[dict]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=cols)
 
 
-def _fit_linear(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf, train, Z, y, m, s = _train_arrays(pdf, REG_TARGET)
-    Zt, yt = Z[train], y[train]
-    zc, yc = Zt - Zt.mean(axis=0), yt - yt.mean()
-    beta = np.linalg.lstsq(zc, yc, rcond=None)[0]  # minimum-norm when not unique
-    b = yt.mean() - Zt.mean(axis=0) @ beta
-    return _model_frame([_model_row("linear_regression", pdf["ticker"].iloc[0], m, s, train.sum(), b, beta)])
+def _least_squares(Z: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
+    """Intercept and coefficients; of several equally good solutions the one with the smallest coefficients."""
+    beta = np.linalg.lstsq(Z - Z.mean(axis=0), y - y.mean(), rcond=None)[0]
+    return y.mean() - Z.mean(axis=0) @ beta, beta
+
+
+def _fit_linear(pdf: pd.DataFrame, inputs: list[str]) -> pd.DataFrame:
+    pdf, train, Z, y, m, s = _train_arrays(pdf, REG_TARGET, inputs)
+    b, beta = _least_squares(Z[train], y[train])
+    return _model_frame([_model_row("linear_regression", pdf["ticker"].iloc[0], m, s, train.sum(), b, beta, inputs=inputs)])
 
 
 NEWTON_ITERATIONS = 100
@@ -124,20 +128,18 @@ def _fit_logistic(pdf: pd.DataFrame) -> pd.DataFrame:
 def by_ticker(rows: DataFrame):
     """Spread training rows over the configured number of tasks, grouped per ticker.
 
-    Fitting is compute-bound, not size-bound, so adaptive execution must not coalesce many
-    small tickers into one Python task. Rows get a hash bucket of their ticker and an explicit
-    repartition on it (a shuffle adaptive execution keeps at the requested count); grouping by
-    (ticker, bucket) reuses that partitioning, and each group is still exactly one ticker.
+    Fitting is compute-bound, not size-bound, so adaptive execution must not coalesce many small
+    tickers into one Python task. It keeps an explicit repartition at the requested count, and
+    the grouping reuses that partitioning.
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64("ticker"), F.lit(n)))
-    return bucketed.repartition(n, "_bucket").groupBy("ticker", "_bucket")
+    return rows.repartition(n, "ticker").groupBy("ticker")
 
 
-def fit_linear_models(rows: DataFrame) -> DataFrame:
+def fit_linear_models(rows: DataFrame, inputs: list[str] = MODEL_INPUTS) -> DataFrame:
     """One least-squares model per ticker (scaler fitted on its train rows)."""
-    return by_ticker(rows.select("ticker", "date", "split", *MODEL_INPUTS, REG_TARGET)).applyInPandas(
-        _fit_linear, MODEL_SCHEMA)
+    return by_ticker(rows.select("ticker", "date", "split", *inputs, REG_TARGET)).applyInPandas(
+        lambda pdf: _fit_linear(pdf, inputs), MODEL_SCHEMA)
 
 
 def fit_logistic_models(rows: DataFrame) -> DataFrame:
@@ -146,22 +148,22 @@ def fit_logistic_models(rows: DataFrame) -> DataFrame:
         _fit_logistic, MODEL_SCHEMA)
 
 
-def linear_score(models: DataFrame) -> F.Column:
-    """intercept + sum(coef_i * (x_i - mean_i) / scale_i), over the model's own feature list."""
+def linear_score(inputs: list[str] = MODEL_INPUTS) -> F.Column:
+    """intercept + sum(coef_i * (x_i - mean_i) / scale_i), with the inputs in the model's own order."""
     z = F.col("intercept")
-    for i, c in enumerate(MODEL_INPUTS):
+    for i, c in enumerate(inputs):
         z = z + F.col("coef")[i] * (F.col(c) - F.col("mean")[i]) / F.col("scale")[i]
     return z
 
 
-def score_rows(rows: DataFrame, models: DataFrame, kind: str) -> DataFrame:
+def score_rows(rows: DataFrame, models: DataFrame, kind: str, inputs: list[str] = MODEL_INPUTS) -> DataFrame:
     """Join rows to their ticker's model and add ``score`` (prediction or probability).
 
     The model table has one row per ticker; adaptive execution broadcasts it when its measured
     size is small and falls back to a shuffle join otherwise.
     """
     m = models.select("ticker", "mean", "scale", "intercept", "coef")
-    z = linear_score(m)
+    z = linear_score(inputs)
     score = z if kind == "linear" else 1.0 / (1.0 + F.exp(-z))
     return rows.join(m, "ticker").withColumn("score", score).drop("mean", "scale", "intercept", "coef")
 
@@ -199,6 +201,9 @@ def regression_report(preds: DataFrame) -> DataFrame:
                       "max", "median")
 
 
+HISTORY_SCHEMA = "struct<loss:array<double>,metric:array<double>,val_loss:array<double>,val_metric:array<double>>"
+
+
 def nested_report(report: DataFrame, model: str) -> DataFrame:
     """One record per ticker: {model, ticker, splits: {split: {size, metrics..., statistics...}}}."""
     metrics = [c for c in report.columns if c not in ("ticker", "split")]
@@ -331,7 +336,7 @@ def _train_grouped(rows: DataFrame, target: str, fn) -> DataFrame:
         fn, TRAINED_SCHEMA)
 
 
-def boosted_trees_trained(prices: DataFrame, n_trees: int = 500, tickers: list[str] | None = None) -> DataFrame:
+def boosted_trees_trained(prices: DataFrame, n_trees: int = TREES, tickers: list[str] | None = None) -> DataFrame:
     rows = trainable_rows(prices, "regression")
     if tickers:
         rows = rows.where(F.col("ticker").isin(list(tickers)))
@@ -354,16 +359,19 @@ def models_of(trained: DataFrame) -> DataFrame:
     return trained.where(F.col("kind") == "model").select("model_row.*")
 
 
-def train_boosted_trees(prices: DataFrame, n_trees: int = 500) -> DataFrame:
+def train_boosted_trees(prices: DataFrame, n_trees: int = TREES) -> DataFrame:
     return predictions_of(boosted_trees_trained(prices, n_trees))
 
 
-def boosted_trees_report(prices: DataFrame, n_trees: int = 500) -> DataFrame:
+def boosted_trees_report(prices: DataFrame, n_trees: int = TREES) -> DataFrame:
     return regression_report(train_boosted_trees(prices, n_trees))
 
 
 def train_mlp_classifier(prices: DataFrame) -> DataFrame:
-    p = predictions_of(mlp_trained(prices, "classification"))
+    return _network_classes(predictions_of(mlp_trained(prices, "classification")))
+
+
+def _network_classes(p: DataFrame) -> DataFrame:
     return p.select("ticker", "date", "split", F.col("actual").cast("int").alias("label"),
                     F.col("predicted").alias("probability"),
                     (F.col("predicted") >= 0.5).cast("int").alias("predicted"))
@@ -381,9 +389,6 @@ def mlp_regressor_report(prices: DataFrame, tickers: list[str] | None = None) ->
     return regression_report(train_mlp_regressor(prices, tickers))
 
 
-HISTORY_SCHEMA = "struct<loss:array<double>,metric:array<double>,val_loss:array<double>,val_metric:array<double>>"
-
-
 def history_rows(models: DataFrame) -> DataFrame:
     """One row per (model, ticker, epoch) from the per-epoch arrays kept in the model table."""
     h = models.where(F.col("history").isNotNull()).select(
@@ -402,14 +407,84 @@ def training_history(prices: DataFrame) -> DataFrame:
     return history_rows(cls.unionByName(reg))
 
 
-def model_table(prices: DataFrame, n_trees: int = 500) -> DataFrame:
-    """Every model kind's per-ticker model with its scaler and feature list, in one table."""
-    lin = fit_linear_models(trainable_rows(prices, "regression"))
-    log = fit_logistic_models(trainable_rows(prices, "classification"))
-    trees = models_of(boosted_trees_trained(prices, n_trees))
-    cls = models_of(mlp_trained(prices, "classification"))
-    reg = models_of(mlp_trained(prices, "regression"))
-    return lin.unionByName(log).unionByName(trees).unionByName(cls).unionByName(reg)
+# Every kind of model and the task that it is trained for.
+TASKS = {"linear_regression": "regression", "boosted_trees": "regression", "mlp_regressor": "regression",
+         "logistic_regression": "classification", "mlp_classifier": "classification"}
+
+
+def train(frame: DataFrame, kind: str, inputs: list[str] = MODEL_INPUTS, test_share: float = TEST_SHARE,
+          tickers: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fit one ``kind`` of model for every trainable ticker: its model rows, and its predictions of both splits.
+
+    ``frame`` has ``ticker date``, the inputs and the task's target. Linear models take any inputs, the others
+    those of ``model_frame``. Both results are materialised, so nothing is fitted twice.
+    """
+    if tickers:
+        frame = frame.where(F.col("ticker").isin(list(tickers)))
+    if inputs != MODEL_INPUTS and kind != "linear_regression":
+        raise ValueError(f"{kind} takes the inputs {MODEL_INPUTS}")
+    rows = checkpointed(trainable_from_frame(frame, TASKS[kind], inputs, test_share))
+    if kind == "linear_regression":
+        fitted = checkpointed(fit_linear_models(rows, inputs))
+        scored = score_rows(rows, fitted, "linear", inputs)
+        return fitted, checkpointed(scored.select("ticker", "date", "split", F.col(REG_TARGET).alias("actual"), F.col("score").alias("predicted")))
+    if kind == "logistic_regression":
+        fitted = checkpointed(fit_logistic_models(rows))
+        return fitted, checkpointed(_classified(score_rows(rows, fitted, "logistic"), False))
+    target = CLS_TARGET if TASKS[kind] == "classification" else REG_TARGET
+    fit = (lambda pdf: _fit_trees(pdf, TREES)) if kind == "boosted_trees" else (lambda pdf: _fit_network(pdf, TASKS[kind]))
+    trained = checkpointed(_train_grouped(rows, target, fit))
+    predicted = predictions_of(trained)
+    return models_of(trained), _network_classes(predicted) if kind == "mlp_classifier" else predicted
+
+
+def report_of(kind: str, predictions: DataFrame) -> DataFrame:
+    """The metrics of a kind's predictions per ticker and split."""
+    return regression_report(predictions) if TASKS[kind] == "regression" else classification_report(predictions)
+
+
+def rank_models(reports: dict[str, DataFrame]) -> DataFrame:
+    """All kinds' test results per ticker, ranked within each task: lowest rmse, or highest accuracy, first."""
+    metrics = {"regression": ["rmse", "mae", "r2"], "classification": ["accuracy", "f1", "roc_auc"]}
+    rows = None
+    for kind, report in reports.items():
+        def on(split: str, name: str) -> F.Column:
+            return F.max(F.when(F.col("split") == split, F.col(name)))
+        own = report.groupBy("ticker").agg(
+            F.lit(TASKS[kind]).alias("task"), F.lit(kind).alias("model"), on("train", "size").alias("train_rows"), on("test", "size").alias("test_rows"),
+            *[(on("test", name) if task == TASKS[kind] else F.lit(None).cast("double")).alias(name) for task in metrics for name in metrics[task]])
+        rows = own if rows is None else rows.unionByName(own)
+    best_first = Window.partitionBy("ticker", "task").orderBy(F.coalesce("rmse", -F.col("accuracy")), "model")
+    return rows.withColumn("rank", F.row_number().over(best_first))
+
+
+def _backtest_ticker(pdf: pd.DataFrame, min_train_rows: int) -> pd.DataFrame:
+    pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
+    X, y = pdf[MODEL_INPUTS].to_numpy(dtype="float64"), pdf[REG_TARGET].to_numpy(dtype="float64")
+    starts = np.flatnonzero(pdf["quarter_start"] != pdf["quarter_start"].shift())
+    pdf["train_rows"], pdf["predicted"] = 0, np.nan
+    for start, end in zip(starts, [*starts[1:], len(pdf)]):
+        if start >= max(min_train_rows, 1):
+            m, s = _scaler(X[:start])
+            b, beta = _least_squares((X[:start] - m) / s, y[:start])
+            pdf.loc[start:end - 1, "train_rows"] = start
+            pdf.loc[start:end - 1, "predicted"] = b + (X[start:end] - m) / s @ beta
+    return pdf[pdf["train_rows"] > 0].rename(columns={REG_TARGET: "actual"})[
+        ["ticker", "date", "quarter_start", "train_rows", "close", "actual", "predicted"]]
+
+
+def walk_forward_backtest(prices: DataFrame, min_train_rows: int = 60) -> DataFrame:
+    """Predictions of the linear next-close model as it would have been at the time.
+
+    For every calendar quarter the model is fitted anew on the ticker's rows before it. The inputs are free of
+    look-ahead, so later prices never change a prediction. Quarters with fewer than ``min_train_rows`` earlier
+    rows are left out. A ticker's history is bounded by the stored date span, so it fits a task.
+    """
+    rows = unclipped_model_frame(prices).dropna(subset=[*MODEL_INPUTS, REG_TARGET])
+    rows = rows.withColumn("quarter_start", F.trunc("date", "quarter"))
+    return by_ticker(rows).applyInPandas(
+        lambda pdf: _backtest_ticker(pdf, min_train_rows),
+        "ticker string, date date, quarter_start date, train_rows long, close double, actual double, predicted double")
 
 
 def validate_models(models: DataFrame) -> DataFrame:
@@ -439,7 +514,7 @@ def predict_next_day(latest: DataFrame, models: DataFrame) -> DataFrame:
     def scored(m: DataFrame, name: str, transform) -> DataFrame:
         mm = m.select("ticker", "mean", "scale", "intercept", "coef")
         return (latest.join(mm, "ticker")
-                .select("ticker", "date", F.when(~nulls, transform(linear_score(mm))).alias(name)))
+                .select("ticker", "date", F.when(~nulls, transform(linear_score())).alias(name)))
 
     p_lin = scored(lin, "predicted_next_close", lambda z: z)
     p_log = scored(log, "predicted_up_probability", lambda z: 1.0 / (1.0 + F.exp(-z)))

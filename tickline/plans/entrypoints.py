@@ -1,14 +1,17 @@
 """One function per named query: read the inputs from a data folder, run the operators.
 
-Every function takes ``(spark, root)`` where ``root`` holds the tables as ``<name>.parquet``,
-and returns a lazy DataFrame over the whole tables.
+Every function takes ``(spark, root)`` where ``root`` holds the tables as ``<name>.parquet``, and returns
+a DataFrame over the whole tables. Those that produce a table, models or reports write them into a fresh
+store in the shared checkpoint folder, and what they return is read back from there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickline.operators import corrections, datasets, explore, features, ingest, migrations, models, quality
+from tickline.operators import corrections, datasets, explore, features, history, ingest, migrations, models, quality
+from tickline.plans import jobs
+from tickline.session import checkpointed
 from tickline.sources.tables import read_prices, read_table
 
 
@@ -16,13 +19,22 @@ def _prices(spark: SparkSession, root: str) -> DataFrame:
     return read_prices(spark, root)
 
 
+def _written(spark: SparkSession, name: str, rows: DataFrame, part=jobs.year_partition) -> DataFrame:
+    return jobs.stored(jobs.scratch_store(spark, name), name, rows, part)
+
+
+def _trained(spark: SparkSession, root: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Predictions and metrics report of one kind of model, which are saved with the models."""
+    return jobs.train_and_save(jobs.scratch_store(spark, kind), checkpointed(models.model_frame(_prices(spark, root))), kind)
+
+
 def _runs_and_bars(spark: SparkSession, root: str):
     return read_table(spark, root, "ingest_runs"), ingest.read_landed_bars(spark, root)
 
 
 # ---- features ----
 def feature_table(spark, root):
-    return features.feature_table(_prices(spark, root))
+    return _written(spark, "features", features.feature_table(_prices(spark, root)), jobs.BY_TICKER)
 
 
 def lag_features(spark, root):
@@ -159,7 +171,7 @@ def latest_raw_delivery(spark, root):
 
 def ingest_prices(spark, root):
     runs, bars = _runs_and_bars(spark, root)
-    return ingest.ingest_prices(runs, bars, _prices(spark, root))
+    return _written(spark, "prices", ingest.ingest_prices(runs, bars, _prices(spark, root)))
 
 
 # ---- corrections and migrations ----
@@ -168,15 +180,21 @@ def price_batch_validation(spark, root):
 
 
 def quarantined_updates(spark, root):
-    return corrections.quarantined_updates(read_table(spark, root, "price_updates"))
+    rows = corrections.quarantined_updates(read_table(spark, root, "price_updates"))
+    return _written(spark, "quarantined_updates", rows)
 
 
 def upsert_prices(spark, root):
-    return corrections.upsert_prices(_prices(spark, root), read_table(spark, root, "price_updates"))
+    store = jobs.scratch_store(spark, "upsert-prices")
+    jobs.seed_prices(store, _prices(spark, root))
+    jobs.apply_corrections(store, read_table(spark, root, "price_updates"))
+    return store.read("prices", jobs.PRICES)
 
 
 def backfill_legacy_prices(spark, root):
-    return migrations.backfill_legacy_prices(read_table(spark, root, "legacy_prices"))
+    store, legacy = jobs.scratch_store(spark, "backfill"), read_table(spark, root, "legacy_prices")
+    jobs.stored(store, "legacy_quarantine", migrations.quarantined_legacy_prices(legacy))
+    return jobs.stored(store, "prices", migrations.backfill_legacy_prices(legacy), jobs.year_partition)
 
 
 def evolve_feature_schema(spark, root):
@@ -218,19 +236,19 @@ def class_distribution(spark, root):
 
 # ---- models ----
 def train_linear_regression(spark, root):
-    return models.train_linear_regression(_prices(spark, root))
+    return _trained(spark, root, "linear_regression")[0]
 
 
 def linear_regression_report(spark, root):
-    return models.linear_regression_report(_prices(spark, root))
+    return _trained(spark, root, "linear_regression")[1]
 
 
 def train_logistic_regression(spark, root):
-    return models.train_logistic_regression(_prices(spark, root))
+    return _trained(spark, root, "logistic_regression")[0]
 
 
 def logistic_regression_report(spark, root):
-    return models.logistic_regression_report(_prices(spark, root))
+    return _trained(spark, root, "logistic_regression")[1]
 
 
 def roc_curve(spark, root):
@@ -242,27 +260,27 @@ def confusion_matrix(spark, root):
 
 
 def train_boosted_trees(spark, root):
-    return models.train_boosted_trees(_prices(spark, root))
+    return _trained(spark, root, "boosted_trees")[0]
 
 
 def boosted_trees_report(spark, root):
-    return models.boosted_trees_report(_prices(spark, root))
+    return _trained(spark, root, "boosted_trees")[1]
 
 
 def train_mlp_classifier(spark, root):
-    return models.train_mlp_classifier(_prices(spark, root))
+    return _trained(spark, root, "mlp_classifier")[0]
 
 
 def mlp_classifier_report(spark, root):
-    return models.mlp_classifier_report(_prices(spark, root))
+    return _trained(spark, root, "mlp_classifier")[1]
 
 
 def train_mlp_regressor(spark, root):
-    return models.train_mlp_regressor(_prices(spark, root))
+    return _trained(spark, root, "mlp_regressor")[0]
 
 
 def mlp_regressor_report(spark, root):
-    return models.mlp_regressor_report(_prices(spark, root))
+    return _trained(spark, root, "mlp_regressor")[1]
 
 
 def training_history(spark, root):
@@ -270,49 +288,73 @@ def training_history(spark, root):
 
 
 def model_table(spark, root):
-    return models.model_table(_prices(spark, root))
+    store = jobs.scratch_store(spark, "models")
+    jobs.compare_models(store, _prices(spark, root))
+    return store.read("models", models.model_struct())
+
+
+def compare_models(spark, root):
+    return jobs.compare_models(jobs.scratch_store(spark, "compare-models"), _prices(spark, root))
+
+
+def train_from_stored_features(spark, root):
+    stored = migrations.evolve_feature_schema(read_table(spark, root, "features_v1"))
+    inputs = ["close_lag_1", "close_lag_3", "close_lag_5", "volume_lag_1", "volume_lag_3"]
+    return jobs.train_from_stored_features(jobs.scratch_store(spark, "stored-features"), stored, _prices(spark, root), inputs)
+
+
+def walk_forward_backtest(spark, root):
+    return models.walk_forward_backtest(_prices(spark, root))
 
 
 def predict_next_day(spark, root):
-    from tickline.plans import jobs
     store = jobs.scratch_store(spark, "predict-next-day")
-    frame = jobs.checkpointed(models.model_frame(_prices(spark, root)))
-    jobs.save_models(store, frame)
+    frame = checkpointed(models.model_frame(_prices(spark, root)))
+    for kind in ("linear_regression", "logistic_regression"):
+        jobs.train_and_save(store, frame, kind)
     return jobs.predict_from_saved(store, frame)
 
 
 # ---- whole jobs, each writing into a fresh store in the shared checkpoint folder ----
 def default_run(spark, root):
-    from tickline.plans import jobs
     return jobs.default_run(spark, root, jobs.scratch_store(spark, "default-run"))
 
 
 def daily_refresh(spark, root):
-    from tickline.plans import jobs
     return jobs.daily_refresh(spark, root, jobs.scratch_store(spark, "daily-refresh"))
 
 
 def resume_interrupted_ingest(spark, root):
-    from tickline.plans import jobs
     return jobs.resume_interrupted_ingest(spark, root, jobs.scratch_store(spark, "resume-ingest"))
 
 
 def refresh_features_after_upsert(spark, root):
-    from tickline.plans import jobs
-    return jobs.refresh_features_after_upsert(spark, root)
+    return jobs.refresh_features_after_upsert(jobs.scratch_store(spark, "refresh-features"), _prices(spark, root),
+                                              read_table(spark, root, "price_updates"))
 
 
 def windowed_reports(spark, root):
-    from tickline.plans import jobs
-    return jobs.windowed_reports(_prices(spark, root))
+    return jobs.windowed_reports(jobs.scratch_store(spark, "reports"), _prices(spark, root))
 
 
 def explore_prices(spark, root):
-    from tickline.plans import jobs
     return jobs.explore_prices(jobs.scratch_store(spark, "explore"), _prices(spark, root))
 
 
 # ---- further reports of the same pipeline ----
+def ticker_scorecard(spark, root):
+    return explore.ticker_scorecard(_prices(spark, root))
+
+
+def readjust_price_history(spark, root):
+    return _written(spark, "price_history", history.readjust_price_history(read_table(spark, root, "raw_bars")))
+
+
+def plan_ingest_requests(spark, root):
+    runs, bars = _runs_and_bars(spark, root)
+    return history.plan_ingest_requests(ingest.ingest_prices(runs, bars, _prices(spark, root)))
+
+
 def legacy_price_quarantine(spark, root):
     return migrations.quarantined_legacy_prices(read_table(spark, root, "legacy_prices"))
 

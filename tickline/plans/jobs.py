@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickline.operators import corrections, explore, features, ingest, migrations, models, quality
-from tickline.operators.datasets import latest_features, trainable_rows
+from tickline.operators.datasets import next_close_target
 from tickline.plans.store import TableStore, ticker_bucket, year_partition
 from tickline.session import checkpoint_dir, checkpointed
 from tickline.sources.schemas import FEATURES, PRICES
@@ -45,6 +46,12 @@ def scratch_store(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, posixpath.join(base, f"{name}-{uuid.uuid4().hex}"))
 
 
+def stored(store: TableStore, table: str, rows: DataFrame, part: Callable[[DataFrame], Column] = lambda df: F.lit("all")) -> DataFrame:
+    """Write ``rows`` as the whole of a table and read it back."""
+    store.overwrite(table, rows, part)
+    return store.read(table, rows.schema)
+
+
 def start_prices(store: TableStore, prices: DataFrame) -> None:
     """Make ``prices`` the base that runs are merged into, and forget what was ingested before."""
     spark, base = prices.sparkSession, prices.select(*PRICES.names)
@@ -163,25 +170,50 @@ def refresh_features(store: TableStore, tickers: DataFrame | None = None) -> Dat
     return feats
 
 
-def write_metrics_reports(store: TableStore, prices: DataFrame, lin: DataFrame, log: DataFrame) -> None:
-    """Per-ticker nested metrics reports of the linear and logistic models, as JSON records."""
-    reg_rows = checkpointed(trainable_rows(prices, "regression"))
-    cls_rows = checkpointed(trainable_rows(prices, "classification"))
-    lin_preds = models.score_rows(reg_rows, lin, "linear").select(
-        "ticker", "date", "split", F.col(models.REG_TARGET).alias("actual"), F.col("score").alias("predicted"))
-    log_preds = models._classified(models.score_rows(cls_rows, log, "logistic"), False)
-    run = uuid.uuid4().hex
-    for name, report in (("linear_regression", models.regression_report(lin_preds)),
-                         ("logistic_regression", models.classification_report(log_preds))):
-        folder = posixpath.join(store.root, "metrics_reports", name, run)
-        models.nested_report(report, name).write.mode("errorifexists").json(folder)
+def write_metrics_report(store: TableStore, kind: str, report: DataFrame, fitted: DataFrame) -> None:
+    """One JSON record per ticker with the metrics of each split, and the history of epochs where there is one."""
+    history = fitted.where("history IS NOT NULL").select("ticker", F.from_json("history", models.HISTORY_SCHEMA).alias("history"))
+    records = models.nested_report(report, kind).join(history, "ticker", "left")
+    records.write.mode("errorifexists").json(posixpath.join(store.root, "metrics_reports", kind, uuid.uuid4().hex))
+
+
+def save_models(store: TableStore, kind: str, fitted: DataFrame) -> None:
+    """Replace the stored models of one kind."""
+    scope = fitted.sparkSession.createDataFrame([(kind,)], "model string")
+    store.replace_where("models", fitted, models.model_struct(), scope, ["model"], lambda df: F.col("model"))
+
 
+def train_and_save(store: TableStore, frame: DataFrame, kind: str, **choices) -> tuple[DataFrame, DataFrame]:
+    """Fit one kind of model per ticker (``models.train``), save the models with their metrics report.
 
-def save_models(store: TableStore, frame: DataFrame) -> None:
-    """Fit the linear and logistic models on ``frame`` (``models.model_frame``) and store them."""
-    lin = models.fit_linear_models(models.trainable_from_frame(frame, "regression"))
-    log = models.fit_logistic_models(models.trainable_from_frame(frame, "classification"))
-    store.overwrite("models", lin.unionByName(log), lambda df: F.col("model"))
+    Returns the predictions of both splits, and the report.
+    """
+    fitted, predictions = models.train(frame, kind, **choices)
+    save_models(store, kind, fitted)
+    report = checkpointed(models.report_of(kind, predictions))
+    write_metrics_report(store, kind, report, fitted)
+    return predictions, report
+
+
+def compare_models(store: TableStore, prices: DataFrame) -> DataFrame:
+    """Train and save every kind of model for every ticker, and rank them by their test results."""
+    frame = checkpointed(models.model_frame(prices))
+    return models.rank_models({kind: train_and_save(store, frame, kind)[1] for kind in models.TASKS})
+
+
+def train_from_stored_features(store: TableStore, features_table: DataFrame, prices: DataFrame, inputs: list[str],
+                               test_share: float = 0.2, tickers: list[str] | None = None) -> DataFrame:
+    """Linear next-close models on inputs from a stored feature table, which are taken as they are.
+
+    Keys that only one side has, and rows with a missing input or target, take no part. The order of ``inputs``
+    does not matter; a name that the table lacks is an error.
+    """
+    inputs = sorted(set(inputs))
+    if not inputs or (missing := set(inputs) - set(features_table.columns)):
+        raise ValueError(f"no such stored features: {sorted(missing) if inputs else 'none chosen'}")
+    targets = next_close_target(prices).select(*KEY, models.REG_TARGET)
+    frame = features_table.select(*KEY, *[F.col(c).cast("double").alias(c) for c in inputs]).join(targets, KEY)
+    return train_and_save(store, frame, "linear_regression", inputs=inputs, test_share=test_share, tickers=tickers)[0]
 
 
 def predict_from_saved(store: TableStore, frame: DataFrame, rows: int = 5) -> DataFrame:
@@ -194,34 +226,38 @@ def predict_from_saved(store: TableStore, frame: DataFrame, rows: int = 5) -> Da
 def train_and_score(store: TableStore, rows: int = 5) -> DataFrame:
     """Retrain linear and logistic models on stored prices, save them with their metrics reports,
     and score the latest rows with the models read back from the store."""
-    prices = store.read("prices", PRICES)
-    lin = checkpointed(models.fit_linear_models(trainable_rows(prices, "regression")))
-    log = checkpointed(models.fit_logistic_models(trainable_rows(prices, "classification")))
-    store.overwrite("models", lin.unionByName(log), lambda df: F.col("model"))
-    write_metrics_reports(store, prices, lin, log)
-    saved = models.validate_models(store.read("models", models.model_struct()))
-    tickers = saved.select("ticker").distinct()
-    latest = latest_features(prices, rows).join(tickers, "ticker", "left_semi")
-    preds = models.predict_next_day(latest, saved)
+    frame = checkpointed(models.model_frame(store.read("prices", PRICES)))
+    for kind in ("linear_regression", "logistic_regression"):
+        train_and_save(store, frame, kind)
+    preds = checkpointed(predict_from_saved(store, frame, rows))
     store.overwrite("predictions", preds, lambda df: F.lit("all"))
     return preds
 
 
-def write_reports(store: TableStore, prices: DataFrame) -> dict[str, DataFrame]:
-    """Audit, enrich once (persisted while the reports share it) and write every report per window."""
-    reports = windowed_report_tables(prices)
-    for name, df in reports.items():
-        store.overwrite(f"reports/{name}", df, lambda d: F.lit("all"))
-    return reports
-
+def windowed_reports(store: TableStore, prices: DataFrame, windows: str = "", tickers: list[str] | None = None) -> DataFrame:
+    """Write every exploration report per window; returns how many rows each has: ``report label rows``.
 
-def windowed_report_tables(prices: DataFrame) -> dict[str, DataFrame]:
+    ``windows`` names the report windows (``explore.parse_windows``); reports without windows have a null
+    label. Correlations grow with the square of the tickers; ``tickers`` restricts all reports to some.
+    """
+    if tickers:
+        prices = prices.where(F.col("ticker").isin(list(tickers)))
+    counts = None
+    for name, report in windowed_report_tables(prices, explore.parse_windows(windows)).items():
+        written = stored(store, f"reports/{name}", report)
+        label = F.col("label") if "label" in written.columns else F.lit(None).cast("string")
+        own = written.groupBy(label.alias("label")).agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), "label", "rows")
+        counts = own if counts is None else counts.unionByName(own)
+    return counts
+
+
+def windowed_report_tables(prices: DataFrame, windows: list[tuple[str, int | None]] = explore.REPORT_WINDOWS) -> dict[str, DataFrame]:
     """Every exploration report for the full history and each trailing window.
 
     Enrichment runs over all rows before slicing, once: the labelled frame is checkpointed in
     the shared folder and every report reads it.
     """
-    labeled = checkpointed(explore.labeled_enriched(prices))
+    labeled = checkpointed(explore.labeled_enriched(prices, windows))
     return {
         "coverage_audit": quality.coverage_audit(prices),
         "missing_business_days": quality.missing_business_days(prices),
@@ -235,24 +271,10 @@ def windowed_report_tables(prices: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def windowed_reports(prices: DataFrame) -> DataFrame:
-    """Row counts of every report per window label: a compact view of the windowed report set."""
-    parts = []
-    for name, df in windowed_report_tables(prices).items():
-        if "label" in df.columns:
-            parts.append(df.groupBy("label").agg(F.count("*").cast("long").alias("rows"))
-                         .select(F.lit(name).alias("report"), "label", "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def explore_prices(store: TableStore, prices: DataFrame, tickers=None, start=None, end=None) -> DataFrame:
-    """Whole exploration job: filter, audit, enrich, write all reports per window; returns counts."""
-    filtered = explore.price_query(prices, tickers, start, end)
-    write_reports(store, filtered)
-    return windowed_reports(filtered)
+def explore_prices(store: TableStore, prices: DataFrame, tickers: list[str] | None = None, start=None, end=None,
+                   windows: str = "") -> DataFrame:
+    """Whole exploration job: filter prices, write all reports per window, and return their row counts."""
+    return windowed_reports(store, explore.filtered_prices(prices, tickers, start, end), windows)
 
 
 # ---- end-to-end sequences ----
@@ -264,7 +286,7 @@ def default_run(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
     runs, bars = read_table(spark, root, "ingest_runs"), ingest.read_landed_bars(spark, root)
     ingest_runs(store, runs, bars)
     feats = refresh_features(store)
-    write_reports(store, store.read("prices", PRICES))
+    windowed_reports(store, store.read("prices", PRICES))
     return feats
 
 
@@ -290,10 +312,7 @@ def resume_interrupted_ingest(spark: SparkSession, root: str, store: TableStore,
     return store.read("prices", PRICES)
 
 
-def refresh_features_after_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Feature rows of every ticker an accepted correction touched, over the corrected table."""
-    prices = read_table(spark, root, "prices")
-    updates = read_table(spark, root, "price_updates")
-    corrected = corrections.upsert_prices(prices, updates)
-    touched = corrections.touched_tickers(updates)
-    return features.feature_table(corrected.join(touched, "ticker", "left_semi"))
+def refresh_features_after_upsert(store: TableStore, prices: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply the correction log to stored prices and features; returns the new feature rows of every touched ticker."""
+    seed_prices(store, prices)
+    return refresh_features(store, checkpointed(apply_corrections(store, updates)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.llm.decontaminate import drop_contaminated
+from tickline.llm.frames import packed
 from tickline.llm.quality import quality_score, train_quality
 from tickline.llm.secrets import default_forest, redact
 from tickline.llm.simhash import drop_near_duplicates
@@ -39,10 +40,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with credentials in their texts masked and ``n_chars`` set anew where that changed it."""
-    masked = docs.withColumn("_masked", redact(default_forest(spark)))
-    changed = ~F.col("_masked").eqNullSafe(F.col("text"))
-    return (masked.withColumn("n_chars", F.when(changed, F.length("_masked").cast("long")).otherwise(F.col("n_chars")))
-            .withColumn("text", F.col("_masked")).drop("_masked"))
+    masked = packed(docs, redact(default_forest(spark)).alias("masked"))
+    changed = ~F.col("masked").eqNullSafe(F.col("row.text"))
+    n_chars = F.when(changed, F.length("masked").cast("long")).otherwise(F.col("row.n_chars"))
+    return masked.select(F.col("row").withField("n_chars", n_chars).withField("text", F.col("masked")).alias("row")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.frames import identity
+from tickline.llm.frames import identity, packed
 from tickline.session import checkpointed
 
 WINDOW_WORDS = 10
@@ -129,10 +129,8 @@ def merged(spans: Column) -> Column:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the rows that contain a passage of an item; all columns stay."""
-    found = contaminated(docs, items, key, text).where("size(spans) > 0").select(F.col("name").alias("_name"), F.col("content").alias("_content"))
-    name, content = identity(key, text)
-    kept = docs.withColumns({"_name": name, "_content": content}).join(found, ["_name", "_content"], "left_anti")
-    return kept.select(*[f"`{c}`" for c in docs.columns])
+    found = contaminated(docs, items, key, text).where("size(spans) > 0").select("name", "content")
+    return packed(docs, *identity(key, text)).join(found, ["name", "content"], "left_anti").select("row.*")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,11 @@ def identity(key: str, text: str) -> tuple[Column, Column]:
     return F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("name"), F.xxhash64(key, text).alias("content")
 
 
+def packed(docs: DataFrame, *beside: Column) -> DataFrame:
+    """``docs`` with each row whole in one column ``row``, so that columns ``beside`` it cannot clash with its own."""
+    return docs.select(F.struct("*").alias("row"), *beside)
+
+
 def meeting_parts(rows: DataFrame, group: list[str], member: str, most: int, crowded: DataFrame | None = None) -> DataFrame:
     """Spread large groups so that every two members still meet: adds ``own low high``.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickline.llm.components import connected_components
-from tickline.llm.frames import extended, identity, meeting_parts, without
+from tickline.llm.frames import extended, identity, meeting_parts, packed, without
 from tickline.session import checkpointed
 
 SHINGLE_WORDS = 4
@@ -180,11 +180,10 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     """``docs`` with one row of each near-duplicate group, the one with the smallest key; all columns stay."""
     groups = fingerprint_groups(docs, key, text, words, distance)
     first = F.min(F.struct(F.col("key").isNull().alias("last"), "name", "content"))
-    kept = groups.groupBy("root").agg(first.alias("first")).select(F.col("first.name").alias("_name"), F.col("first.content").alias("_content"))
-    name, content = identity(key, text)
-    again = Window.partitionBy("_name", "_content").orderBy(F.lit(1))  # exactly repeated rows
-    return (docs.withColumns({"_name": name, "_content": content}).join(kept, ["_name", "_content"], "left_semi")
-            .withColumn("_nth", F.row_number().over(again)).where("_nth = 1").select(*[f"`{c}`" for c in docs.columns]))
+    kept = groups.groupBy("root").agg(first.alias("first")).select("first.name", "first.content")
+    again = Window.partitionBy("name", "content").orderBy(F.lit(1))  # exactly repeated rows
+    return (packed(docs, *identity(key, text)).join(kept, ["name", "content"], "left_semi")
+            .withColumn("nth", F.row_number().over(again)).where("nth = 1").select("row.*"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickline.llm.frames import packed
 from tickline.session import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -149,14 +150,13 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     Exactly repeated rows are counted off against each other's copies, so each gets its own number.
     """
     counts = copy_counts(docs, key, text, source, weights).where("copies > 0")
-    same = Window.partitionBy("_key", "_draw").orderBy(F.lit(1))
-    marked = docs.withColumns({"_key": F.col(key), "_draw": F.xxhash64(key, text)}).withColumn("_nth", F.row_number().over(same))
-    chosen = (counts.select(F.col(key).alias("_same_key"), F.col("draw").alias("_same_draw"), "copies")
-              .withColumnRenamed("copies", "_copies")
-              .withColumn("_same_nth", F.row_number().over(Window.partitionBy("_same_key", "_same_draw").orderBy(F.desc("_copies")))))
-    joined = marked.join(chosen, F.col("_key").eqNullSafe(F.col("_same_key")) & (F.col("_draw") == F.col("_same_draw"))
-                         & (F.col("_nth") == F.col("_same_nth")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[f"`{c}`" for c in docs.columns])
+    same = Window.partitionBy("key", "draw").orderBy(F.lit(1))
+    marked = packed(docs, F.col(key).alias("key"), F.xxhash64(key, text).alias("draw")).withColumn("nth", F.row_number().over(same))
+    chosen = (counts.select(F.col(key).alias("same_key"), F.col("draw").alias("same_draw"), "copies")
+              .withColumn("same_nth", F.row_number().over(Window.partitionBy("same_key", "same_draw").orderBy(F.desc("copies")))))
+    joined = marked.join(chosen, F.col("key").eqNullSafe(F.col("same_key")) & (F.col("draw") == F.col("same_draw"))
+                         & (F.col("nth") == F.col("same_nth")))
+    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

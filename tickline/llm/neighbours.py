@@ -26,7 +26,7 @@ from tickline.session import checkpointed
 TREES = 24
 SAMPLE_ROWS = 20_000
 LEAF_ROWS = 400
-VISITED_LEAVES = 96
+LEAST_VISITS, VISITED_SHARE = 96, 0.02
 BLOCK_ROWS = 8_000
 
 
@@ -124,14 +124,15 @@ def fit_forest(entries: DataFrame, total: int, trees: int, leaf_rows: int, sampl
 
 
 def nearest(rows: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 5, trees: int = TREES,
-            leaf_rows: int = LEAF_ROWS, visits: int = VISITED_LEAVES, sample_rows: int = SAMPLE_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+            leaf_rows: int = LEAF_ROWS, visits: int = LEAST_VISITS, share: float = VISITED_SHARE, sample_rows: int = SAMPLE_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``k`` rows nearest to each query by cosine: ``query_id rank vec_id score``, rank from 1.
 
     Both tables have ``key`` and ``vector``. Equal scores go to the smaller id; a query is not its own
     neighbour, nor is another row with its id. Rows without an id and vectors that are null, empty, zero
     or not finite take no part; exact repeats count once. All vectors must have one length. The forest
     is fitted on a bounded sample, so it can be sent to every task, and every row is indexed in it. A
-    leaf of more than ``block_rows`` vectors is searched in blocks. Without usable rows the result is empty.
+    query visits the ``share`` of all leaves nearest to it, and ``visits`` at least: a fixed number would
+    find ever fewer of the true neighbours as the forest grows. A leaf of more than ``block_rows`` vectors is searched in blocks. Without usable rows the result is empty.
     """
     usable = usable_vectors(rows, key, vector)
     marked = usable.withColumn("hash", F.xxhash64("vector"))
@@ -145,6 +146,7 @@ def nearest(rows: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
     if not total:
         return rows.sparkSession.createDataFrame([], result)
     forest = fit_forest(entries, total, trees, leaf_rows, sample_rows)
+    visits = max(visits, math.ceil(share * sum(tree.leaves for tree in forest)))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,19 +158,22 @@ def nearest(rows: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaves = [visited_leaves(forest, q, visits) for q in unit_rows(_matrix(batch.column("vector")))] if len(batch) else []
-            yield pa.RecordBatch.from_arrays([batch.column("vector"), pa.array(leaves, pa.list_(pa.int32()))], ["vector", "leaves"])
+            yield pa.RecordBatch.from_arrays([batch.column("ask"), batch.column("vector"), pa.array(leaves, pa.list_(pa.int32()))],
+                                             ["ask", "vector", "leaves"])
 
     filed = (entries.select("vector", "ids").mapInArrow(index, f"vector {kind}, ids array<bigint>, leaves array<int>")
              .select("vector", "ids", F.explode("leaves").alias("leaf")))
     asking = usable_vectors(queries, key, vector)
-    asked = (asking.select("vector").distinct().mapInArrow(walk, f"vector {kind}, leaves array<int>")
-             .select("vector", F.explode("leaves").alias("leaf")))
+    # Candidates are many, so they carry the number of the vector that asks, not the vector.
+    asks = checkpointed(asking.select("vector").distinct().withColumn("ask", F.monotonically_increasing_id()))
+    asked = (asks.mapInArrow(walk, f"ask bigint, vector {kind}, leaves array<int>")
+             .select("ask", "vector", F.explode("leaves").alias("leaf")))
     blocks = filed.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))  # as many rows as the forest has leaves
     filed = filed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("vector"), F.col("blocks")).cast("int")).drop("blocks")
     asked = asked.join(blocks, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
 
     def compare(held: pd.DataFrame, sought: pd.DataFrame) -> pd.DataFrame:
-        out: dict[str, list] = {"vector": [], "ids": [], "score": []}
+        out: dict[str, list] = {"ask": [], "ids": [], "score": []}
         if len(held) and len(sought):
             vectors, asks = unit_rows(_matrix(held["vector"])), unit_rows(_matrix(sought["vector"]))
             most = min(len(held), k + 9)
@@ -176,17 +181,17 @@ def nearest(rows: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
                 best = np.argpartition(-near, most - 1)[:most]
                 exact = (vectors[best] * asks[n]).sum(axis=1)  # does not depend on the other rows of the block
                 for j in np.lexsort((held["ids"].iloc[best].map(lambda ids: ids[0]), -exact))[:k + 1]:
-                    out["vector"].append(sought["vector"].iloc[n])
+                    out["ask"].append(sought["ask"].iloc[n])
                     out["ids"].append(held["ids"].iloc[best[j]])
                     out["score"].append(float(exact[j]))
-        lists = {name: pd.Series(out[name], dtype=object) for name in ("vector", "ids")}  # also when there are none
-        return pd.DataFrame({**lists, "score": pd.Series(out["score"], dtype=float)})
+        kinds = {"ask": "int64", "ids": object, "score": float}  # also when there are none
+        return pd.DataFrame({name: pd.Series(out[name], dtype=of) for name, of in kinds.items()})
 
     found = (asked.groupBy("leaf", "block").cogroup(filed.groupBy("leaf", "block"))
-             .applyInPandas(lambda sought, held: compare(held, sought), f"vector {kind}, ids array<bigint>, score double"))
-    by_vector = Window.partitionBy("vector").orderBy(F.desc("score"), "id")
-    best = (found.select("vector", "score", F.explode("ids").alias("id")).groupBy("vector", "id").agg(F.max("score").alias("score"))
-            .withColumn("nth", F.row_number().over(by_vector)).where(F.col("nth") <= k + 1))
+             .applyInPandas(lambda sought, held: compare(held, sought), "ask bigint, ids array<bigint>, score double"))
+    by_ask = Window.partitionBy("ask").orderBy(F.desc("score"), "id")
+    best = (found.select("ask", "score", F.explode("ids").alias("id")).groupBy("ask", "id").agg(F.max("score").alias("score"))
+            .withColumn("nth", F.row_number().over(by_ask)).where(F.col("nth") <= k + 1).join(asks, "ask"))
     by_query = Window.partitionBy("query_id", "vector").orderBy(F.desc("score"), "id")
     return (asking.withColumnRenamed("id", "query_id").join(best, "vector").where("id <> query_id")
             .withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k)

@@ -25,7 +25,10 @@ PATH_WIDTH, WORD_WIDTH, HIDDEN = 128, 32, 16
 INPUTS = PATH_WIDTH + WORD_WIDTH + 4
 PADDED_BLOCKS = 40_000
 
-HIDDEN_TAGS = frozenset(("script", "style", "head", "title", "noscript", "template", "svg", "iframe", "object", "math", "select", "textarea"))
+# A head is not hidden as a whole: its end may be left out, and what may stand in it is hidden by itself or has no text.
+# Of a formula, annotations only repeat what is shown.
+HIDDEN_TAGS = frozenset(("script", "style", "title", "noscript", "template", "svg", "iframe", "object", "annotation", "annotation-xml", "select",
+                         "textarea"))
 BLOCK_TAGS = frozenset(("address", "article", "aside", "blockquote", "body", "button", "center", "dd", "details", "dialog", "div", "dl", "dt",
                         "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html",
                         "label", "legend", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td",

@@ -1,4 +1,6 @@
-"""Secret scan: key-like strings are found by pattern, and a random forest throws out the false alarms.
+"""Secret scan: candidates are found by pattern, and a random forest throws out the false alarms.
+
+Candidates are key-like strings, strings that begin like issued keys, and whatever is assigned to a credential word.
 
 The forest sees a candidate's length, how often its characters change kind, how much of it is made
 of dictionary words, whether it stands in a path or URL, and the words beside it. It learns from
@@ -10,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +28,7 @@ TREES, DEPTH, THRESHOLD = 30, 10, 0.5
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}")
 # How issued keys of well-known services begin.
 ISSUED = ("AKIA", "ASIA", "ghp_", "gho_", "sk-", "sk_live_", "pk_live_", "xoxb-", "xoxp-", "AIza", "glpat-")
+ISSUED_KEY = re.compile(rf"(?<![A-Za-z0-9])(?:{'|'.join(ISSUED)})[A-Za-z0-9_-]+")
 NEAR = 48
 
 # Words beside a string that say it is a credential, and words that say it is something else.
@@ -39,12 +43,55 @@ DICTIONARY = ("about", "after", "button", "cache", "center", "class", "color", "
               "size", "source", "state", "status", "string", "style", "summer", "system", "table", "test", "text", "time", "title",
               "type", "update", "user", "value", "version", "view", "widget", "window", "world", "year")
 
+# A name with such a word in it, what assigns to it, and the value: all between quotes, or up to a space, the next field or a tag.
+NAMED = re.compile(rf"""(?i:{'|'.join(GIVEAWAYS)})[\w-]{{0,40}}["'\])]{{0,3}}\s{{0,3}}\Z""")
+ASSIGNS = re.compile(r"[=:]{1,3}>?\s{0,3}(?:(?:Bearer|Basic)\s+)?")
+QUOTED = re.compile(r""""(?:[^"\\\n]|\\.)+"|'(?:[^'\\\n]|\\.)+'""")
+BARE = re.compile(r"""(?:(?![&,;]["']?\w{1,40}["']?[=:]|</?[A-Za-z])\S)*""")
+BRACKETS = {")": "(", "]": "[", "}": "{", ">": "<"}
+
 WORDS_BESIDE = re.compile(r"[A-Za-z]+")
 DICTIONARY_WORD = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
 
 SPANS = "array<struct<start:int,end:int,score:double>>"
 
 
+def assigned_values(text: str) -> Iterator[tuple[int, int]]:
+    """Places of the values assigned to credential words.
+
+    Of many assignments in one run without spaces, the first and the last count, so that the work stays in proportion to the text.
+    """
+    runs: dict[int, list[int]] = {}
+    last = 0
+    for m in ASSIGNS.finditer(text):
+        start = m.end()
+        if not NAMED.search(text, max(0, m.start() - 60), m.start()):
+            continue
+        if quoted := QUOTED.match(text, start):
+            yield start + 1, quoted.end() - 1
+            continue
+        start += text.startswith(('"', "'"), start)
+        if start > last:
+            last = BARE.match(text, start).end()
+            runs[last] = [start]
+        elif start < last:
+            runs[last][1:] = [start]
+    for end, starts in runs.items():
+        for start in starts:
+            stop = end
+            for _ in range(8):  # punctuation of the sentence or code around it is not part of it
+                if stop > start and (text[stop - 1] in ".,;:\"'" or BRACKETS.get(text[stop - 1], "") not in text[start:stop]):
+                    stop -= 1
+            if stop > start:
+                yield start, stop
+
+
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Places of all strings that may be secrets, in order; they may overlap."""
+    found = {m.span() for pattern in (CANDIDATE, ISSUED_KEY) for m in pattern.finditer(text)}
+    return sorted(found.union(assigned_values(text)))
+
+
 def candidate_features(text: str, start: int, end: int) -> list[float]:
     value = text[start:end]
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "s" for c in value]
@@ -60,7 +107,7 @@ def candidate_features(text: str, start: int, end: int) -> list[float]:
         float("/" in left or "://" in left), float(text[start - 1:start] in ("=", ":", '"', "'")),
         float(any(w in part for part in before for w in GIVEAWAYS)), float(bool(before & set(HARMLESS))),
         float(any(w in part for part in after for w in GIVEAWAYS)), float(set(value.lower()) <= set("0123456789abcdef")),
-        float(value.startswith(ISSUED)),
+        float(value.startswith(ISSUED)), float((value[0] in "$<{[(%") + (value[-1] in ")]}>%")), float(" " in value),
     ]
 
 
@@ -125,13 +172,19 @@ def secret_chance(forest: list[np.ndarray], features: np.ndarray) -> np.ndarray:
 
 
 def find_secrets(forest: list[np.ndarray], texts: list[str | None], threshold: float = THRESHOLD) -> list[list[tuple[int, int, float]]]:
-    """Spans (start, end, score) of the secrets in each whole text, in order; none in a null or empty one."""
-    places = [(n, m.start(), m.end()) for n, text in enumerate(texts) if text for m in CANDIDATE.finditer(text)]
+    """Spans (start, end, score) of the secrets in each whole text, in order; none in a null or empty one.
+
+    Secrets that overlap are one span with the highest of their scores.
+    """
+    places = [(n, start, end) for n, text in enumerate(texts) if text for start, end in candidates(text)]
     found: list[list[tuple[int, int, float]]] = [[] for _ in texts]
     if places:
         scores = secret_chance(forest, np.array([candidate_features(texts[n], start, end) for n, start, end in places]))
         for (n, start, end), score in zip(places, scores.tolist()):
             if score >= threshold:
+                if found[n] and start < found[n][-1][1]:
+                    first, last, best = found[n].pop()
+                    start, end, score = first, max(last, end), max(best, score)
                 found[n].append((start, end, score))
     return found
 

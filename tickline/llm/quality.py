@@ -153,8 +153,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAIN_DOC
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null rows are left out), ``docs`` has
     ``doc_id`` and ``text``. Lines inherit their document's label. The bound keeps the sample small
-    enough to fit on the driver; line features are computed where the texts are. Without labels of
-    both kinds there is nothing to learn, and an error says so.
+    enough to fit on the driver; line features are computed where the texts are. Without labelled
+    documents of both kinds nothing tells good from bad, and the field gives every text a score of 0.5.
     """
     chosen = (labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(documents))
@@ -169,9 +169,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAIN_DOC
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(measure, "quality int, features binary").collect()
     rows.sort(key=lambda r: (r.features, r.quality))  # the order of arrival must not change the fit
     good = np.array([r.quality == 1 for r in rows], bool)
-    if not good.any() or good.all():
-        raise ValueError("quality needs labelled documents of both kinds")
     width = line_features([""])[0].shape[1]
+    if not good.any() or good.all():
+        return LineField(np.zeros(width), np.zeros((2, 2)))
     parts = [np.frombuffer(r.features, np.float32).reshape(-1, width) for r in rows]
     return fit_field(np.concatenate(parts), np.array([len(p) for p in parts]), good)
 

@@ -13,6 +13,7 @@ import pytest
 from tests.helpers import price_rows, prices_df
 from tickline.operators import explore, ingest, models
 from tickline.plans import jobs
+from tickline.plans.landing import Landing
 from tickline.plans.store import TableStore
 from tickline.sources.schemas import INGEST_RUNS, PRICES, RAW_BARS, RAW_BARS_BASIC
 from tickline.streaming import jobs as streams
@@ -47,15 +48,60 @@ def store(spark):
     return TableStore(spark, tempfile.mkdtemp(prefix="tickline-test-store-"))
 
 
-def test_late_runs_and_late_bars_are_ingested(spark, store):
+def _land(spark, folder, bars, name):
+    bars.coalesce(1).write.parquet(os.path.join(folder, "full", name))
+
+
+@pytest.fixture
+def landing(spark, tmp_path):
+    spark.createDataFrame([], RAW_BARS_BASIC).write.parquet(str(tmp_path / "basic"))
+    return Landing(str(tmp_path / "full" / "*"), str(tmp_path / "basic"))
+
+
+def test_late_runs_and_late_bars_are_ingested(spark, store, landing, tmp_path):
     stored = prices_df(spark, price_rows("AAA", [9.0], start="2020-01-02"))
     jobs.seed_prices(store, stored)
     runs = _runs(spark, 2, 3)
     newer, older, more = _bars(spark, 2, [5.0, 6.0]), _bars(spark, 1, [1.0, 2.0, 3.0]), _bars(spark, 2, [5.0, 6.0, 7.0, 8.0], fetched=2)
-    for landed in ((newer,), (newer, older), (newer, older, more)):
-        bars = _feed(spark, *landed)
-        jobs.ingest_runs(store, runs, bars)
-        assert _rows(store.read("prices", PRICES)) == _rows(ingest.ingest_prices(runs, bars, stored))
+    landed = []
+    for bars in (newer, older, more):
+        landed.append(bars)
+        _land(spark, tmp_path, bars, str(len(landed)))
+        jobs.ingest_landed(store, runs, landing)
+        assert _rows(store.read("prices", PRICES)) == _rows(ingest.ingest_prices(runs, _feed(spark, *landed), stored))
+    assert jobs.ingest_landed(store, runs, landing).count() == 0
+
+
+def test_an_ingest_reads_only_new_files_and_reports_its_changes(spark, store, landing, tmp_path, monkeypatch):
+    jobs.seed_prices(store, prices_df(spark, price_rows("AAA", [9.0], start="2020-01-02")))
+    runs, read = _runs(spark, 2, 3), []
+    bars_in = jobs.bars_in
+    monkeypatch.setattr(jobs, "bars_in", lambda files: read.append([r.path for r in files.select("path").distinct().collect()]) or bars_in(files))
+    _land(spark, tmp_path, _bars(spark, 1, [1.0, 2.0, 3.0]), "first")
+    assert {r.change for r in jobs.ingest_landed(store, runs, landing).collect()} == {"inserted"}
+    _land(spark, tmp_path, _bars(spark, 2, [1.0, 5.0]), "second")
+    changes = jobs.ingest_landed(store, runs, landing).collect()
+    assert [("second" in path) for path in read[1]] == [True]
+    got = {(r.date.day, r.change, r.run_id, r.old_close, r.close) for r in changes}
+    assert got >= {(7, "updated", 2, 2.0, 5.0), (8, "updated", 2, 3.0, 5.0)} and not any(day == 6 for day, *_ in got)
+
+
+def test_a_negative_price_that_resurfaces_refuses_the_ingest(spark, store, landing, tmp_path):
+    stored = prices_df(spark, price_rows("AAA", [9.0], start="2020-01-02"))
+    jobs.seed_prices(store, stored)
+    runs = _runs(spark, 2, 3)
+    deliveries = [_bars(spark, 1, [-5.0, 2.0]), _bars(spark, 2, [4.0, 2.0]), _bars(spark, 2, [None, 2.0], fetched=2)]
+    _land(spark, tmp_path, deliveries[0].unionByName(deliveries[1]), "first")
+    jobs.ingest_landed(store, runs, landing)
+    before = _rows(store.read("prices", PRICES))
+    assert before == _rows(ingest.ingest_prices(runs, _feed(spark, *deliveries[:2]), stored)) and len(before) > 1
+    _land(spark, tmp_path, deliveries[2], "second")  # run 2 takes its first price back, and run 1 had a negative one
+    assert jobs.ingest_landed(store, runs, landing).count() == 0
+    assert _rows(store.read("prices", PRICES)) == before
+    assert _rows(ingest.ingest_prices(runs, _feed(spark, *deliveries), stored)) == _rows(stored)
+    _land(spark, tmp_path, _bars(spark, 2, [3.0, 2.0], fetched=3), "third")  # mended: the refused bars count again
+    jobs.ingest_landed(store, runs, landing)
+    assert {r.date.day: r.close for r in store.read("prices", PRICES).collect()}[6] == 3.0
 
 
 def test_a_second_default_run_gives_the_same_prices(spark, sf001, store):
@@ -112,6 +158,6 @@ def test_predictions_need_sound_stored_models(spark, sf001, store):
         jobs.train_and_save(store, frame, kind)
     assert _rows(jobs.predict_from_saved(store, frame)) == _rows(models.score_latest(read_prices(spark, sf001)))
     broken = store.read("models", models.model_struct()).withColumn("coef", models.F.slice("coef", 1, 2))
-    store.overwrite("models", broken, lambda df: models.F.col("model"))
+    store.overwrite("models", broken)
     with pytest.raises(ValueError):
         jobs.predict_from_saved(store, frame)

@@ -187,14 +187,15 @@ def latest_raw_delivery(bars: DataFrame) -> DataFrame:
                                          "adj_close", "volume"]], "deliveries")
 
 
-def latest_run_rows(clean: DataFrame) -> DataFrame:
+def latest_run_rows(clean: DataFrame, keep: list[str] = ()) -> DataFrame:
     """For each (ticker, date), the clean row of the last run in (requested_at, run_id) order.
 
-    A partial aggregate: each map task keeps one candidate per key before the shuffle.
+    A partial aggregate: each map task keeps one candidate per key before the shuffle. ``keep`` may name
+    ``run_id`` and ``requested_at``, to have them beside the prices.
     """
     best = F.max(F.struct("requested_at", "run_id", *PRICE_COLUMNS[2:])).alias("b")
     agg = clean.groupBy("ticker", "date").agg(best)
-    return agg.select("ticker", "date", *[F.col("b")[c].alias(c) for c in PRICE_COLUMNS[2:]])
+    return agg.select("ticker", "date", *[F.col("b")[c].alias(c) for c in [*PRICE_COLUMNS[2:], *keep]])
 
 
 def constraint_violations(batch: DataFrame) -> F.Column:

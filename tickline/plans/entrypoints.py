@@ -7,10 +7,13 @@ store in the shared checkpoint folder, and what they return is read back from th
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickline.operators import corrections, datasets, explore, features, history, ingest, migrations, models, quality
 from tickline.plans import jobs
+from tickline.plans.landing import Landing
 from tickline.session import checkpointed
 from tickline.sources.tables import read_prices, read_table
 
@@ -19,8 +22,8 @@ def _prices(spark: SparkSession, root: str) -> DataFrame:
     return read_prices(spark, root)
 
 
-def _written(spark: SparkSession, name: str, rows: DataFrame, part=jobs.year_partition) -> DataFrame:
-    return jobs.stored(jobs.scratch_store(spark, name), name, rows, part)
+def _written(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    return jobs.stored(jobs.scratch_store(spark, name), name, rows)
 
 
 def _trained(spark: SparkSession, root: str, kind: str) -> tuple[DataFrame, DataFrame]:
@@ -34,7 +37,7 @@ def _runs_and_bars(spark: SparkSession, root: str):
 
 # ---- features ----
 def feature_table(spark, root):
-    return _written(spark, "features", features.feature_table(_prices(spark, root)), jobs.BY_TICKER)
+    return _written(spark, "features", features.feature_table(_prices(spark, root)))
 
 
 def lag_features(spark, root):
@@ -194,7 +197,7 @@ def upsert_prices(spark, root):
 def backfill_legacy_prices(spark, root):
     store, legacy = jobs.scratch_store(spark, "backfill"), read_table(spark, root, "legacy_prices")
     jobs.stored(store, "legacy_quarantine", migrations.quarantined_legacy_prices(legacy))
-    return jobs.stored(store, "prices", migrations.backfill_legacy_prices(legacy), jobs.year_partition)
+    return jobs.stored(store, "prices", migrations.backfill_legacy_prices(legacy))
 
 
 def evolve_feature_schema(spark, root):
@@ -328,6 +331,12 @@ def resume_interrupted_ingest(spark, root):
     return jobs.resume_interrupted_ingest(spark, root, jobs.scratch_store(spark, "resume-ingest"))
 
 
+def ingest_new_runs(spark, root):
+    since = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
+    return jobs.ingest_new_runs(jobs.scratch_store(spark, "new-runs"), read_table(spark, root, "ingest_runs"), Landing.under(root),
+                                _prices(spark, root), since)
+
+
 def refresh_features_after_upsert(spark, root):
     return jobs.refresh_features_after_upsert(jobs.scratch_store(spark, "refresh-features"), _prices(spark, root),
                                               read_table(spark, root, "price_updates"))

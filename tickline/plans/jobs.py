@@ -1,35 +1,34 @@
 """Whole jobs that read inputs, write the stored tables and can be stopped and rerun safely.
 
-Every job writes through :class:`TableStore`, so each table version appears atomically and a
-failed step leaves the tables of earlier steps intact. Ingest records for each run which bars were
-applied, so a restart skips applied runs, late runs are not lost, and rerunning a finished ingest
-changes nothing.
+Every job writes through :class:`TableStore`, so a change of a table is complete or absent, and a failed step
+leaves the tables of earlier steps intact. Ingest remembers which runs it applied and which files it read, so it
+reads only new files, late bars are not lost, and rerunning a finished ingest changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 import uuid
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickline.operators import corrections, explore, features, ingest, migrations, models, quality
 from tickline.operators.datasets import next_close_target
-from tickline.plans.store import TableStore, ticker_bucket, year_partition
+from tickline.plans.landing import FILE, FILE_RUNS, Landing, bars_in, runs_in
+from tickline.plans.store import WHOLE, Cut, TableStore
 from tickline.session import checkpoint_dir, checkpointed
 from tickline.sources.schemas import FEATURES, PRICES
 from tickline.sources.tables import read_table
 
 KEY = ["ticker", "date"]
-BY_TICKER = ticker_bucket(64)
 
 # Clean rows of every applied run, from which the last requested one per day is chosen.
 CLEAN_RUNS = ("run_id long, ticker string, date date, timestamp_utc timestamp, open double, high double, low double, "
               "close double, adj_close double, volume long, requested_at timestamp")
-APPLIED_RUNS = "run_id long, rows long, digest long, requested_at timestamp"
+APPLIED_RUNS = "run_id long, requested_at timestamp"
 
 
 def spark_schema(ddl: str) -> T.StructType:
@@ -46,19 +45,20 @@ def scratch_store(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, posixpath.join(base, f"{name}-{uuid.uuid4().hex}"))
 
 
-def stored(store: TableStore, table: str, rows: DataFrame, part: Callable[[DataFrame], Column] = lambda df: F.lit("all")) -> DataFrame:
+def stored(store: TableStore, table: str, rows: DataFrame, cut: Cut = WHOLE) -> DataFrame:
     """Write ``rows`` as the whole of a table and read it back."""
-    store.overwrite(table, rows, part)
+    store.overwrite(table, rows, cut)
     return store.read(table, rows.schema)
 
 
 def start_prices(store: TableStore, prices: DataFrame) -> None:
     """Make ``prices`` the base that runs are merged into, and forget what was ingested before."""
     spark, base = prices.sparkSession, prices.select(*PRICES.names)
-    store.overwrite("base_prices", base, year_partition)
-    store.overwrite("clean_runs", spark.createDataFrame([], CLEAN_RUNS), BY_TICKER)
-    store.overwrite("applied_runs", spark.createDataFrame([], APPLIED_RUNS), lambda df: F.lit("all"))
-    store.overwrite("prices", base, year_partition)
+    cut = Cut.fitting(base, yearly=True)
+    store.overwrite("base_prices", base, cut)
+    for table, schema in (("clean_runs", CLEAN_RUNS), ("applied_runs", APPLIED_RUNS), ("read_files", FILE_RUNS)):
+        store.overwrite(table, spark.createDataFrame([], schema))
+    store.overwrite("prices", base, cut)
 
 
 def seed_prices(store: TableStore, prices: DataFrame) -> None:
@@ -72,87 +72,85 @@ def migrate_legacy(store: TableStore, prices: DataFrame, legacy: DataFrame, old_
     The base table is new, so runs ingested into an earlier one count as pending again.
     """
     migrated = migrations.backfill_legacy_prices(legacy)
-    store.overwrite("legacy_quarantine", migrations.quarantined_legacy_prices(legacy),
-                    lambda df: F.lit("all"))
+    store.overwrite("legacy_quarantine", migrations.quarantined_legacy_prices(legacy))
     start_prices(store, migrations.base_prices(prices, migrated))
-    store.overwrite("features", migrations.evolve_feature_schema(old_features), BY_TICKER)
+    store.overwrite("features", migrations.evolve_feature_schema(old_features), Cut.fitting(prices))
 
 
-def pending_runs(store: TableStore, runs: DataFrame, bars: DataFrame) -> DataFrame:
-    """Runs whose landed bars differ from what was applied of them: ``run_id rows digest requested_at``.
+def waiting_runs(store: TableStore, runs: DataFrame, seen: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Those of ``runs`` that were not applied yet or have bars in a ``fresh`` file: ``run_id requested_at again``."""
+    applied = store.read("applied_runs", spark_schema(APPLIED_RUNS)).select("run_id", F.lit(True).alias("again"))
+    new_bars = fresh.select("run_id", F.lit(True).alias("late")).distinct()
+    return (runs.select("run_id", "requested_at").join(seen.select("run_id").distinct(), "run_id", "left_semi")
+            .join(applied, "run_id", "left").join(new_bars, "run_id", "left").where("again IS NULL OR late")
+            .select("run_id", "requested_at", F.coalesce("again", F.lit(False)).alias("again")))
 
-    Every run is compared on its own, so it does not matter in which order runs land, and bars that
-    arrive later for an applied run make it pending again.
+
+def price_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How ``new`` rows differ from the ``old`` ones of the same keys: inserted, updated or deleted; equal ones are left out.
+
+    Prices within a millionth of each other are equal. ``run_id`` is that of the new row.
     """
-    digest = F.bit_xor(F.xxhash64(*bars.columns)).alias("digest")
-    landed = bars.groupBy("run_id").agg(F.count("*").alias("rows"), digest)
-    applied = store.read("applied_runs", spark_schema(APPLIED_RUNS)).select("run_id", "rows", "digest")
-    return (landed.join(applied, ["run_id", "rows", "digest"], "left_anti")
-            .join(runs.select("run_id", "requested_at"), "run_id"))
-
-
-def keep_clean_runs(store: TableStore, clean: DataFrame, groups: DataFrame) -> DataFrame:
-    """Replace the stored clean rows of ``groups`` (``run_id ticker``); returns all (ticker, date) that this may change."""
-    before = store.read("clean_runs", spark_schema(CLEAN_RUNS), store.partitions_of(groups, BY_TICKER))
-    keys = checkpointed(before.join(groups, ["run_id", "ticker"], "left_semi").select(*KEY)
-                        .unionByName(clean.select(*KEY)).distinct())
-    store.replace_where("clean_runs", clean, spark_schema(CLEAN_RUNS), groups, ["run_id", "ticker"], BY_TICKER)
-    return keys
-
-
-def publish_prices(store: TableStore, keys: DataFrame) -> None:
-    """Set the prices of ``keys`` anew: the last requested run's row, else the base row, else none."""
-    if keys.isEmpty():
-        return
-    held = store.read("clean_runs", spark_schema(CLEAN_RUNS), store.partitions_of(keys, BY_TICKER))
-    winners = ingest.latest_run_rows(held.join(keys, KEY, "left_semi"))
-    base = store.read("base_prices", PRICES, store.partitions_of(keys, year_partition)).join(keys, KEY, "left_semi")
-    store.replace_where("prices", checkpointed(ingest.replace_by_key(base, winners)), PRICES, keys, KEY, year_partition)
-
-
-def ingest_runs(store: TableStore, runs: DataFrame, bars: DataFrame, chunks: int = 4,
-                stop_after: int | None = None) -> DataFrame:
-    """Clean every pending run and merge it into the stored prices; returns the touched tickers.
-
-    The clean rows of all runs are kept, so a run that lands late still loses to one requested after
-    it. If the merged rows break the price constraints, nothing is written and the runs stay pending.
-    Runs are applied in up to ``chunks`` groups by request time. A group is recorded as applied after
-    its prices are written, so a stop at any point loses nothing and a repeated group changes nothing.
+    was, now = old.alias("was"), new.withColumn("is_new", F.lit(True)).alias("now")
+    both = now.join(was.withColumn("is_old", F.lit(True)), KEY, "full")
+    differs = ~F.col("now.volume").eqNullSafe(F.col("was.volume"))
+    for name in ingest.PRICE_NUMBERS:
+        a, b = F.col(f"now.{name}"), F.col(f"was.{name}")
+        differs |= F.abs(a - b) > 1e-6 * F.greatest(F.abs(a), F.abs(b))
+    change = (F.when(F.col("is_old").isNull(), F.lit("inserted")).when(F.col("is_new").isNull(), F.lit("deleted"))
+              .when(differs, F.lit("updated")))
+    return both.select(*KEY, change.alias("change"), "now.run_id", F.col("was.close").alias("old_close"), "now.close",
+                       F.col("was.volume").alias("old_volume"), "now.volume").where("change IS NOT NULL")
+
+
+def ingest_landed(store: TableStore, runs: DataFrame, landing: Landing, stop_before: str | None = None) -> DataFrame:
+    """Clean every run that is new or has new bars, merge it into the stored prices, and return what changed.
+
+    Of the landed bars, only new files are read, and older files that hold bars of the same runs. The clean rows of all
+    runs are kept, so a run that lands late still loses to one requested after it. The merged rows are judged while
+    they are written: if one breaks the price constraints, the prices stay as they are and the runs stay pending.
+    What was read and applied is recorded last, so after a stop at any point the same runs are merged again, with the same
+    result. ``stop_before`` names a table before whose change the job stops, to exercise that.
     """
-    pending = checkpointed(pending_runs(store, runs, bars))
-    nothing = pending.select(F.lit("").alias("ticker")).where(F.lit(False))
-    if pending.isEmpty():
-        return nothing
-    waiting = bars.join(pending.select("run_id"), "run_id", "left_semi")
-    clean = checkpointed(ingest._clean_rows(runs, waiting))
-    groups = checkpointed(waiting.select("run_id", "ticker").distinct())
-    others = store.read("clean_runs", spark_schema(CLEAN_RUNS)).join(groups, ["run_id", "ticker"], "left_anti")
-    merged = others.join(clean.select(*KEY).distinct(), KEY, "left_semi").unionByName(clean.select(*others.columns))
-    if not ingest.batch_is_valid(ingest.latest_run_rows(merged)):
-        return nothing
-    # Group boundaries from a sketch of run request times (bounded size).
-    asked = F.unix_micros("requested_at")
-    edges = pending.agg(F.percentile_approx(asked, [i / chunks for i in range(1, chunks)], 1000).alias("q")).first()["q"]
-    lower = None
-    for applied, upper in enumerate([*sorted(set(edges or [])), None], 1):
-        within = (F.lit(True) if lower is None else asked > lower) & (F.lit(True) if upper is None else asked <= upper)
-        part, lower = pending.where(within), upper
-        if part.isEmpty():
-            continue
-        keys = keep_clean_runs(store, clean.join(part.select("run_id"), "run_id", "left_semi"),
-                               groups.join(part.select("run_id"), "run_id", "left_semi"))
-        publish_prices(store, keys)
-        store.upsert("applied_runs", part, spark_schema(APPLIED_RUNS), ["run_id"], lambda df: F.lit("all"))
-        if stop_after is not None and applied >= stop_after:
-            raise IngestStopped(f"stopped after {applied} group(s)")
-    return groups.select("ticker").distinct()
+    def write(table: str, rows: DataFrame, schema: T.StructType, scope: DataFrame, keys: list[str], **more) -> bool:
+        if table == stop_before:
+            raise IngestStopped(f"stopped before {table}")
+        return store.replace_where(table, rows, schema, scope, keys, **more)
+
+    known = store.read("read_files", spark_schema(FILE_RUNS))
+    files = checkpointed(landing.files(store.spark))
+    fresh = checkpointed(runs_in(files.join(known, FILE, "left_anti")))
+    seen = known.join(files, FILE, "left_semi").unionByName(fresh)
+    waiting = checkpointed(waiting_runs(store, runs, seen, fresh))
+    ids = waiting.select("run_id")
+    bars = bars_in(seen.join(ids, "run_id", "left_semi")).join(ids, "run_id", "left_semi")
+    clean = checkpointed(ingest._clean_rows(runs.join(ids, "run_id", "left_semi"), bars))
+
+    clean_schema = spark_schema(CLEAN_RUNS)
+    held = store.read("clean_runs", clean_schema)
+    before = checkpointed(held.join(waiting.where("again").select("run_id"), "run_id", "left_semi"))
+    keys = checkpointed(clean.select(*KEY).unionByName(before.select(*KEY)).distinct())
+    others = store.read("clean_runs", clean_schema, store.partitions_of("clean_runs", keys)).join(ids, "run_id", "left_anti")
+    winners = ingest.latest_run_rows(others.join(keys, KEY, "left_semi").unionByName(clean.select(*others.columns)), keep=["run_id"])
+    base = store.read("base_prices", PRICES, store.partitions_of("base_prices", before)).join(before, KEY, "left_semi")
+    rows = checkpointed(winners.unionByName(base.join(winners, KEY, "left_anti"), allowMissingColumns=True))
+    old = store.read("prices", PRICES, store.partitions_of("prices", keys)).join(keys, KEY, "left_semi")
+    changes = checkpointed(price_changes(old, rows))
+
+    if not write("prices", rows, PRICES, keys, KEY, refuse=ingest.constraint_violations(rows)):
+        return changes.where(F.lit(False))
+    groups = clean.select("run_id", "ticker").unionByName(before.select("run_id", "ticker")).distinct()
+    write("clean_runs", clean, clean_schema, groups, ["run_id", "ticker"], cut=Cut.fitting(clean))
+    write("applied_runs", waiting, spark_schema(APPLIED_RUNS), ids, ["run_id"])
+    write("read_files", fresh, spark_schema(FILE_RUNS), fresh, FILE)
+    return changes
 
 
 def apply_corrections(store: TableStore, updates: DataFrame) -> DataFrame:
     """Apply accepted batches of the correction log; set rejected batches aside. Returns touched tickers."""
-    store.overwrite("quarantined_updates", corrections.quarantined_updates(updates), lambda df: F.lit("all"))
+    store.overwrite("quarantined_updates", corrections.quarantined_updates(updates))
     new_rows = checkpointed(corrections.last_update_per_key(updates))
-    store.upsert("prices", new_rows, PRICES, KEY, year_partition)
+    store.upsert("prices", new_rows, PRICES, KEY)
     return corrections.touched_tickers(updates)
 
 
@@ -163,10 +161,10 @@ def refresh_features(store: TableStore, tickers: DataFrame | None = None) -> Dat
         prices = prices.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
     feats = checkpointed(features.feature_table(prices))
     if tickers is None:
-        store.upsert("features", feats, FEATURES, KEY, BY_TICKER)
+        store.upsert("features", feats, FEATURES, KEY, Cut.fitting(feats))
     else:
         store.replace_where("features", feats, FEATURES, tickers.select("ticker").distinct(), ["ticker"],
-                            BY_TICKER)
+                            Cut.fitting(feats))
     return feats
 
 
@@ -180,7 +178,7 @@ def write_metrics_report(store: TableStore, kind: str, report: DataFrame, fitted
 def save_models(store: TableStore, kind: str, fitted: DataFrame) -> None:
     """Replace the stored models of one kind."""
     scope = fitted.sparkSession.createDataFrame([(kind,)], "model string")
-    store.replace_where("models", fitted, models.model_struct(), scope, ["model"], lambda df: F.col("model"))
+    store.replace_where("models", fitted, models.model_struct(), scope, ["model"])
 
 
 def train_and_save(store: TableStore, frame: DataFrame, kind: str, **choices) -> tuple[DataFrame, DataFrame]:
@@ -230,7 +228,7 @@ def train_and_score(store: TableStore, rows: int = 5) -> DataFrame:
     for kind in ("linear_regression", "logistic_regression"):
         train_and_save(store, frame, kind)
     preds = checkpointed(predict_from_saved(store, frame, rows))
-    store.overwrite("predictions", preds, lambda df: F.lit("all"))
+    store.overwrite("predictions", preds)
     return preds
 
 
@@ -283,8 +281,7 @@ def default_run(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
     """Migrate old tables, ingest landed runs, derive features, write reports; return new features."""
     prices = read_table(spark, root, "prices")
     migrate_legacy(store, prices, read_table(spark, root, "legacy_prices"), read_table(spark, root, "features_v1"))
-    runs, bars = read_table(spark, root, "ingest_runs"), ingest.read_landed_bars(spark, root)
-    ingest_runs(store, runs, bars)
+    ingest_landed(store, read_table(spark, root, "ingest_runs"), Landing.under(root))
     feats = refresh_features(store)
     windowed_reports(store, store.read("prices", PRICES))
     return feats
@@ -293,25 +290,32 @@ def default_run(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
 def daily_refresh(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
     """Ingest landed runs, apply corrections, refresh touched features, retrain and score."""
     seed_prices(store, read_table(spark, root, "prices"))
-    runs, bars = read_table(spark, root, "ingest_runs"), ingest.read_landed_bars(spark, root)
-    touched = ingest_runs(store, runs, bars)
+    touched = ingest_landed(store, read_table(spark, root, "ingest_runs"), Landing.under(root)).select("ticker")
     touched = touched.unionByName(apply_corrections(store, read_table(spark, root, "price_updates")))
     refresh_features(store, checkpointed(touched.distinct()))
     return train_and_score(store)
 
 
-def resume_interrupted_ingest(spark: SparkSession, root: str, store: TableStore, stop_after: int = 1) -> DataFrame:
-    """Run the ingest, stop it after ``stop_after`` commits, start it again, and return the table."""
+def resume_interrupted_ingest(spark: SparkSession, root: str, store: TableStore, stop_before: str = "applied_runs") -> DataFrame:
+    """Run the ingest, stop it before it changes the table ``stop_before``, start it again, and return the prices."""
     seed_prices(store, read_table(spark, root, "prices"))
-    runs, bars = read_table(spark, root, "ingest_runs"), ingest.read_landed_bars(spark, root)
+    runs = read_table(spark, root, "ingest_runs")
     try:
-        ingest_runs(store, runs, bars, stop_after=stop_after)
+        ingest_landed(store, runs, Landing.under(root), stop_before)
     except IngestStopped:
         pass
-    ingest_runs(store, runs, bars)
+    ingest_landed(store, runs, Landing.under(root))
     return store.read("prices", PRICES)
 
 
+def ingest_new_runs(store: TableStore, runs: DataFrame, landing: Landing, prices: DataFrame, since: dt.datetime) -> DataFrame:
+    """Ingest the runs requested before ``since``, then the later ones alone; returns the rows that those added or changed."""
+    seed_prices(store, prices)
+    later = F.col("requested_at") >= F.lit(since)
+    ingest_landed(store, runs.where(~later), landing)
+    return ingest_landed(store, runs.where(later), landing).where("change != 'deleted'")
+
+
 def refresh_features_after_upsert(store: TableStore, prices: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply the correction log to stored prices and features; returns the new feature rows of every touched ticker."""
     seed_prices(store, prices)

@@ -56,34 +56,38 @@ DICTIONARY_WORD = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True))
 SPANS = "array<struct<start:int,end:int,score:double>>"
 
 
+def assignments(text: str) -> Iterator[tuple[int, int]]:
+    """Where each assignment to a credential word begins (0 if its name is too long to tell), and where its value does."""
+    for m in ASSIGNS.finditer(text):
+        left = max(0, m.start() - 60)
+        if word := NAMED.search(text, left, m.start()):
+            name = word.start()
+            while name > left and (text[name - 1].isalnum() or text[name - 1] in "_-"):
+                name -= 1
+            yield name if name > left else 0, m.end()
+
+
 def assigned_values(text: str) -> Iterator[tuple[int, int]]:
-    """Places of the values assigned to credential words.
+    """Places of all values assigned to credential words.
 
-    Of many assignments in one run without spaces, the first and the last count, so that the work stays in proportion to the text.
+    A value without quotes ends at a space, the next field or a tag, or where something parts it from the next assignment.
+    Each run without spaces is scanned once, so the work stays in proportion to the text.
     """
-    runs: dict[int, list[int]] = {}
-    last = 0
-    for m in ASSIGNS.finditer(text):
-        start = m.end()
-        if not NAMED.search(text, max(0, m.start() - 60), m.start()):
-            continue
+    found = list(assignments(text))
+    run_end = 0
+    for (_, start), (name, _) in zip(found, [*found[1:], (len(text), 0)]):
         if quoted := QUOTED.match(text, start):
             yield start + 1, quoted.end() - 1
             continue
         start += text.startswith(('"', "'"), start)
-        if start > last:
-            last = BARE.match(text, start).end()
-            runs[last] = [start]
-        elif start < last:
-            runs[last][1:] = [start]
-    for end, starts in runs.items():
-        for start in starts:
-            stop = end
-            for _ in range(8):  # punctuation of the sentence or code around it is not part of it
-                if stop > start and (text[stop - 1] in ".,;:\"'" or BRACKETS.get(text[stop - 1], "") not in text[start:stop]):
-                    stop -= 1
-            if stop > start:
-                yield start, stop
+        if start >= run_end:
+            run_end = BARE.match(text, start).end()
+        stop = name - 1 if start < name < run_end else run_end
+        for _ in range(8):  # punctuation of the sentence or code around it is not part of it
+            if stop > start and (text[stop - 1] in ".,;:\"'" or BRACKETS.get(text[stop - 1], "") not in text[start:stop]):
+                stop -= 1
+        if stop > start:
+            yield start, stop
 
 
 def candidates(text: str) -> list[tuple[int, int]]:

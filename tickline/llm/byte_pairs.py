@@ -44,10 +44,27 @@ def split_pattern(last: int = 0x10FFFF) -> str:
         return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
 
     letter, digit, space = members(r"\p{L}+"), members(r"\p{N}+"), members(r"\s+")
-    return (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
+    return (rf"'(?:s|t|re|ve|m|ll|d)| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
             rf"|[{space}]+(?![^{space}])|[{space}]+")
 
 
+class KnownWords(dict):
+    """Packed ids by word. A word that is new here and was not known ``earlier`` gets an empty place, noted in ``new``."""
+
+    def __init__(self, earlier: dict[str, bytes]):
+        super().__init__()
+        self.earlier = earlier
+        self.new: list[tuple[str, bytearray]] = []
+
+    def __missing__(self, word: str) -> bytes | bytearray:
+        found = self.earlier.get(word)
+        if found is None:
+            found = bytearray()
+            self.new.append((word, found))
+        self[word] = found
+        return found
+
+
 class BytePairs:
     """Encoder and decoder of one vocabulary; ids are packed as little-endian unsigned 32-bit numbers.
 
@@ -56,7 +73,9 @@ class BytePairs:
     """
 
     def __init__(self, ranks: dict[bytes, int], patterns: tuple[str, str]):
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
         # The byte FF stands between words: no UTF-8 text has it, so tokens that join it with others can go.
         self.ranks = {token: rank for token, rank in ranks.items() if len(token) == 1 or b"\xff" not in token}
         self.one = np.array([ranks[bytes([value])] for value in range(256)], np.int64)
@@ -64,8 +83,7 @@ class BytePairs:
         for token, rank in self.ranks.items():
             if len(token) == 2:
                 self.two[token[0] << 8 | token[1]] = rank
-        self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
+        self.known = KnownWords({})
         self.letters = 0
         self.plain, self.full = map(re.compile, patterns)
         self.beyond = re.compile("[\U00010000-\U0010ffff]")
@@ -81,7 +99,7 @@ class BytePairs:
         order = np.argsort(first, kind="stable")[np.count_nonzero(first < 0):]
         in_use, starts = np.unique(first[order], return_index=True)
         places = {rank: part.tolist() for rank, part in zip(in_use.tolist(), np.split(order, starts[1:]))}
-        used = [0] * (max(self.tokens) // 256 + 1)  # a bit for every rank with places
+        used = [0] * (len(self.tokens) // 256 + 1)  # a bit for every rank with places
         top = 0  # a bit for every number in ``used`` that is not 0
         for rank in places:
             used[rank >> 8] |= 1 << (rank & 255)
@@ -118,27 +136,23 @@ class BytePairs:
         ids = np.frombuffer(token, np.int64)
         return ids[ids >= 0]
 
-    def learn(self, words: set[str]) -> None:
-        """Make all ``words`` known."""
+    def learn(self) -> None:
+        """Find the ids of all new words, and fill the places that wait for them."""
+        new, self.known.new = self.known.new, []
+        if not new:
+            return
+        raw = [word.encode() for word, _ in new]
+        ids = self.join_pairs(b"\xff".join(raw))
+        ends = np.append(np.flatnonzero(ids == self.ranks[b"\xff"]), len(ids)).tolist()
+        packed, start = ids.astype("<u4").tobytes(), 0
+        for (word, place), token, end in zip(new, raw, ends):
+            whole = self.ranks.get(token)
+            self.known[word] = found = packed[4 * start:4 * end] if whole is None else whole.to_bytes(4, "little")
+            place[:] = found
+            start = end + 1
+        self.letters += sum(map(len, raw))
         if self.letters > KNOWN_LETTERS:
-            self.known, self.earlier, self.letters = {}, self.known, 0
-        new = []
-        for word in words.difference(self.known):
-            self.letters += len(word)
-            if (packed := self.earlier.get(word)) is None and (whole := self.ranks.get(raw := word.encode())) is not None:
-                packed = whole.to_bytes(4, "little")
-            if packed is None:
-                new.append((word, raw))
-            else:
-                self.known[word] = packed
-        if new:
-            ids = self.join_pairs(b"\xff".join(raw for _, raw in new))
-            ends = np.append(np.flatnonzero(ids == self.ranks[b"\xff"]), len(ids)).tolist()
-            packed = ids.astype("<u4").tobytes()
-            start = 0
-            for (word, _), stop in zip(new, ends):
-                self.known[word] = packed[4 * start:4 * stop]
-                start = stop + 1
+            self.known, self.letters = KnownWords(dict(self.known)), 0
 
     def words(self, text: str) -> Iterator[list[str]]:
         """The words of a text in lists of a bounded size."""
@@ -156,15 +170,15 @@ class BytePairs:
         group, size = [], 0
 
         def finish() -> None:
-            self.learn(set().union(*(words for _, words in group)))
-            for own, words in group:
-                own.append(b"".join(map(self.known.__getitem__, words)))
+            self.learn()
+            for own, ids in group:
+                own.append(b"".join(ids))
             group.clear()
 
         for text in texts:
             packed.append([])
             for words in self.words(text):
-                group.append((packed[-1], words))
+                group.append((packed[-1], list(map(self.known.__getitem__, words))))
                 size += len(words)
                 if size >= GROUP_WORDS:
                     finish()

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickline.operators import corrections, datasets, explore, features, history, ingest, migrations, models, quality
+from tickline.operators import corrections, datasets, explore, features, history, ingest, migrations, models, quality, summaries
 from tickline.plans import jobs
 from tickline.plans.landing import Landing
 from tickline.session import checkpointed
@@ -129,6 +129,10 @@ def approx_return_quantiles(spark, root):
     return explore.approx_return_quantiles(_prices(spark, root))
 
 
+def return_quantiles_for_ranges(spark, root):
+    return summaries.return_quantiles(jobs.summarize_returns(jobs.scratch_store(spark, "return-summaries"), _prices(spark, root)))
+
+
 def volatility_matrix(spark, root):
     return explore.volatility_matrix(_prices(spark, root))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickline.operators import corrections, explore, features, ingest, migrations, models, quality
+from tickline.operators import corrections, explore, features, ingest, migrations, models, quality, summaries
 from tickline.operators.datasets import next_close_target
 from tickline.plans.landing import FILE, FILE_RUNS, Landing, bars_in, runs_in
 from tickline.plans.store import WHOLE, Cut, TableStore
@@ -168,6 +168,18 @@ def refresh_features(store: TableStore, tickers: DataFrame | None = None) -> Dat
     return feats
 
 
+def summarize_returns(store: TableStore, prices: DataFrame) -> DataFrame:
+    """Store a summary of the pooled returns of every date that has none yet; returns all summaries."""
+    schema = spark_schema(summaries.SUMMARIES)
+    new = summaries.daily_return_summaries(prices)
+    if store.exists("return_summaries"):
+        new = checkpointed(new.join(store.read("return_summaries", schema).select("date"), "date", "left_anti"))
+        store.upsert("return_summaries", new, schema, ["date"])
+    else:
+        store.overwrite("return_summaries", new, Cut(yearly=True))
+    return store.read("return_summaries", schema)
+
+
 def write_metrics_report(store: TableStore, kind: str, report: DataFrame, fitted: DataFrame) -> None:
     """One JSON record per ticker with the metrics of each split, and the history of epochs where there is one."""
     history = fitted.where("history IS NOT NULL").select("ticker", F.from_json("history", models.HISTORY_SCHEMA).alias("history"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -28,7 +29,8 @@ class Layout:
     """Where a record keeps its turns.
 
     ``turns`` lists (role, field) pairs for records with one field per turn; ``each`` names a list of
-    messages with a ``role`` and a ``text`` field. Fields in ``optional`` may be missing.
+    messages with a ``role`` and a ``text`` field. Fields in ``optional`` may be missing; beside a list of
+    messages, they come first and their name is their role.
     """
 
     name: str
@@ -43,10 +45,10 @@ class Layout:
 SPEAKERS = (("human", "user"), ("gpt", "assistant"), ("bot", "assistant"), ("model", "assistant"))
 
 LAYOUTS = (
-    Layout("messages", each="messages", role="role", text="content"),
-    Layout("message texts", each="messages", role="role", text="text"),
-    Layout("conversations", each="conversations", role="from", text="value", roles=SPEAKERS),
-    Layout("dialogue", each="dialogue", role="speaker", text="text", roles=SPEAKERS),
+    Layout("messages", each="messages", role="role", text="content", optional=("system",)),
+    Layout("message texts", each="messages", role="role", text="text", optional=("system",)),
+    Layout("conversations", each="conversations", role="from", text="value", roles=SPEAKERS, optional=("system",)),
+    Layout("dialogue", each="dialogue", role="speaker", text="text", roles=SPEAKERS, optional=("system",)),
     Layout("prompt", turns=(("system", "system"), ("user", "prompt"), ("assistant", "completion")), optional=("system",)),
     Layout("prompt response", turns=(("system", "system"), ("user", "prompt"), ("assistant", "response")), optional=("system",)),
     Layout("instruction", turns=(("system", "system"), ("user", "instruction"), ("user", "input"), ("assistant", "output")),
@@ -60,6 +62,7 @@ CODES = (("\\", "\\b"), (CLOSE, "\\e"), (OPEN, "\\s"))
 
 TURNS = "array<struct<role:string,text:string>>"
 SPANS = "array<struct<start:bigint,end:bigint>>"
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def field_paths(record: object, prefix: str = "") -> set[str]:
@@ -78,13 +81,13 @@ def fingerprint(paths: set[str]) -> str:
 def _variants(layout: Layout) -> Iterator[set[str]]:
     """The path sets a layout may show: with or without its optional fields, and with no messages."""
     if layout.each:
-        yield {layout.each}
-        yield {layout.each, f"{layout.each}.{layout.role}", f"{layout.each}.{layout.text}"}
-        return
-    needed = {field for _, field in layout.turns} - set(layout.optional)
-    for n in range(len(layout.optional) + 1):
-        for extra in combinations(layout.optional, n):
-            yield needed | set(extra)
+        needed = [{layout.each}, {layout.each, f"{layout.each}.{layout.role}", f"{layout.each}.{layout.text}"}]
+    else:
+        needed = [{field for _, field in layout.turns} - set(layout.optional)]
+    for fields in needed:
+        for n in range(len(layout.optional) + 1):
+            for extra in combinations(layout.optional, n):
+                yield fields | set(extra)
 
 
 def layout_index(layouts: tuple[Layout, ...] = LAYOUTS) -> tuple[dict[str, Layout], set[str]]:
@@ -99,13 +102,20 @@ def layout_index(layouts: tuple[Layout, ...] = LAYOUTS) -> tuple[dict[str, Layou
 
 
 def _text(value: object) -> str:
-    return "" if value is None else value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    """A field as text: the texts of a list of parts stand on lines of their own, and other values are JSON."""
+    if isinstance(value, list) and value:
+        parts = [part.get("text") if isinstance(part, dict) else part for part in value]
+        if all(isinstance(part, str) for part in parts):
+            value = "\n".join(parts)
+    text = "" if value is None else value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    return LONE_SURROGATE.sub("\ufffd", text)
 
 
 def canonical_turns(record: dict, layout: Layout) -> list[tuple[str, str]]:
     if layout.each:
         names = dict(layout.roles)
-        return [(names.get(role := _text(m.get(layout.role)), role), _text(m.get(layout.text)))
+        first = [(field, text) for field in layout.optional if (text := _text(record.get(field)))]
+        return first + [(names.get(role := _text(m.get(layout.role)), role), _text(m.get(layout.text)))
                 for m in record.get(layout.each) or () if isinstance(m, dict)]
     turns: list[tuple[str, str]] = []
     for role, field in layout.turns:
@@ -119,6 +129,16 @@ def canonical_turns(record: dict, layout: Layout) -> list[tuple[str, str]]:
     return turns
 
 
+def read_record(value: str | None, index: dict[str, Layout], known: set[str]) -> tuple[Layout, list[tuple[str, str]]] | None:
+    """Layout and turns of a JSON record; None if it is unreadable, nested too deeply to be read, or of an unknown layout."""
+    try:
+        parsed = json.loads(value or "null")
+        layout = index.get(fingerprint(field_paths(parsed) & known)) if isinstance(parsed, dict) else None
+        return layout and (layout, canonical_turns(parsed, layout))
+    except (ValueError, RecursionError):
+        return None
+
+
 def escape(text: str) -> str:
     for plain, code in CODES:
         text = text.replace(plain, code)
@@ -156,8 +176,8 @@ def format_chats(records: DataFrame, record: str = "record", layouts: tuple[Layo
     """Format one JSON record per row: adds ``layout turns formatted loss_spans`` to the other columns.
 
     ``loss_spans`` are the character spans of assistant texts in ``formatted``. Null texts and roles
-    are empty. A record that is null, no JSON object or of an unknown layout keeps its row with nulls
-    in all four columns; one without messages gets an empty text. Input columns named like an output
+    are empty, and lone surrogates become U+FFFD. A record that is null, no JSON object, nested thousands
+    of levels deep or of an unknown layout keeps its row with nulls in all four columns; one without messages gets an empty text. Input columns named like an output
     column are replaced. Rows are formatted where they stand, so memory follows the longest record.
     """
     out = {"layout": "string", "turns": TURNS, "formatted": "string", "loss_spans": SPANS}
@@ -170,15 +190,11 @@ def format_chats(records: DataFrame, record: str = "record", layouts: tuple[Layo
         for batch in batches:
             rows = []
             for value in batch.column(0).to_pylist():
-                try:
-                    parsed = json.loads(value or "null")
-                except ValueError:
-                    parsed = None
-                layout = index.get(fingerprint(field_paths(parsed) & known)) if isinstance(parsed, dict) else None
-                if layout is None:
+                found = read_record(value, index, known)
+                if found is None:
                     rows.append((None,) * 4)
                     continue
-                turns = canonical_turns(parsed, layout)
+                layout, turns = found
                 formatted, spans = write_chat(turns)
                 rows.append((layout.name, [dict(role=r, text=t) for r, t in turns], formatted,
                              [dict(start=s, end=e) for s, e in spans]))

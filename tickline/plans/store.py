@@ -105,7 +105,9 @@ class TableStore:
         is created with ``cut``.
         """
         if not self.exists(table):
-            self.overwrite(table, self.spark.createDataFrame([], schema), cut)
+            self.overwrite(table, rows.select(*schema.names) if refuse is None else self.spark.createDataFrame([], schema), cut)
+            if refuse is None:
+                return True
         existing = self.partitions(table)
         cut = Cut.of(existing[0]) if existing else cut
         touched = [r[0] for r in scope.select(cut.column()).distinct().collect()]

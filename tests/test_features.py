@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tests.helpers import price_rows, prices_df
 from tickline.operators import features as fe
@@ -90,3 +91,32 @@ def test_approx_winsor_bounds_rank_tolerance(spark):
         ranks = np.nonzero(np.isclose(r, value, rtol=0, atol=1e-15))[0] + 1
         assert len(ranks) and np.min(np.abs(ranks - q * n)) <= tol
     assert got["n"] == n
+
+
+def test_exponential_averages_follow_their_recurrence_over_a_long_series_of_several_chunks(spark):
+    closes = np.random.default_rng(5).lognormal(3, 0.5, 2600)
+    rows = price_rows("LONG", list(closes), start="2012-01-02") + price_rows("ONE", [7.0])
+    got = fe.ema_and_macd(prices_df(spark, rows))
+    assert "Python" not in got._jdf.queryExecution().toString()
+    got = got.toPandas().sort_values(["ticker", "date"])
+
+    def average(values, span):
+        kept = [values[0]]
+        for value in values[1:]:
+            kept.append(kept[-1] + (value - kept[-1]) * 2 / (span + 1))
+        return np.array(kept)
+
+    line = average(closes, 12) - average(closes, 26)
+    want = {"ema_5": average(closes, 5), "ema_20": average(closes, 20), "macd_line": line, "macd_signal": average(line, 9)}
+    long = got[got.ticker == "LONG"]
+    for name, values in want.items():
+        np.testing.assert_allclose(long[name], values, rtol=1e-9, atol=1e-11)
+    assert got[got.ticker == "ONE"].iloc[0, 2:].tolist() == [7.0, 7.0, 7.0, 0.0, 0.0, 0.0]
+
+
+def test_a_row_without_close_keeps_the_averages_before_it(spark):
+    rows = price_rows("GAP", [1.0, 2.0, 3.0, 4.0])
+    rows = [(*r[:6], None if n in (0, 2) else r[6], *r[7:]) for n, r in enumerate(rows)]
+    schema = "ticker string, date date, t timestamp, o double, h double, l double, close double, a double, v long"
+    got = [r.ema_5 for r in fe.ema_and_macd(spark.createDataFrame(rows, schema)).orderBy("date").collect()]
+    assert got[0] is None and got[1] == got[2] == 2.0 and got[3] == pytest.approx(2 + 2 / 3)

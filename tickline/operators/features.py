@@ -1,15 +1,13 @@
 """Technical features per ticker, derived from stored prices.
 
 All windows count rows, not days, in each ticker's date order. Every window here shares one
-partitioning (by ticker) and one sort (ticker, date), so the whole feature set costs a single
-shuffle. Only the exponential recurrences (EMA, MACD) run in Python, as one Arrow-batched grouped
-pass placed after the windows so that it reuses their partitioning.
+partitioning (by ticker), so the whole feature set costs a single shuffle, and all of it runs
+in built-in expressions.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,9 +17,8 @@ from tickline.functions.columns import (
 from tickline.sources.schemas import FEATURE_NAMES, FEATURES, INTEGER_FEATURES
 
 
-
 def _w():
-    """Each ticker's rows in date order (built lazily: Python workers have no session)."""
+    """Each ticker's rows in date order (built on call: a window needs a session)."""
     return series_window("ticker", "date")
 
 
@@ -37,7 +34,7 @@ def _raw_layer(prices: DataFrame) -> DataFrame:
     expressions, so referencing a lag twice would evaluate it twice.
     """
     c, v = F.col("close"), F.col("_v")
-    df = prices.select("ticker", "date", "open", "high", "low", "close", "volume")
+    df = prices.select("ticker", "date", "open", "high", "low", "close", "volume", *[c for c in prices.columns if c in EXPONENTIAL])
     df = df.withColumn("_v", F.when(F.col("volume") < 0, F.lit(0).cast("long")).otherwise(F.col("volume")))
     df = df.withColumns({
         "_c1": F.lag(c, 1).over(_w()), "_c3": F.lag(c, 3).over(_w()), "_c5": F.lag(c, 5).over(_w()),
@@ -126,37 +123,53 @@ def window_features(prices: DataFrame) -> DataFrame:
         F.col("bollinger_upper_20d") - F.col("bollinger_lower_20d"), "sma_20"))
 
 
-# Exponential averages: (output column, input column, span).
+# Exponential averages kept as features: (output column, span).
 EMA_SPANS = [("ema_5", 5), ("ema_10", 10), ("ema_20", 20)]
+MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
+EXPONENTIAL = [n for n, _ in EMA_SPANS] + ["macd_line", "macd_signal", "macd_hist"]
 
-
-def _ema(x: pd.Series, span: int) -> pd.Series:
-    return x.ewm(span=span, adjust=False).mean()
+# Rows per chunk of a series. In a span of 26, a value from a whole chunk ago weighs 1e-34, far below double precision.
+EMA_CHUNK = 1024
 
 
-def _exponential_columns(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
-    c = pdf["close"].astype("float64")
-    for name, span in EMA_SPANS:
-        pdf[name] = _ema(c, span)
-    line = _ema(c, 12) - _ema(c, 26)
-    signal = _ema(line, 9)
-    pdf["macd_line"] = line
-    pdf["macd_signal"] = signal
-    pdf["macd_hist"] = line - signal
-    return pdf
+def _smoothing(span: int) -> float:
+    return 2 / (span + 1)
 
 
-EXPONENTIAL = [n for n, _ in EMA_SPANS] + ["macd_line", "macd_signal", "macd_hist"]
+def _average_of_average(fast: F.Column, slow: F.Column, fast_span: int, slow_span: int) -> F.Column:
+    """The ``fast_span`` average of a ``slow_span`` average, given both averages of the series itself."""
+    a, b = _smoothing(fast_span), _smoothing(slow_span)
+    return slow + (fast - slow) * (b * (1 - a) / (b - a))
 
 
 def with_exponential(df: DataFrame) -> DataFrame:
-    """Add EMA 5/10/20 and MACD line/signal/hist by their recurrences, one grouped pass per ticker.
+    """Add EMA 5/10/20 and MACD line, signal and histogram of ``close`` as running sums, without Python.
 
-    A ticker's series is bounded by the stored date span, so one group always fits a task.
+    Dividing the recurrence by the powers of its decay turns it into a sum. The powers would overflow on a long
+    series, so each chunk of rows has its own sum, and takes over the average that the chunk before ended with.
+    The signal line is a mixture of averages of ``close``, so it needs no second pass. A row without ``close``
+    keeps the averages before it.
     """
-    fields = list(df.schema.fields) + [T.StructField(n, T.DoubleType(), True) for n in EXPONENTIAL]
-    return df.groupBy("ticker").applyInPandas(_exponential_columns, T.StructType(fields))
+    spans = {span: 1 - _smoothing(span) for span in (*(n for _, n in EMA_SPANS), MACD_FAST, MACD_SLOW, MACD_SIGNAL)}
+    row, place = F.col("_row"), F.col("_place")
+    chunk = series_window(["ticker", "_chunk"], "date")
+    series = Window.partitionBy("ticker").orderBy("_chunk", "date")
+    placed = df.withColumn("_row", F.count("close").over(running(_w())) - 1)
+    placed = placed.withColumns({"_chunk": F.floor(row / EMA_CHUNK), "_place": F.pmod(row, F.lit(EMA_CHUNK)).cast("double")})
+    own = placed.withColumns({
+        f"_own_{span}": F.sum(F.col("close") * F.when(row == 0, 1.0).otherwise(1 - decay) / F.pow(F.lit(decay), place)).over(running(chunk))
+        * F.pow(F.lit(decay), place) for span, decay in spans.items()})
+    before = series.rowsBetween(Window.unboundedPreceding, -1)
+    carried = own.withColumns({
+        f"_carry_{span}": F.last(F.when(place == EMA_CHUNK - 1, F.col(f"_own_{span}")), ignorenulls=True).over(before) for span in spans})
+    averages = carried.withColumns({
+        f"_ema_{span}": F.col(f"_own_{span}") + F.when(row < EMA_CHUNK, 0.0).otherwise(F.col(f"_carry_{span}") * F.pow(F.lit(decay), place + 1))
+        for span, decay in spans.items()})
+    fast, slow, signal = (F.col(f"_ema_{span}") for span in (MACD_FAST, MACD_SLOW, MACD_SIGNAL))
+    line = fast - slow
+    smoothed = _average_of_average(signal, fast, MACD_SIGNAL, MACD_FAST) - _average_of_average(signal, slow, MACD_SIGNAL, MACD_SLOW)
+    return averages.select(*df.columns, *[F.col(f"_ema_{span}").alias(name) for name, span in EMA_SPANS],
+                           line.alias("macd_line"), smoothed.alias("macd_signal"), (line - smoothed).alias("macd_hist"))
 
 
 def ema_and_macd(prices: DataFrame) -> DataFrame:
@@ -173,11 +186,9 @@ def _sanitized(name: str) -> F.Column:
 
 def feature_table(prices: DataFrame) -> DataFrame:
     """All 51 features in declared order; NaN and infinity stored as NULL."""
-    wf = window_features(prices)
-    keep = ["ticker", "date", "close"] + [n for n in FEATURE_NAMES if n not in EXPONENTIAL]
-    full = with_exponential(wf.select(*keep))
-    out = full.select("ticker", "date", *[_sanitized(n) for n in FEATURE_NAMES])
-    return out
+    # The averages come first, while rows are narrow: they need an order of their own.
+    full = window_features(with_exponential(prices))
+    return full.select("ticker", "date", *[_sanitized(n) for n in FEATURE_NAMES])
 
 
 def feature_subset(prices: DataFrame, names: list[str]) -> DataFrame:

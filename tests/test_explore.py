@@ -122,3 +122,20 @@ def test_windowed_correlation_full_label_equals_the_plain_report(spark):
     b = plain.orderBy("ticker_a", "ticker_b").toPandas()
     assert a[["ticker_a", "ticker_b", "shared_dates"]].equals(b[["ticker_a", "ticker_b", "shared_dates"]])
     assert np.allclose(a["correlation"], b["correlation"], rtol=1e-12, equal_nan=True)
+
+
+def test_strongest_partners_are_the_best_of_all_pairs(spark):
+    rng = np.random.default_rng(11)
+    market = rng.normal(0, 0.01, 90)
+    rows = [row for n in range(30) for row in price_rows(f"T{n:02d}", list(50 * np.cumprod(1 + n % 4 * market + rng.normal(0, 0.01, 90))))]
+    rows += price_rows("SHORT", [1.0, 2.0, 3.0, 2.0]) + price_rows("FLAT", [5.0] * 90)
+    prices = prices_df(spark, rows)
+    pairs = ex.return_correlation(prices).where("shared_dates >= 60 AND correlation IS NOT NULL").collect()
+    want = {}
+    for p in pairs:
+        want.setdefault(p.ticker_a, []).append((-p.correlation, p.ticker_b))
+        want.setdefault(p.ticker_b, []).append((-p.correlation, p.ticker_a))
+    want = {(t, n + 1): partner for t, own in want.items() for n, (_, partner) in enumerate(sorted(own)[:10])}
+    for block_size in (256, 8):
+        got = {(r.ticker, r.rank): r.partner for r in ex.strongest_return_partners(prices, block_size=block_size).collect()}
+        assert got == want and len(got) == 300

@@ -330,12 +330,12 @@ def _corr_block(key, pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _correlations(returns: DataFrame, n_tickers: int, block_size: int) -> DataFrame:
+def _correlations(returns: DataFrame, n_tickers: int, block_size: int, of_blocks=_corr_block, schema: str = CORR_SCHEMA) -> DataFrame:
     """Pairwise correlations per label from (label, ticker, date, r) rows.
 
     Tickers are hashed into blocks; each unordered block pair is one task that turns the two
     blocks' returns into date-by-ticker matrices and gets all pair sums from matrix products, so
-    no per-date pair rows are ever materialised. Each row is replicated once per block, and a
+    no per-date pair rows are ever materialised. ``of_blocks`` says what a task returns of its pairs. Each row is replicated once per block, and a
     task holds two blocks (dates are bounded by the stored span).
     """
     # Centre each ticker on its own mean to keep the one-pass sums well conditioned.
@@ -346,15 +346,40 @@ def _correlations(returns: DataFrame, n_tickers: int, block_size: int) -> DataFr
     rep = r.select("*", other.alias("_o"))
     rep = rep.select("label", "ticker", "date", "r", "block",
                      F.least("block", "_o").alias("ba"), F.greatest("block", "_o").alias("bb"))
-    return rep.groupBy("label", "ba", "bb").applyInPandas(_corr_block, CORR_SCHEMA)
+    return rep.groupBy("label", "ba", "bb").applyInPandas(of_blocks, schema)
 
 
 def return_correlation(prices: DataFrame, block_size: int = 256) -> DataFrame:
     """Pearson correlation of one-day returns for each ticker pair over their shared dates."""
-    r = (enriched_prices(prices).where(F.col("return_1d").isNotNull())
-         .select(F.lit("full").alias("label"), "ticker", "date", F.col("return_1d").alias("r")))
     n_tickers = prices.select("ticker").distinct().count()
-    return _correlations(r, n_tickers, block_size).drop("label")
+    return _correlations(_whole_history_returns(prices), n_tickers, block_size).drop("label")
+
+
+def _whole_history_returns(prices: DataFrame) -> DataFrame:
+    return (enriched_prices(prices).where(F.col("return_1d").isNotNull())
+            .select(F.lit("full").alias("label"), "ticker", "date", F.col("return_1d").alias("r")))
+
+
+def strongest_return_partners(prices: DataFrame, partners: int = 10, min_shared: int = 60, block_size: int = 256) -> DataFrame:
+    """The tickers whose one-day returns correlate most with each ticker's, best first; ties go to the smaller name.
+
+    Exact: all pairs are judged in blocks, but a task returns only the best partners of its own tickers. So rows grow
+    with the tickers times the blocks, not with the pairs. Pairs with fewer than ``min_shared`` shared dates, or without
+    a correlation, take no part; a ticker without any partner has no row.
+    """
+    def best_of_blocks(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        pairs = _corr_block(key, pdf)
+        pairs = pairs[(pairs["shared_dates"] >= min_shared) & pairs["correlation"].notna()].drop(columns="label")
+        both = pd.concat([pairs.set_axis(names, axis=1) for names in (["ticker", "partner", "shared_dates", "correlation"],
+                                                                      ["partner", "ticker", "shared_dates", "correlation"])])
+        best = both.sort_values(["ticker", "correlation", "partner"], ascending=[True, False, True]).groupby("ticker").head(partners)
+        return best[["ticker", "partner", "shared_dates", "correlation"]]
+
+    n_tickers = prices.select("ticker").distinct().count()
+    found = _correlations(_whole_history_returns(prices), n_tickers, block_size, best_of_blocks,
+                          "ticker string, partner string, shared_dates long, correlation double")
+    rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "partner"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= partners).select("ticker", "rank", "partner", "shared_dates", "correlation")
 
 
 def windowed_return_correlation(prices: DataFrame, block_size: int = 256,

@@ -8,10 +8,12 @@ over its runs and collapsed map-side, never gathered whole into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.functions.calendar import is_business_day
+from tickline.functions.calendar import is_business_day, is_exchange_day
 from tickline.session import checkpointed
 from tickline.functions.columns import is_utc_midnight, running, series_window, utc_date, utc_midnight
 from tickline.sources.schemas import PRICE_COLUMNS, PRICE_NUMBERS
@@ -103,20 +105,20 @@ def _run_bars(runs: DataFrame, bars: DataFrame) -> DataFrame:
 
 def clean_run_bars(runs: DataFrame, bars: DataFrame) -> DataFrame:
     """Nine-column price rows per (run_id, ticker, business day) of every valid run."""
-    return _clean_rows(runs, bars).drop("requested_at")
+    return clean_rows(runs, bars).drop("requested_at")
 
 
-def _clean_rows(runs: DataFrame, bars: DataFrame) -> DataFrame:
+def clean_rows(runs: DataFrame, bars: DataFrame, is_open: Callable[[str], Column] = is_business_day) -> DataFrame:
     """Clean rows of every valid run, carrying the run's requested_at for merge ordering.
 
-    The bars are read and shuffled once, by (run_id, ticker). Each business day keeps its best bar,
-    missing prices are filled from earlier days, and every bar then stands for the business days up to the
+    The bars are read and shuffled once, by (run_id, ticker). Each day on which ``is_open`` is true keeps its best bar,
+    missing prices are filled from earlier days, and every bar then stands for the open days up to the
     next one, or to the end of the run.
     """
     day = utc_date("ts")
     in_range = _run_bars(runs, bars).withColumn("date", day).where(
         is_utc_midnight("ts") & (F.col("date") >= F.col("start_date")) & (F.col("date") <= F.col("end_date"))
-        & is_business_day("date"))
+        & is_open("date"))
     best = F.struct("fetched_at", "close", "volume", "open", "high", "low", "adj_close")
     daily = (in_range.repartition("run_id", "ticker").groupBy("run_id", "ticker", "date")
              .agg(F.max(best).alias("bar"), F.max("end_date").alias("end_date"), F.max("requested_at").alias("requested_at")))
@@ -136,7 +138,7 @@ def _clean_rows(runs: DataFrame, bars: DataFrame) -> DataFrame:
                              *[F.last(c, ignorenulls=True).over(running(series)).alias(c) for c in PRICE_NUMBERS],
                              F.col("volume").alias("_volume"))
     filled = (priced.withColumn("date", F.explode(F.sequence("_bar_date", "_last_day")))
-              .where((F.col("date") == F.col("_bar_date")) | is_business_day("date"))
+              .where((F.col("date") == F.col("_bar_date")) | is_open("date"))
               .withColumn("volume", F.when(F.col("date") == F.col("_bar_date"), F.col("_volume")).otherwise(F.lit(0).cast("long"))))
     cond = F.lit(True)
     for c in PRICE_NUMBERS:
@@ -167,7 +169,7 @@ def run_coverage(runs: DataFrame, bars: DataFrame) -> DataFrame:
     listed = rt.groupBy("run_id").agg(F.count("*").alias("listed_tickers"))
     landed = _run_bars(runs, bars).groupBy("run_id").agg(
         F.count_distinct("ticker").alias("tickers_with_bars"), F.count("*").alias("bar_rows"))
-    days = _clean_rows(runs, bars).groupBy("run_id").agg(F.count("*").alias("clean_rows"))
+    days = clean_rows(runs, bars).groupBy("run_id").agg(F.count("*").alias("clean_rows"))
     out = listed.join(landed, "run_id", "left").join(days, "run_id", "left")
     return out.select("run_id", F.col("listed_tickers").cast("long"),
                       *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
@@ -227,7 +229,22 @@ def ingest_prices(runs: DataFrame, bars: DataFrame, prices: DataFrame) -> DataFr
     The merged batch is validated first: a NULL or negative value anywhere rejects the whole batch,
     and the stored table comes back unchanged.
     """
-    new_rows = checkpointed(latest_run_rows(_clean_rows(runs, bars)))
-    if not batch_is_valid(new_rows):
-        return prices.select(*PRICE_COLUMNS)
-    return replace_by_key(prices, new_rows)
+    merged = _merged(runs, bars, prices, is_business_day)
+    return prices.select(*PRICE_COLUMNS) if merged is None else merged
+
+
+def _merged(runs: DataFrame, bars: DataFrame, prices: DataFrame, is_open: Callable[[str], Column]) -> DataFrame | None:
+    new_rows = checkpointed(latest_run_rows(clean_rows(runs, bars, is_open)))
+    return replace_by_key(prices, new_rows) if batch_is_valid(new_rows) else None
+
+
+def switch_calendar(runs: DataFrame, bars: DataFrame, prices: DataFrame,
+                    is_open: Callable[[str], Column] = is_exchange_day) -> DataFrame:
+    """Rebuild the price table on another calendar, by default the exchange's own trading days.
+
+    All runs are cleaned anew with the days of ``is_open`` (see ``calendar_of`` for a list of days) and merged into
+    ``prices``; stored rows of other days are dropped. If the batch has a NULL or negative value, the table comes back
+    unchanged, days included. Days that neither a run nor the table covers stay absent.
+    """
+    merged = _merged(runs, bars, prices, is_open)
+    return prices.select(*PRICE_COLUMNS) if merged is None else merged.where(is_open("date"))

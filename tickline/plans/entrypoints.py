@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickline.operators import corrections, datasets, explore, features, history, ingest, migrations, models, quality, summaries
+from tickline.operators import corrections, datasets, explore, features, history, ingest, migrations, models, portfolio, quality, summaries, versions
 from tickline.plans import jobs
 from tickline.plans.landing import Landing
 from tickline.session import checkpointed
@@ -145,6 +145,10 @@ def return_correlation(spark, root):
     return explore.return_correlation(_prices(spark, root))
 
 
+def strongest_return_partners(spark, root):
+    return explore.strongest_return_partners(_prices(spark, root))
+
+
 def coverage_audit(spark, root):
     return quality.coverage_audit(_prices(spark, root))
 
@@ -181,6 +185,17 @@ def ingest_prices(spark, root):
     return _written(spark, "prices", ingest.ingest_prices(runs, bars, _prices(spark, root)))
 
 
+def switch_to_exchange_calendar(spark, root):
+    runs, bars = _runs_and_bars(spark, root)
+    return _written(spark, "prices", ingest.switch_calendar(runs, bars, _prices(spark, root)))
+
+
+def price_row_history(spark, root):
+    runs, bars = _runs_and_bars(spark, root)
+    return _written(spark, "price_versions",
+                    versions.price_row_history(runs, bars, _prices(spark, root), read_table(spark, root, "price_updates")))
+
+
 # ---- corrections and migrations ----
 def price_batch_validation(spark, root):
     return corrections.price_batch_validation(read_table(spark, root, "price_updates"))
@@ -314,6 +329,10 @@ def walk_forward_backtest(spark, root):
     return models.walk_forward_backtest(_prices(spark, root))
 
 
+def backtest_portfolio(spark, root):
+    return jobs.backtest_portfolio(jobs.scratch_store(spark, "portfolio"), _prices(spark, root))
+
+
 def predict_next_day(spark, root):
     store = jobs.scratch_store(spark, "predict-next-day")
     frame = checkpointed(models.model_frame(_prices(spark, root)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickline.operators import corrections, explore, features, ingest, migrations, models, quality, summaries
+from tickline.operators import corrections, explore, features, ingest, migrations, models, portfolio, quality, summaries
 from tickline.operators.datasets import next_close_target
 from tickline.plans.landing import FILE, FILE_RUNS, Landing, bars_in, runs_in
 from tickline.plans.store import WHOLE, Cut, TableStore
@@ -124,7 +124,7 @@ def ingest_landed(store: TableStore, runs: DataFrame, landing: Landing, stop_bef
     waiting = checkpointed(waiting_runs(store, runs, seen, fresh))
     ids = waiting.select("run_id")
     bars = bars_in(seen.join(ids, "run_id", "left_semi")).join(ids, "run_id", "left_semi")
-    clean = checkpointed(ingest._clean_rows(runs.join(ids, "run_id", "left_semi"), bars))
+    clean = checkpointed(ingest.clean_rows(runs.join(ids, "run_id", "left_semi"), bars))
 
     clean_schema = spark_schema(CLEAN_RUNS)
     held = store.read("clean_runs", clean_schema)
@@ -226,6 +226,13 @@ def train_from_stored_features(store: TableStore, features_table: DataFrame, pri
     return train_and_save(store, frame, "linear_regression", inputs=inputs, test_share=test_share, tickers=tickers)[0]
 
 
+def backtest_portfolio(store: TableStore, prices: DataFrame, min_gain: float = 0.001, cost: float = 0.001) -> DataFrame:
+    """Trade on the walk-forward predictions; stores what was held per date and ticker, returns the result per date."""
+    gains = checkpointed(portfolio.expected_gains(models.walk_forward_backtest(prices)))
+    held = stored(store, "holdings", portfolio.holdings(gains, min_gain))
+    return portfolio.daily_results(gains, held, cost)
+
+
 def predict_from_saved(store: TableStore, frame: DataFrame, rows: int = 5) -> DataFrame:
     """Score each ticker's latest rows with the stored models; missing or malformed ones are an error."""
     saved = models.validate_models(store.read("models", models.model_struct()))

@@ -40,30 +40,51 @@ LIMITS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("tabl
 NAME_WORDS = re.compile(r"[a-z]+")
 
 
+# What a page ends with when its last tag is not finished.
+UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!?]")
+
+
+@lru_cache(maxsize=100_000)
+def _slot(word: str, width: int) -> int:
+    return zlib.crc32(word.encode("utf-8", "surrogatepass")) % width
+
+
 class BlockReader(HTMLParser):
-    """Collects (path, text, share of link characters) of every non-empty text block of a page."""
+    """Collects (path, text, share of link characters) of every non-empty text block of a page.
+
+    A path is a bit set of the hashed tags and names around a block. Each element adds its own to those of its parent, so
+    deep nesting costs no more than flat pages.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], str, float]] = []
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.blocks: list[tuple[int, str, float]] = []
+        self.open: list[tuple[str, int]] = []
+        self.places: dict[str, list[int]] = {tag: [] for tag in BLOCK_TAGS}
         self.text: list[str] = []
         self.linked = self.links = self.hidden = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            path = tuple(part for _, parts in self.open for part in parts)
-            self.blocks.append((path, text, min(1.0, self.linked / len(text))))
+            self.blocks.append((self.open[-1][1] if self.open else 0, text, min(1.0, self.linked / len(text))))
         self.text, self.linked = [], 0
 
+    def innermost(self, names: tuple[str, ...]) -> int:
+        return max((self.places[name][-1] for name in names if self.places[name]), default=-1)
+
+    def open_element(self, tag: str, parts: list[str]) -> None:
+        path = self.open[-1][1] if self.open else 0
+        for part in parts:
+            path |= 1 << _slot(part, PATH_WIDTH)
+        self.places[tag].append(len(self.open))
+        self.open.append((tag, path))
+
     def close_element(self, names: tuple[str, ...], limits: tuple[str, ...] = ()) -> None:
-        for n in range(len(self.open) - 1, -1, -1):
-            if self.open[n][0] in names:
-                del self.open[n:]
-                return
-            if self.open[n][0] in limits:
-                return
+        place = self.innermost(names)
+        if place >= 0 and place >= self.innermost(limits):
+            while len(self.open) > place:
+                self.places[self.open.pop()[0]].pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in HIDDEN_TAGS:
@@ -75,7 +96,7 @@ class BlockReader(HTMLParser):
             self.close_element(IMPLIED_ENDS.get(tag, ("p",)), LIMITS.get(tag, ("td", "th", "button")))
             if tag not in VOID_TAGS:
                 names = [f"{tag}.{w}" for k, v in attrs if k in ("class", "id", "role") and v for w in NAME_WORDS.findall(v.lower())]
-                self.open.append((tag, (tag, *names, *(f".{n.partition('.')[2]}" for n in names))))
+                self.open_element(tag, [tag, *names, *(f".{n.partition('.')[2]}" for n in names)])
         elif tag == "a":
             self.links += 1
         elif tag == "br":
@@ -101,24 +122,21 @@ class BlockReader(HTMLParser):
             self.linked += len(data) * bool(self.links)
 
 
-def page_blocks(html: str | None) -> list[tuple[tuple[str, ...], str, float]]:
+def page_blocks(html: str | None) -> list[tuple[int, str, float]]:
+    """Text blocks of a page in order. A tag that the page ends in the middle of is dropped with all after it."""
+    html = html or ""
+    end = html.rfind(">") + 1
     reader = BlockReader()
-    reader.feed(html or "")
+    reader.feed(html[:end] + UNFINISHED_TAG.split(html[end:], maxsplit=1)[0])
     reader.close()
     reader.flush()
     return reader.blocks
 
 
-@lru_cache(maxsize=100_000)
-def _slot(word: str, width: int) -> int:
-    return zlib.crc32(word.encode("utf-8", "surrogatepass")) % width
-
-
-def block_inputs(blocks: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
+def block_inputs(blocks: list[tuple[int, str, float]]) -> np.ndarray:
     result = np.zeros((len(blocks), INPUTS), np.float32)
     for row, (path, text, linked) in zip(result, blocks):
-        for part in path:
-            row[_slot(part, PATH_WIDTH)] = 1
+        row[:PATH_WIDTH] = np.unpackbits(np.frombuffer(path.to_bytes(PATH_WIDTH // 8, "little"), np.uint8), bitorder="little")
         words = text.lower().split()
         for word in words:
             row[PATH_WIDTH + zlib.crc32(word.encode("utf-8", "surrogatepass")) % WORD_WIDTH] += 1 / len(words)
@@ -139,8 +157,8 @@ def new_network(rng: np.random.Generator) -> dict[str, np.ndarray]:
     return net
 
 
-def run_lstm(net: dict[str, np.ndarray], way: str, inputs: np.ndarray) -> tuple[np.ndarray, list]:
-    """States for inputs (time, page, feature), and what the gradient needs."""
+def run_lstm(net: dict[str, np.ndarray], way: str, inputs: np.ndarray, training: bool = False) -> tuple[np.ndarray, list]:
+    """States for inputs (time, page, feature), and in training what the gradient needs."""
     given = inputs @ net[f"{way}_in"] + net[f"{way}_bias"]
     state = cell = np.zeros((inputs.shape[1], HIDDEN))
     states, kept = np.empty((*inputs.shape[:2], HIDDEN)), []
@@ -149,7 +167,8 @@ def run_lstm(net: dict[str, np.ndarray], way: str, inputs: np.ndarray) -> tuple[
         enter, keep, show = np.split(_sigmoid(gates[:, :3 * HIDDEN]), 3, axis=1)
         new = np.tanh(gates[:, 3 * HIDDEN:])
         before, cell = (state, cell), keep * cell + enter * new
-        kept.append((*before, enter, keep, show, new, cell))
+        if training:
+            kept.append((*before, enter, keep, show, new, cell))
         states[t] = state = show * np.tanh(cell)
     return states, kept
 
@@ -180,10 +199,11 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return inputs, np.where(real, lengths - 1 - time, time), real
 
 
-def _read_both_ways(net: dict[str, np.ndarray], inputs: np.ndarray, turned: np.ndarray) -> tuple[np.ndarray, tuple]:
+def _read_both_ways(net: dict[str, np.ndarray], inputs: np.ndarray, turned: np.ndarray,
+                    training: bool = False) -> tuple[np.ndarray, tuple]:
     pages = np.arange(inputs.shape[1])
-    ahead, kept = run_lstm(net, "ahead", inputs)
-    back, kept_back = run_lstm(net, "back", inputs[turned, pages])
+    ahead, kept = run_lstm(net, "ahead", inputs, training)
+    back, kept_back = run_lstm(net, "back", inputs[turned, pages], training)
     states = np.concatenate([ahead, back[turned, pages]], axis=2)
     return states, (kept, kept_back)
 
@@ -199,7 +219,7 @@ def train_network(pages: int = 4_000, batch: int = 32, rate: float = 0.01, seed:
         wanted = np.zeros(real.shape)
         for n, (_, labels) in enumerate(drawn):
             wanted[:len(labels), n] = labels
-        states, (kept, kept_back) = _read_both_ways(net, inputs, turned)
+        states, (kept, kept_back) = _read_both_ways(net, inputs, turned, training=True)
         slope = np.where(real, _sigmoid(states @ net["out"] + net["bias"]) - wanted, 0) / real.sum()
         at_states, columns = slope[..., None] * net["out"], np.arange(batch)
         grads = {"out": np.einsum("tn,tnh->h", slope, states), "bias": slope.sum(keepdims=True).ravel()}
@@ -231,7 +251,10 @@ def main_texts(net: dict[str, np.ndarray], pages: list[str | None]) -> list[str]
 
 
 def main_text(net: dict[str, np.ndarray], html: str | Column = "html") -> Column:
-    """Article text of a whole page; empty for a null or empty one."""
+    """Article text of a whole page; empty for a null or empty one.
+
+    Time and memory grow with the length of a page, also where tags are left open or unfinished.
+    """
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
         return pa.array(main_texts(net, pages.to_pylist()), pa.string())

@@ -113,6 +113,13 @@ def test_boosted_trees_repeat_and_learn():
     assert np.array_equal(BoostedTrees.from_bytes(a.to_bytes()).predict(X), a.predict(X))
 
 
+def test_trees_grown_side_by_side_equal_trees_grown_alone():
+    rng = np.random.default_rng(3)
+    sets = [(np.round(rng.normal(size=(n, 6)), 1), rng.normal(size=n)) for n in (150, 1, 40, 300, 2)]
+    for (X, y), model in zip(sets, BoostedTrees.fit_each(sets, n_trees=20)):
+        assert np.array_equal(model.predict(X), BoostedTrees(n_trees=20).fit(X, y).predict(X))
+
+
 def test_networks_repeat_and_loss_falls():
     rng = np.random.default_rng(0)
     X = rng.normal(size=(200, 6))

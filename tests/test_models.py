@@ -120,6 +120,14 @@ def test_trees_grown_side_by_side_equal_trees_grown_alone():
         assert np.array_equal(model.predict(X), BoostedTrees(n_trees=20).fit(X, y).predict(X))
 
 
+def test_frames_hold_whole_tickers(monkeypatch):
+    monkeypatch.setattr(mo, "ROWS_TOGETHER", 5)
+    rows = pd.DataFrame({"ticker": [None] * 3 + ["A"] * 7 + ["B"] + ["C"] * 4, "n": range(15)})
+    frames = list(mo.whole_tickers(rows.iloc[i:i + 2] for i in range(0, 15, 2)))
+    assert pd.concat(frames)["n"].tolist() == list(range(15)) and len(frames) > 2
+    assert sum(f["ticker"].nunique(dropna=False) for f in frames) == 4
+
+
 def test_networks_repeat_and_loss_falls():
     rng = np.random.default_rng(0)
     X = rng.normal(size=(200, 6))

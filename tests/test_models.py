@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -128,6 +129,20 @@ def test_frames_hold_whole_tickers(monkeypatch):
     assert sum(f["ticker"].nunique(dropna=False) for f in frames) == 4
 
 
+def test_training_history_trains_once_however_often_it_is_read(spark, tmp_path, monkeypatch):
+    fits = tmp_path / "fits"
+    fits.mkdir()
+    fit = mo._fit_network
+
+    def counted(pdf, task):
+        (fits / f"{uuid.uuid4().hex}").touch()
+        return fit(pdf, task)
+
+    monkeypatch.setattr(mo, "_fit_network", counted)
+    found = mo.training_history(_prices(spark, n=60, tickers=("AAA",)))
+    assert found.count() == len(found.collect()) and len(list(fits.iterdir())) == 2
+
+
 def test_networks_repeat_and_loss_falls():
     rng = np.random.default_rng(0)
     X = rng.normal(size=(200, 6))

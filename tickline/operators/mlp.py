@@ -31,26 +31,20 @@ class MLP:
             limit = np.sqrt(6.0 / (a + b))
             self.params += [rng.uniform(-limit, limit, size=(a, b)), np.zeros(b)]
 
-    def _forward(self, X: np.ndarray, rng: np.random.Generator | None):
-        acts, masks = [X], []
-        h = X
-        n_layers = len(self.params) // 2
-        for i in range(n_layers):
-            W, b = self.params[2 * i], self.params[2 * i + 1]
-            z = h @ W + b
-            if i < n_layers - 1:
-                h = np.maximum(z, 0.0)
-                if i == 0 and rng is not None and self.dropout > 0:
-                    m = (rng.random(h.shape) >= self.dropout) / (1.0 - self.dropout)
-                    h = h * m
-                    masks.append(m)
-                else:
-                    masks.append(None)
-            else:
-                h = z
+    def _forward(self, X: np.ndarray, rng: np.random.Generator | None = None) -> tuple[np.ndarray, list[np.ndarray], np.ndarray | None]:
+        """Outputs, every layer's input, and the first layer's dropout factors while training."""
+        acts, factors = [X], None
+        last = len(self.params) - 2
+        for i in range(0, last, 2):
+            h = acts[-1] @ self.params[i]
+            h += self.params[i + 1]
+            np.maximum(h, 0.0, out=h)
+            if i == 0 and rng is not None and self.dropout > 0:
+                factors = (rng.random(h.shape) >= self.dropout) * (1.0 / (1.0 - self.dropout))
+                h *= factors
             acts.append(h)
-        out = acts[-1][:, 0]
-        return (_sigmoid(out) if self.task == "classification" else out), acts, masks
+        out = (acts[-1] @ self.params[last] + self.params[last + 1])[:, 0]
+        return (_sigmoid(out) if self.task == "classification" else out), acts, factors
 
     def _loss(self, p: np.ndarray, y: np.ndarray) -> tuple[float, float]:
         if self.task == "classification":
@@ -59,56 +53,67 @@ class MLP:
             return loss, float(np.mean((p >= 0.5) == (y == 1)))
         return float(np.mean((p - y) ** 2)), float(np.mean(np.abs(p - y)))
 
-    def _grads(self, X: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> list[np.ndarray]:
-        p, acts, masks = self._forward(X, rng)
-        n = len(y)
-        d = ((p - y) if self.task == "classification" else 2.0 * (p - y))[:, None] / n
-        grads = [None] * len(self.params)
-        n_layers = len(self.params) // 2
-        for i in reversed(range(n_layers)):
-            grads[2 * i] = acts[i].T @ d
-            grads[2 * i + 1] = d.sum(axis=0)
+    def _grads(self, X: np.ndarray, y: np.ndarray, rng: np.random.Generator, out: list[np.ndarray]) -> None:
+        """Write the gradient of every parameter into ``out``."""
+        p, acts, factors = self._forward(X, rng)
+        d = ((p - y) if self.task == "classification" else 2.0 * (p - y))[:, None] / len(y)
+        for i in range(len(self.params) - 2, -1, -2):
+            np.matmul(acts[i // 2].T, d, out=out[i])
+            np.add.reduce(d, axis=0, out=out[i + 1])
             if i > 0:
-                d = d @ self.params[2 * i].T
-                if masks[i - 1] is not None:
-                    d = d * masks[i - 1]
-                d = d * (acts[i] > 0)
-        return grads
+                d = d @ self.params[i].T
+                if i == 2 and factors is not None:
+                    d *= factors
+                d *= acts[i // 2] > 0
 
     def fit(self, X: np.ndarray, y: np.ndarray, Xv: np.ndarray, yv: np.ndarray) -> "MLP":
+        """Fit on (X, y). All parameters lie in one vector, so a step of Adam is a few operations in place."""
         rng = np.random.default_rng(self.seed)
         self._init(X.shape[1], rng)
-        m = [np.zeros_like(p) for p in self.params]
-        v = [np.zeros_like(p) for p in self.params]
+        theta = np.concatenate([p.ravel() for p in self.params])
+        grad, m, v, a, b = (np.zeros_like(theta) for _ in range(5))
+        ends = np.cumsum([p.size for p in self.params])
+
+        def parts(vector: np.ndarray) -> list[np.ndarray]:
+            return [vector[end - p.size:end].reshape(p.shape) for p, end in zip(self.params, ends)]
+
+        grads, self.params = parts(grad), parts(theta)
         b1, b2, eps, t = 0.9, 0.999, 1e-7, 0
-        best, best_params, wait = np.inf, [p.copy() for p in self.params], 0
+        best, best_theta, wait = np.inf, theta.copy(), 0
         for _ in range(self.max_epochs):
             perm = rng.permutation(len(y))
+            Xp, yp = X[perm], y[perm]
             for s in range(0, len(y), self.batch_size):
-                idx = perm[s:s + self.batch_size]
-                grads = self._grads(X[idx], y[idx], rng)
+                self._grads(Xp[s:s + self.batch_size], yp[s:s + self.batch_size], rng, grads)
                 t += 1
-                for k, g in enumerate(grads):
-                    m[k] = b1 * m[k] + (1 - b1) * g
-                    v[k] = b2 * v[k] + (1 - b2) * g * g
-                    mh, vh = m[k] / (1 - b1 ** t), v[k] / (1 - b2 ** t)
-                    self.params[k] -= self.lr * mh / (np.sqrt(vh) + eps)
+                m *= b1
+                m += np.multiply(grad, 1 - b1, out=a)
+                v *= b2
+                np.multiply(grad, 1 - b2, out=a)
+                a *= grad
+                v += a
+                np.sqrt(np.divide(v, 1 - b2 ** t, out=a), out=a)
+                a += eps
+                np.divide(m, 1 - b1 ** t, out=b)
+                b *= self.lr
+                b /= a
+                theta -= b
             loss, metric = self._loss(self.predict(X), y)
             val_loss, val_metric = (self._loss(self.predict(Xv), yv) if len(yv) else (np.nan, np.nan))
             for key, val in zip(("loss", "metric", "val_loss", "val_metric"), (loss, metric, val_loss, val_metric)):
                 self.history[key].append(float(val))
             monitor = val_loss if len(yv) else loss
             if monitor < best:
-                best, best_params, wait = monitor, [p.copy() for p in self.params], 0
+                best, best_theta, wait = monitor, theta.copy(), 0
             else:
                 wait += 1
                 if wait >= self.patience:
                     break
-        self.params = best_params
+        self.params = parts(best_theta)
         return self
 
     def predict(self, X: np.ndarray) -> np.ndarray:
-        return self._forward(X, None)[0]
+        return self._forward(X)[0]
 
     def to_bytes(self) -> bytes:
         buf = io.BytesIO()

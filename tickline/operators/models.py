@@ -437,9 +437,10 @@ def history_rows(models: DataFrame) -> DataFrame:
 
 
 def training_history(prices: DataFrame) -> DataFrame:
-    cls = models_of(mlp_trained(prices, "classification"))
-    reg = models_of(mlp_trained(prices, "regression"))
-    return history_rows(cls.unionByName(reg))
+    """The epochs of both kinds of network. They are materialised, so no use of the result trains the networks again."""
+    frame = checkpointed(model_frame(prices))
+    cls, reg = (models_of(_fit_networks(trainable_from_frame(frame, task), task)) for task in ("classification", "regression"))
+    return checkpointed(history_rows(cls.unionByName(reg)))
 
 
 # Every kind of model and the task that it is trained for.

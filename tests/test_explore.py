@@ -1,3 +1,5 @@
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -64,6 +66,29 @@ def test_correlation_matches_numpy_over_shared_dates(spark):
             assert abs(row["correlation"] - want) < 1e-9
 
 
+def test_correlations_in_small_tiles_are_complete(spark, monkeypatch):
+    p = _random_prices(spark, tickers=tuple(f"T{n}" for n in range(9)), n=70)
+    columns = ["ticker_a", "ticker_b"]
+    whole = ex.return_correlation(p).toPandas().sort_values(columns, ignore_index=True)
+    left, right = (ex._block_matrices(pd.DataFrame({
+        "ticker": list(names), "block": 0, "year": 2020, "days": [np.array([1, 2, 3, 366])] * len(names),
+        "returns": [np.array([1.0, n, 2.0, n * n]) for n in range(len(names))]}), [0])[0] for names in ("ACEGI", "BDFH"))
+    monkeypatch.setattr(ex, "TILE", (2, 3))
+    for a, b, count in ((left, left, 10), (left, right, 20)):
+        pairs = pd.concat(ex._pair_rows("full", ex._corr_tiles(a, b)))
+        assert len(pairs) == len(pairs[columns].drop_duplicates()) == count and (pairs["ticker_a"] < pairs["ticker_b"]).all()
+    assert len(whole) == 36
+
+
+def test_copies_of_returns_do_not_grow_with_the_tickers(spark):
+    copies = {}
+    for n in (2_000, 60_000):
+        returns = spark.createDataFrame([("full", "AAA", dt.date(2020, 1, 2), 0.1)], "label string, ticker string, date date, r double")
+        counted = ex._correlations(returns, n, ex.BLOCK_TICKERS, lambda label, tiles: iter([pd.DataFrame({"n": [1]})]), "n long")
+        copies[n] = counted.count()
+    assert copies[2_000] == copies[60_000] > 1
+
+
 def test_correlation_of_a_constant_series_is_null(spark):
     rows = price_rows("AAA", [1.0, 2.0, 3.0, 2.0, 5.0]) + price_rows("FLT", [4.0] * 5)
     got = ex.return_correlation(prices_df(spark, rows)).first()

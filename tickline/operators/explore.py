@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -289,67 +290,97 @@ def trend_panels(prices: DataFrame) -> DataFrame:
 
 
 CORR_SCHEMA = "label string, ticker_a string, ticker_b string, shared_dates long, correlation double"
-
-
-def _corr_block(key, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Pearson correlations for every ticker pair of two blocks via masked matrix products."""
-    label, ba, bb = key[0], int(key[1]), int(key[2])
-    wide = pdf.pivot_table(index="date", columns="ticker", values="r", aggfunc="first")
-    left = sorted(pdf.loc[pdf["block"] == ba, "ticker"].unique())
-    right = sorted(pdf.loc[pdf["block"] == bb, "ticker"].unique())
-    xa = wide.reindex(columns=left).to_numpy(dtype="float64")
-    xb = wide.reindex(columns=right).to_numpy(dtype="float64")
-    ma, mb = ~np.isnan(xa), ~np.isnan(xb)
-    xa, xb = np.where(ma, xa, 0.0), np.where(mb, xb, 0.0)
-    fa, fb = ma.astype("float64"), mb.astype("float64")
-    n = fa.T @ fb
-    sa, sb = xa.T @ fb, fa.T @ xb
-    saa, sbb = (xa * xa).T @ fb, fa.T @ (xb * xb)
-    sab = xa.T @ xb
-    with np.errstate(divide="ignore", invalid="ignore"):
-        va = saa - sa * sa / n
-        vb = sbb - sb * sb / n
-        cov = sab - sa * sb / n
-        corr = cov / np.sqrt(va * vb)
-    # A series that is constant over the shared dates has (numerically) zero variance there.
-    flat = (va <= 1e-12 * np.maximum(saa, 1e-300)) | (vb <= 1e-12 * np.maximum(sbb, 1e-300))
-    corr = np.where(flat | (n < 2), np.nan, np.clip(corr, -1.0, 1.0))
-    ia, ib = np.nonzero(n >= 1)
-    ta, tb = np.asarray(left, dtype=object)[ia], np.asarray(right, dtype=object)[ib]
-    if ba == bb:
-        keep = ta < tb
-    else:
-        keep = np.ones(len(ta), dtype=bool)
-        swap = ta > tb
-        ta, tb = np.where(swap, tb, ta), np.where(swap, ta, tb)
-    out = pd.DataFrame({"ticker_a": ta[keep], "ticker_b": tb[keep],
-                        "shared_dates": n[ia, ib][keep].astype("int64"),
-                        "correlation": corr[ia, ib][keep]})
-    out["correlation"] = out["correlation"].astype("float64")
-    out.insert(0, "label", label)
-    return out
-
-
-def _correlations(returns: DataFrame, n_tickers: int, block_size: int, of_blocks=_corr_block, schema: str = CORR_SCHEMA) -> DataFrame:
+# Tickers are dealt into about so many blocks, whatever their number, and a block has BLOCK_TICKERS at most.
+BLOCKS, BLOCK_TICKERS = 12, 8192
+TILE = (256, 2048)
+
+
+def _block_matrices(series: pd.DataFrame, blocks: list[int]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per block its sorted tickers, their centred returns by date, and which of these there are."""
+    first = int(series["year"].min())
+    cells = [(year - first) * 366 + days.astype("int64") - 1 for year, days in zip(series["year"], series["days"])]
+    used = np.zeros((int(series["year"].max()) - first + 1) * 366, dtype=bool)
+    for at in cells:
+        used[at] = True
+    column = np.cumsum(used) - 1
+    found = []
+    for block in blocks:
+        rows = np.flatnonzero(series["block"] == block)
+        names, line = np.unique(series["ticker"].to_numpy(dtype=object)[rows], return_inverse=True)
+        x, has = np.zeros((len(names), int(used.sum()))), np.zeros((len(names), int(used.sum())), dtype=bool)
+        for i, own in zip(line, rows):
+            at = column[cells[own]]
+            x[i, at[::-1]] = series["returns"].iat[own][::-1]  # of a repeated date the first row counts
+            has[i, at] = True
+        # Centre each ticker on its own mean to keep the one-pass sums well conditioned.
+        x -= (x.sum(axis=1) / has.sum(axis=1))[:, None]
+        has &= ~np.isnan(x)
+        x[~has] = 0.0
+        found.append((names, x, has))
+    return found
+
+
+def _corr_tiles(left: tuple, right: tuple) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Tickers, tickers, shared dates and Pearson correlations of all pairs of two blocks, by masked matrix products.
+
+    A pair within one block comes once, the smaller name first; its mirror image has no shared dates.
+    """
+    (names_a, all_a, has_a), (names_b, all_b, has_b) = left, right
+    for i in range(0, len(names_a), TILE[0]):
+        xa, fa = all_a[i:i + TILE[0]], has_a[i:i + TILE[0]].astype("float64")
+        for j in range(i // TILE[1] * TILE[1] if left is right else 0, len(names_b), TILE[1]):
+            xb, fb = all_b[j:j + TILE[1]].T, has_b[j:j + TILE[1]].astype("float64").T
+            n = fa @ fb
+            sa, sb = xa @ fb, fa @ xb
+            saa, sbb = (xa * xa) @ fb, fa @ (xb * xb)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                va = saa - sa * sa / n
+                vb = sbb - sb * sb / n
+                corr = (xa @ xb - sa * sb / n) / np.sqrt(va * vb)
+            # A series that is constant over the shared dates has (numerically) zero variance there.
+            flat = (va <= 1e-12 * np.maximum(saa, 1e-300)) | (vb <= 1e-12 * np.maximum(sbb, 1e-300))
+            corr = np.where(flat | (n < 2), np.nan, np.clip(corr, -1.0, 1.0))
+            yield names_a[i:i + TILE[0]], names_b[j:j + TILE[1]], np.triu(n, i - j + 1) if left is right else n, corr
+
+
+def _pair_rows(label: str, tiles: Iterator[tuple]) -> Iterator[pd.DataFrame]:
+    """One row per pair with a shared date, the smaller ticker first."""
+    for names_a, names_b, n, corr in tiles:
+        ia, ib = np.nonzero(n >= 1)
+        ta, tb = names_a[ia], names_b[ib]
+        swap = (ta > tb).astype(bool)
+        yield pd.DataFrame({"label": label, "ticker_a": np.where(swap, tb, ta), "ticker_b": np.where(swap, ta, tb),
+                            "shared_dates": n[ia, ib].astype("int64"), "correlation": corr[ia, ib]})
+
+
+def _correlations(returns: DataFrame, n_tickers: int, block_size: int, of_tiles=_pair_rows, schema: str = CORR_SCHEMA) -> DataFrame:
     """Pairwise correlations per label from (label, ticker, date, r) rows.
 
     Tickers are hashed into blocks; each unordered block pair is one task that turns the two
-    blocks' returns into date-by-ticker matrices and gets all pair sums from matrix products, so
-    no per-date pair rows are ever materialised. ``of_blocks`` says what a task returns of its pairs. Each row is replicated once per block, and a
-    task holds two blocks (dates are bounded by the stored span).
+    blocks' returns into ticker-by-date matrices and gets all pair sums from matrix products, tile by tile, so
+    no per-date pair rows are ever materialised. ``of_tiles`` says what a task returns of its pairs. A ticker's returns
+    travel as one array per year, once per block. The number of blocks does not grow with the tickers until a block is full,
+    so the shuffle grows like the input, and a task holds two blocks (dates are bounded by the stored span).
     """
-    # Centre each ticker on its own mean to keep the one-pass sums well conditioned.
-    r = returns.withColumn("r", F.col("r") - F.avg("r").over(Window.partitionBy("label", "ticker")))
-    blocks = max(1, math.ceil(n_tickers / block_size))
-    r = r.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    rep = r.select("*", other.alias("_o"))
-    rep = rep.select("label", "ticker", "date", "r", "block",
-                     F.least("block", "_o").alias("ba"), F.greatest("block", "_o").alias("bb"))
-    return rep.groupBy("label", "ba", "bb").applyInPandas(of_blocks, schema)
-
-
-def return_correlation(prices: DataFrame, block_size: int = 256) -> DataFrame:
+    blocks = max(1, math.ceil(n_tickers / block_size), min(BLOCKS, n_tickers // 64))
+    series = (returns.where(F.col("date").isNotNull()).groupBy("label", "ticker", F.year("date").alias("year"))
+              .agg(F.collect_list(F.struct(F.dayofyear("date").cast("short").alias("day"), "r")).alias("_s"))
+              .select("label", "ticker", "year", F.col("_s.day").alias("days"), F.col("_s.r").alias("returns"),
+                      F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int").alias("block")))
+    rep = series.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_o"))
+    rep = rep.select(*series.columns, F.least("block", "_o").alias("ba"), F.greatest("block", "_o").alias("bb"))
+
+    def of_blocks(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pair = sorted({int(key[1]), int(key[2])})
+        found = _block_matrices(pd.concat(batches, ignore_index=True), pair)
+        return of_tiles(key[0], _corr_tiles(found[0], found[-1]))
+
+    # Adaptive execution keeps an explicit number of tasks; the work of a block pair is not seen from its size.
+    n = int(returns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rep.repartition(n, "label", "ba", "bb").groupBy("label", "ba", "bb").applyInPandas(of_blocks, schema)
+
+
+def return_correlation(prices: DataFrame, block_size: int = BLOCK_TICKERS) -> DataFrame:
     """Pearson correlation of one-day returns for each ticker pair over their shared dates."""
     n_tickers = prices.select("ticker").distinct().count()
     return _correlations(_whole_history_returns(prices), n_tickers, block_size).drop("label")
@@ -360,29 +391,38 @@ def _whole_history_returns(prices: DataFrame) -> DataFrame:
             .select(F.lit("full").alias("label"), "ticker", "date", F.col("return_1d").alias("r")))
 
 
-def strongest_return_partners(prices: DataFrame, partners: int = 10, min_shared: int = 60, block_size: int = 256) -> DataFrame:
+def strongest_return_partners(prices: DataFrame, partners: int = 10, min_shared: int = 60, block_size: int = BLOCK_TICKERS) -> DataFrame:
     """The tickers whose one-day returns correlate most with each ticker's, best first; ties go to the smaller name.
 
     Exact: all pairs are judged in blocks, but a task returns only the best partners of its own tickers. So rows grow
-    with the tickers times the blocks, not with the pairs. Pairs with fewer than ``min_shared`` shared dates, or without
+    with the tickers, not with the pairs. Pairs with fewer than ``min_shared`` shared dates, or without
     a correlation, take no part; a ticker without any partner has no row.
     """
-    def best_of_blocks(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        pairs = _corr_block(key, pdf)
-        pairs = pairs[(pairs["shared_dates"] >= min_shared) & pairs["correlation"].notna()].drop(columns="label")
-        both = pd.concat([pairs.set_axis(names, axis=1) for names in (["ticker", "partner", "shared_dates", "correlation"],
-                                                                      ["partner", "ticker", "shared_dates", "correlation"])])
-        best = both.sort_values(["ticker", "correlation", "partner"], ascending=[True, False, True]).groupby("ticker").head(partners)
-        return best[["ticker", "partner", "shared_dates", "correlation"]]
+    def best(found: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(found).sort_values(["ticker", "correlation", "partner"], ascending=[True, False, True])
+        return rows.groupby("ticker").head(partners)
+
+    def best_of_tiles(label: str, tiles: Iterator[tuple]) -> Iterator[pd.DataFrame]:
+        found = []
+        for names_a, names_b, shared, corr in tiles:
+            score = np.where((shared >= max(min_shared, 1)) & ~np.isnan(corr), corr, -np.inf)
+            for own, others, s, n in ((names_a, names_b, score, shared), (names_b, names_a, score.T, shared.T)):
+                least = np.partition(s, -partners, axis=1)[:, [-partners]] if s.shape[1] > partners else -np.inf
+                i, j = np.nonzero((s >= least) & (s > -np.inf))
+                found.append(pd.DataFrame({"ticker": own[i], "partner": others[j], "shared_dates": n[i, j].astype("int64"), "correlation": s[i, j]}))
+            if sum(map(len, found)) > 500_000:
+                found = [best(found)]
+        if found:
+            yield best(found)
 
     n_tickers = prices.select("ticker").distinct().count()
-    found = _correlations(_whole_history_returns(prices), n_tickers, block_size, best_of_blocks,
+    found = _correlations(_whole_history_returns(prices), n_tickers, block_size, best_of_tiles,
                           "ticker string, partner string, shared_dates long, correlation double")
     rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "partner"))
     return found.withColumn("rank", rank).where(F.col("rank") <= partners).select("ticker", "rank", "partner", "shared_dates", "correlation")
 
 
-def windowed_return_correlation(prices: DataFrame, block_size: int = 256,
+def windowed_return_correlation(prices: DataFrame, block_size: int = BLOCK_TICKERS,
                                 labeled: DataFrame | None = None) -> DataFrame:
     labeled = labeled if labeled is not None else labeled_enriched(prices)
     r = labeled.where(F.col("return_1d").isNotNull()).select("label", "ticker", "date", F.col("return_1d").alias("r"))

@@ -143,6 +143,16 @@ def test_training_history_trains_once_however_often_it_is_read(spark, tmp_path,
     assert found.count() == len(found.collect()) and len(list(fits.iterdir())) == 2
 
 
+def test_networks_are_trained_in_single_precision_for_speed():
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(400, 6))
+    y = 5 * X[:, 0] - 3 * np.abs(X[:, 1])
+    net = MLP([128, 64, 32, 16], "regression", max_epochs=60).fit(X[:320], y[:320], X[320:], y[320:])
+    assert {p.dtype for p in net.params} == {np.dtype("float32")}
+    assert [p.shape for p in net.params[:4]] == [(6, 128), (128,), (128, 64), (64,)]
+    assert np.sqrt(np.mean((net.predict(X[320:]) - y[320:]) ** 2)) < 0.5 * y.std()
+
+
 def test_networks_repeat_and_loss_falls():
     rng = np.random.default_rng(0)
     X = rng.normal(size=(200, 6))

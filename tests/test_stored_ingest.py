@@ -72,6 +72,23 @@ def test_late_runs_and_late_bars_are_ingested(spark, store, landing, tmp_path):
     assert jobs.ingest_landed(store, runs, landing).count() == 0
 
 
+def test_a_restart_after_the_merge_only_completes_the_records(spark, store, landing, tmp_path, monkeypatch):
+    stored = prices_df(spark, price_rows("AAA", [9.0], start="2020-01-02"))
+    jobs.seed_prices(store, stored)
+    runs, first = _runs(spark, 2, 3), _bars(spark, 1, [1.0, 2.0, 3.0])
+    _land(spark, tmp_path, first, "1")
+    with pytest.raises(jobs.IngestStopped):
+        jobs.ingest_landed(store, runs, landing, "applied_runs")
+    with monkeypatch.context() as m:
+        m.setattr(jobs.ingest, "clean_rows", lambda *_: pytest.fail("the bars were cleaned again"))
+        assert jobs.ingest_landed(store, runs, landing).count() == 0
+    assert _rows(store.read("prices", PRICES)) == _rows(ingest.ingest_prices(runs, _feed(spark, first), stored))
+    done = store.read("merged_work", jobs.spark_schema(jobs.MERGED_WORK)).first()
+    _land(spark, tmp_path, _bars(spark, 1, [1.0, 4.0], fetched=2), "2")  # with new bars the merge is due again
+    assert done == jobs.work_of(runs.where("run_id = 1"), store.read("read_files", jobs.spark_schema(jobs.FILE_RUNS))).first()
+    assert done != jobs.work_of(runs.where("run_id = 1"), jobs.runs_in(landing.files(spark))).first()
+
+
 def test_an_ingest_reads_only_new_files_and_reports_its_changes(spark, store, landing, tmp_path, monkeypatch):
     jobs.seed_prices(store, prices_df(spark, price_rows("AAA", [9.0], start="2020-01-02")))
     runs, read = _runs(spark, 2, 3), []

@@ -98,9 +98,12 @@ def run_tickers(runs: DataFrame) -> DataFrame:
 
 
 def _run_bars(runs: DataFrame, bars: DataFrame) -> DataFrame:
-    """Bars of valid runs, in the run's own feed, for tickers the run listed."""
-    rt = run_tickers(runs)
-    return bars.join(rt, ["run_id", "feed", "ticker"])
+    """Bars of valid runs, in the run's own feed, for tickers the run listed.
+
+    The feed is no join key, so the bars stay where the next steps need them: together by run and ticker.
+    """
+    rt = run_tickers(runs).withColumnRenamed("feed", "_run_feed")
+    return bars.join(rt, ["run_id", "ticker"]).where(F.array_contains(F.array("_run_feed"), F.col("feed"))).drop("_run_feed")
 
 
 def clean_run_bars(runs: DataFrame, bars: DataFrame) -> DataFrame:

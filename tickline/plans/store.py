@@ -91,6 +91,11 @@ class TableStore:
         else:
             self._write(rows, cut, self._folder(table), "overwrite")  # what a stopped first write left is no table
 
+    def copy(self, source: str, target: str) -> None:
+        """Make the table ``source``, partitions and all, the whole of ``target``, which must not exist yet."""
+        rows = self.spark.read.parquet(self._folder(source)).withColumn(PART, F.col(PART).cast("string"))
+        rows.write.mode("overwrite").partitionBy(PART).parquet(self._folder(target))
+
     def upsert(self, table: str, new_rows: DataFrame, schema: T.StructType, keys: list[str], cut: Cut = WHOLE,
                refuse: Column | None = None) -> bool:
         """Replace rows by key; see ``replace_where``."""

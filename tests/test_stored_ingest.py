@@ -72,6 +72,28 @@ def test_late_runs_and_late_bars_are_ingested(spark, store, landing, tmp_path):
     assert jobs.ingest_landed(store, runs, landing).count() == 0
 
 
+def test_ingest_of_new_runs_works_on_their_bars_and_compares_only_them(spark, store, landing, tmp_path, monkeypatch):
+    _land(spark, tmp_path, _bars(spark, 1, [1.0, 2.0]).unionByName(_bars(spark, 2, [5.0, 6.0])), "both")
+    cleaned, compared = [], []
+    clean_rows, price_changes = ingest.clean_rows, jobs.price_changes
+
+    def clean(runs, bars):
+        cleaned.append({r.run_id for r in bars.select("run_id").distinct().collect()})
+        return clean_rows(runs, bars)
+
+    def compare(old, new):
+        compared.append(new.count())
+        return price_changes(old, new)
+
+    monkeypatch.setattr(ingest, "clean_rows", clean)
+    monkeypatch.setattr(jobs, "price_changes", compare)
+    stored = prices_df(spark, price_rows("AAA", [9.0], start="2020-01-02"))
+    changes = jobs.ingest_new_runs(store, _runs(spark, 2, 3), landing, stored, dt.datetime(2020, 3, 1, tzinfo=UTC)).collect()
+    assert sorted((r.date.day, r.change, r.run_id, r.old_close, r.close) for r in changes) == [
+        (6, "updated", 2, 1.0, 5.0), *[(day, "updated", 2, 2.0, 6.0) for day in range(7, 11)]]
+    assert cleaned == [{1}, {2}] and compared == [5]
+
+
 def test_a_restart_after_the_merge_only_completes_the_records(spark, store, landing, tmp_path, monkeypatch):
     stored = prices_df(spark, price_rows("AAA", [9.0], start="2020-01-02"))
     jobs.seed_prices(store, stored)

@@ -195,12 +195,14 @@ def latest_raw_delivery(bars: DataFrame) -> DataFrame:
 def latest_run_rows(clean: DataFrame, keep: list[str] = ()) -> DataFrame:
     """For each (ticker, date), the clean row of the last run in (requested_at, run_id) order.
 
-    A partial aggregate: each map task keeps one candidate per key before the shuffle. ``keep`` may name
+    A partial aggregate: each map task keeps one candidate per key before the shuffle. In a clean row, the time follows
+    from the date and the adjusted close is the close, so neither is needed or shuffled. ``keep`` may name
     ``run_id`` and ``requested_at``, to have them beside the prices.
     """
-    best = F.max(F.struct("requested_at", "run_id", *PRICE_COLUMNS[2:])).alias("b")
-    agg = clean.groupBy("ticker", "date").agg(best)
-    return agg.select("ticker", "date", *[F.col("b")[c].alias(c) for c in [*PRICE_COLUMNS[2:], *keep]])
+    best = F.max(F.struct("requested_at", "run_id", "open", "high", "low", "close", "volume")).alias("b")
+    b = F.col("b")
+    found = clean.groupBy("ticker", "date").agg(best).withColumns({"timestamp_utc": utc_midnight("date"), "adj_close": b["close"]})
+    return found.select("ticker", "date", *[(F.col(c) if c in found.columns else b[c]).alias(c) for c in [*PRICE_COLUMNS[2:], *keep]])
 
 
 def constraint_violations(batch: DataFrame) -> F.Column:
